@@ -200,7 +200,7 @@ def consume_inventory(products: DataFrame, consolidated_lines: DataFrame, pays:
     used_or_0 = F.coalesce(F.col("_used"), F.lit(0))
     return j.select("prod_id",
                     F.when(F.col("stock").isNotNull(), F.col("stock") - used_or_0).alias("stock"),
-                    F.when(F.col("stock").isNotNull(), F.coalesce(F.col("sales"), F.lit(0)) + used_or_0)
+                    F.when(F.col("stock").isNotNull(), F.col("sales") + used_or_0)
                     .otherwise(F.col("sales")).alias("sales"))
 
 
