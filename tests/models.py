@@ -219,14 +219,16 @@ def promos(customers, orders, lines, changes):
     return new_lines, totals
 
 
-def replay_users(requests):
+def replay_users(requests, start=None, methods=None):
     """Sequential user store: (outcomes by seq, final docs by username)."""
-    seen, users, outcomes = set(), {}, {}
+    seen, users, outcomes = set(), {k: dict(v) for k, v in (start or {}).items()}, {}
     for r in sorted(requests, key=lambda x: x["seq"]):
         if r["seq"] in seen:
             continue
         seen.add(r["seq"])
         name, method, body = r["username"], r["method"], r["body"]
+        if methods is not None and method not in methods:
+            continue
         obj = None
         if body is not None:
             try:
