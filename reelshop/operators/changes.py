@@ -32,8 +32,14 @@ def _image_ok(text, source) -> F.Column:
     return is_json_object(json_value(text)) & per_source
 
 
-def classify_changes(changelog: DataFrame) -> DataFrame:
-    """Changes once per seq, with ``valid`` telling whether they can be applied."""
+def classify_changes(changelog: DataFrame, source: str | None = None) -> DataFrame:
+    """Changes once per seq, with ``valid`` telling whether they can be applied.
+
+    With ``source``, only that source's changes are kept; the filter runs before the
+    deduplication, which is safe because copies of a seq are identical rows.
+    """
+    if source is not None:
+        changelog = changelog.where(F.col("source") == source)
     src, op = F.col("source"), F.col("op")
     before_ok = F.col("before").isNull() | _image_ok(F.col("before"), src)
     after_ok = F.col("after").isNull() | _image_ok(F.col("after"), src)
@@ -105,7 +111,11 @@ def refresh_order_totals(orders: DataFrame, lines: DataFrame, changes: DataFrame
     Returns (new lines, orders(orderid, netamount, totalamount) for every stored order).
     """
     new_lines, _ = apply_row_changes(lines, changes, ["orderid", "prod_id"], ["price", "quantity"])
-    hit = touched(changes, "orderid")
+    return new_lines, recompute_order_totals(orders, new_lines, touched(changes, "orderid"))
+
+
+def recompute_order_totals(orders: DataFrame, new_lines: DataFrame, hit: DataFrame) -> DataFrame:
+    """Orders with net and total recomputed from ``new_lines`` for the ``hit`` order ids."""
     sums = (new_lines.join(hit, "orderid", "left_semi").where(F.col("price").isNotNull())
             .groupBy("orderid").agg(F.sum(line_amount(F.col("price"), F.col("quantity"))).alias("_s")))
     marked = hit.withColumn("_touched", F.lit(True)).join(sums, "orderid", "left")
@@ -115,7 +125,7 @@ def refresh_order_totals(orders: DataFrame, lines: DataFrame, changes: DataFrame
            .select("orderid",
                    F.when(F.col("_touched"), net).otherwise(F.col("netamount")).alias("netamount"),
                    F.when(F.col("_touched"), total).otherwise(F.col("totalamount")).alias("totalamount")))
-    return new_lines, out
+    return out
 
 
 def refresh_rating_stats(movies: DataFrame, ratings: DataFrame, changes: DataFrame):

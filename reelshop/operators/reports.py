@@ -20,15 +20,14 @@ def units_by_movie(orderdetail: DataFrame, orders: DataFrame, products: DataFram
     """Sum of line quantities per movie (and per order year when ``by_year``).
 
     ``movie_ids`` restricts the products before they meet the lines, so that only the
-    candidate movies' lines travel. Lines are summed per (order, movie) before the join
-    to orders, which shrinks the largest input ahead of its one shuffle.
+    candidate movies' lines travel. The sums run after the join to orders; their partial
+    aggregation on the map side shrinks the lines before the only shuffle on movie.
     """
     prods = products.select("prod_id", "movieid")
     if movie_ids is not None:
         prods = prods.join(movie_ids.select("movieid").distinct(), "movieid", "left_semi")
-    lines = (orderdetail.select("orderid", "prod_id", "quantity")
-             .join(prods, "prod_id")
-             .groupBy("orderid", "movieid").agg(F.sum("quantity").alias("units")))
+    lines = (orderdetail.select("orderid", "prod_id", F.col("quantity").alias("units"))
+             .join(prods, "prod_id"))
     order_cols = orders.select("orderid", "orderdate")
     if first_year is not None:
         order_cols = order_cols.where(year_range(F.col("orderdate"), first_year, last_year))
@@ -43,9 +42,10 @@ def top_sales_per_year(orderdetail, orders, products, movies, year1=2016, year2=
     """For each year in [year1, year2], the movie(s) with most units that year, ties kept."""
     yearly = units_by_movie(orderdetail, orders, products, by_year=True,
                             first_year=year1, last_year=year2)
-    best = yearly.groupBy("year").agg(F.max("sales").alias("sales"))
-    return (yearly.join(best, ["year", "sales"])
-            .join(movies.select("movieid", "movietitle"), "movieid")
+    # One row per (year, movie): the catalogue bounds each year's window.
+    best = (yearly.withColumn("_best", F.max("sales").over(Window.partitionBy("year")))
+            .where(F.col("sales") == F.col("_best")))
+    return (best.join(movies.select("movieid", "movietitle"), "movieid")
             .select(F.col("year").cast("int"), "movieid",
                     F.substring("movietitle", 1, 100).alias("film"), "sales"))
 

@@ -61,9 +61,9 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id)), "orderdetail")
+        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "orderdetail"), "orderdetail")
         hit = C.touched(new, "orderid")
-        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id)), "orderdetail")
+        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "orderdetail"), "orderdetail")
         relevant = _images_touching(history, hit, "orderid")
         lines, totals = C.refresh_order_totals(t.orders.join(hit, "orderid", "left_semi"),
                                                t.orderdetail.join(hit, "orderid", "left_semi"), relevant)
@@ -86,9 +86,9 @@ def stream_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id)), "ratings")
+        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "ratings"), "ratings")
         hit = C.touched(new, "movie_id")
-        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id)), "ratings")
+        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "ratings"), "ratings")
         relevant = _images_touching(history, hit, "movie_id")
         movies = t.movies.join(hit.withColumnRenamed("movie_id", "movieid"), "movieid", "left_semi")
         _, stats = C.refresh_rating_stats(movies, t.ratings.join(hit, "movie_id", "left_semi"), relevant)
@@ -118,7 +118,7 @@ def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
         new_seqs = log_new_rows(batch, log, batch_id).select("seq")
         filled = fill_order_amounts(t.orders, t.orderdetail)
         judged = C.judge_status_changes(
-            filled, C.typed_changes(C.classify_changes(logged(spark, log, batch_id)), "orders")).persist()
+            filled, C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "orders"), "orders")).persist()
         pays = C.payments(judged)
         lines = consolidate_order_lines(t.orderdetail)
         write_batch(C.stamp_paid_orders(filled, judged), f"{out}/shoporders", batch_id)
@@ -144,11 +144,9 @@ def stream_promos(spark: SparkSession, data_dir: str, out_dir: str | None = None
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.promo_changes(C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id)),
-                                              "customers"))
+        new = C.promo_changes(C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "customers"), "customers"))
         hit = new.select("customerid").distinct()
-        promos = (C.promo_changes(C.typed_changes(C.classify_changes(logged(spark, log, batch_id)),
-                                                  "customers"))
+        promos = (C.promo_changes(C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "customers"), "customers"))
                   .join(hit, "customerid", "left_semi"))
         carts = (t.orders.where(F.col("status").isNull()).join(hit, "customerid", "left_semi")
                  .select("orderid"))
