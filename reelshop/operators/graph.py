@@ -82,31 +82,36 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, sources: DataFrame,
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .distinct().checkpoint(eager=True))
     src = sources.select(F.col("id").alias("source")).distinct()
-    tgt = targets.select(F.col("id").alias("v")).distinct()
+    tgt = targets.select(F.col("id").alias("v"), F.lit(True).alias("_target")).distinct()
+    level = (src.select("source", F.col("source").alias("v"), F.array(F.col("source")).alias("path"))
+             .withColumn("hops", F.lit(0)).checkpoint(eager=True))
+    levels = [level]
     wanted = src.count() * tgt.count()
-    frontier = src.select("source", F.col("source").alias("v"),
-                          F.array(F.col("source")).alias("path")).checkpoint(eager=True)
-    visited = frontier.select("source", "v")
-    found = frontier.join(tgt, "v").select("source", "v", F.lit(0).alias("hops"), "path")
-    n_found = found.count()
+    reached = level.join(tgt, "v").count()
     hops = 0
-    while wanted and n_found < wanted:
+    while wanted and reached < wanted:
         hops += 1
-        step = (frontier.join(adj, frontier["v"] == adj["a"])
-                .select("source", F.col("b").alias("v"), F.concat("path", F.array("b")).alias("path"))
-                .join(visited, ["source", "v"], "left_anti")
-                .groupBy("source", "v").agg(F.min("path").alias("path"))
-                .checkpoint(eager=True))
-        if step.isEmpty():
+        visited = levels[0].select("source", "v")
+        for earlier in levels[1:]:
+            visited = visited.unionByName(earlier.select("source", "v"))
+        level = (level.join(adj, level["v"] == adj["a"])
+                 .select("source", F.col("b").alias("v"), F.concat("path", F.array("b")).alias("path"))
+                 .join(visited, ["source", "v"], "left_anti")
+                 .groupBy("source", "v").agg(F.min("path").alias("path"))
+                 .withColumn("hops", F.lit(hops))
+                 .checkpoint(eager=True))
+        counts = level.join(tgt, "v", "left").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.count("_target").alias("hit")).first()
+        if counts["n"] == 0:
             break
-        reached = (step.join(tgt, "v").select("source", "v", F.lit(hops).alias("hops"), "path")
-                   .checkpoint(eager=True))
-        n_found += reached.count()
-        found = found.unionByName(reached)
-        visited = visited.unionByName(step.select("source", "v")).checkpoint(eager=True)
-        frontier = step
-    return found.select(F.col("source").alias("src"), F.col("v").alias("dst"),
-                        F.col("hops").cast("int"), "path")
+        reached += counts["hit"]
+        levels.append(level)
+    found = levels[0]
+    for later in levels[1:]:
+        found = found.unionByName(later)
+    return (found.join(tgt, "v")
+            .select(F.col("source").alias("src"), F.col("v").alias("dst"),
+                    F.col("hops").cast("int"), "path"))
 
 
 def shortest_path(vertices: DataFrame, edges: DataFrame, director_name: str, actor_name: str) -> DataFrame:
