@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelshop.functions.columns import year_from_text
 from reelshop.operators.reports import country_movies
+from reelshop.session import shared_dir
 
 DOC_SCHEMA_DDL = ("movieid bigint, title string, year int, genres array<string>, "
                   "directors array<string>, actors array<string>, "
@@ -120,7 +121,13 @@ def _as_list(rel: DataFrame, name: str) -> DataFrame:
 
 
 def enriched_documents(docs: DataFrame, k: int = 10) -> DataFrame:
-    """Documents with their most-related and related movies as ordered (title, year) lists."""
+    """Documents with their most-related and related movies as ordered (title, year) lists.
+
+    The documents feed three branches, so they are checkpointed once to the shared
+    folder instead of being rebuilt from the catalogue three times.
+    """
+    shared_dir(docs.sparkSession)
+    docs = docs.checkpoint(eager=True)
     empty = F.array().cast("array<struct<title:string,year:int>>")
     most = _as_list(most_related_movies(docs, k), "most_related_movies")
     rel = _as_list(related_movies(docs, k), "related_movies")
