@@ -228,25 +228,26 @@ def charge_customers(customers: DataFrame, pays: DataFrame) -> DataFrame:
     """Customers' loyalty and balance after every payment, in seq order.
 
     Loyalty gains floor(5% of the total) per payment. The balance is rounded half away
-    from zero to 3 places after each payment: a total whose 4th-6th decimals are not
-    exactly 500 rounds the same whatever the balance, and for such half-way totals the
-    direction follows the sign of the balance before that payment.
+    from zero to 3 places after each payment. Only a total whose digits past the third
+    decimal are exactly 5 (a half-way total) can round either way, and the direction
+    depends on the sign of (balance before - total). Totals are never negative, so the
+    balance only falls: every payment before the first one with a negative
+    (balance - total) rounds half-way totals down, every payment from it on rounds them
+    up. Two running sums per customer find that first payment exactly.
     """
     p = pays.where(F.col("customerid").isNotNull()).select("seq", "customerid", "totalamount")
     t = F.col("totalamount")
-    floor3 = F.floor(t * 1000).cast("decimal(24,0)") * F.lit("0.001").cast("decimal(4,3)")
-    frac = t - floor3
-    half = F.lit("0.0005").cast("decimal(5,4)")
-    p = p.withColumns({"_floor3": floor3, "_tie": frac == half,
-                       "_r0": F.round(t, 3).cast("decimal(18,3)")})
-    prelim = running_sum(p, ["customerid"], "seq", "_r0", "_cum0")
-    start = customers.select("customerid", "balance")
-    prelim = prelim.join(start, "customerid")
-    before = F.col("balance") - (F.col("_cum0") - F.col("_r0"))
-    step = F.when(F.col("_tie") & (before - t > 0), F.col("_floor3")).otherwise(F.col("_r0"))
-    charges = (prelim.withColumn("_r", step.cast("decimal(18,3)"))
-               .groupBy("customerid")
-               .agg(F.sum("_r").alias("_charged"),
+    floor3 = (F.floor(t * 1000).cast("decimal(24,0)") * F.lit("0.001").cast("decimal(4,3)")).cast("decimal(18,3)")
+    up = F.round(t, 3).cast("decimal(18,3)")
+    half_way = (t - floor3) == F.lit("0.0005").cast("decimal(5,4)")
+    p = p.withColumns({"_up": up, "_down": F.when(half_way, floor3).otherwise(up)})
+    p = running_sum(p, ["customerid"], "seq", "_down", "_down_cum")
+    p = p.join(customers.select("customerid", "balance"), "customerid")
+    below = (F.col("balance") - (F.col("_down_cum") - F.col("_down")) - t) < 0
+    p = running_sum(p.withColumn("_below", below.cast("int")), ["customerid"], "seq", "_below", "_crossed")
+    charge = F.when(F.col("_crossed") > 0, F.col("_up")).otherwise(F.col("_down"))
+    charges = (p.groupBy("customerid")
+               .agg(F.sum(charge).alias("_charged"),
                     F.sum(F.floor(t * F.lit("0.05").cast("decimal(3,2)"))).cast("bigint").alias("_points")))
     j = customers.join(charges, "customerid", "left")
     return j.select("customerid",

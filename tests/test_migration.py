@@ -136,3 +136,27 @@ def test_plans_have_no_cartesian_product_or_python_udf(spark, job, out_dir, caps
     assert "Scan parquet" in plan or "Scan" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, bad
+
+
+def test_half_way_totals_round_by_the_balance_sign(spark):
+    import random
+    from reelshop.operators import changes as C
+    from tests.models import rnd
+    rng = random.Random(5)
+    rows, pays, expected = [], [], {}
+    seq = 0
+    for cid in range(1, 30):
+        start = Decimal(rng.randint(0, 3000)) / 100
+        rows.append((cid, 0, start))
+        bal, pts = start, 0
+        for _ in range(rng.randint(1, 12)):
+            seq += 1
+            total = Decimal(rng.randint(0, 900_000)) / 1000 + (Decimal("0.0005") if rng.random() < 0.6 else 0)
+            pays.append((seq, cid, total))
+            bal = rnd(bal - total, 3)
+            pts += int(total * Decimal("0.05"))
+        expected[cid] = (pts, bal)
+    customers = spark.createDataFrame(rows, "customerid bigint, loyalty bigint, balance decimal(18,3)")
+    payments = spark.createDataFrame(pays, "seq bigint, customerid bigint, totalamount decimal(18,6)")
+    got = {r.customerid: (r.loyalty, r.balance) for r in C.charge_customers(customers, payments).collect()}
+    assert got == expected
