@@ -59,3 +59,27 @@ def test_stream_equals_batch_across_restart(spark, stream_job, batch_job, table)
     expected = batch_job(spark, d, out_dir=tempfile.mkdtemp(prefix="reelshop-batch-")).collect()
     assert_same_rows(after_restart, expected)
     assert_same_rows(rerun, expected)
+
+
+@pytest.mark.parametrize("stream_job, batch_job, table", [
+    (S.stream_order_totals, changes.refresh_order_totals, "changelog"),
+    (S.stream_payments, changes.settle_payments, "changelog"),
+    (S.stream_visits, people.increment_visits, "visits"),
+    (S.stream_user_commands, people.replay_user_commands, "userrequests"),
+])
+def test_replayed_batch_changes_nothing(spark, stream_job, batch_job, table):
+    d = sf_dir("sf0.001")
+    paths, feed = _staged(table, 3)
+    _arrive(paths, feed)
+    out = tempfile.mkdtemp(prefix="reelshop-stream-out-")
+    stream_job(spark, d, feed_dir=feed, out_dir=out).collect()
+    commits = os.path.join(out, "_checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Forget that the last batch finished, as after a crash between its writes and its commit.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replayed = stream_job(spark, d, feed_dir=feed, out_dir=out).collect()
+    assert str(last) in os.listdir(commits)
+    expected = batch_job(spark, d, out_dir=tempfile.mkdtemp(prefix="reelshop-batch-")).collect()
+    assert_same_rows(replayed, expected)
