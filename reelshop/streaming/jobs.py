@@ -103,38 +103,111 @@ def stream_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     return base.join(current.select("movieid"), "movieid", "left_anti").unionByName(current)
 
 
+def _current(spark, path, keys, base, before):
+    """Newest row per key written by batches before ``before``, else the base row."""
+    changed = read_batches(spark, path, before=before)
+    if changed is None:
+        return base
+    current = newest_per_key(changed, keys).select(*base.columns)
+    return base.join(current.select(*keys), keys, "left_anti").unionByName(current)
+
+
 def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     feed_dir: str | None = None) -> DataFrame:
     """Settle payments as status changes arrive; return the rejected payments.
 
-    Payments interact through stock and balances in seq order, so each batch settles
-    the whole logged history again and writes the current tables; new stock alerts
-    are appended.
+    When every change of a batch comes after all changes settled so far (file order),
+    the batch continues from the current stock, balances and order states of the keys it
+    touches and writes only those rows. A batch holding an earlier seq than one already
+    settled re-settles the whole logged history and is marked as a full restatement.
     """
     out, log, ckpt = _setup(spark, "stream_payments", out_dir)
     t = ShopTables(spark, data_dir)
 
-    def on_batch(batch, batch_id):
-        new_seqs = log_new_rows(batch, log, batch_id).select("seq")
+    def settle_all(batch_id):
         filled = fill_order_amounts(t.orders, t.orderdetail)
-        judged = C.judge_status_changes(
-            filled, C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "orders"), "orders")).persist()
+        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "orders"), "orders")
+        judged = C.judge_status_changes(filled, history).persist()
         pays = C.payments(judged)
         lines = consolidate_order_lines(t.orderdetail)
+        write_batch(judged.select("seq"), f"{out}/settled", batch_id)
         write_batch(C.stamp_paid_orders(filled, judged), f"{out}/shoporders", batch_id)
         write_batch(C.consume_inventory(t.products, lines, pays), f"{out}/inventory", batch_id)
-        write_batch(C.stockout_alerts(t.products, lines, pays).join(new_seqs, "seq", "left_semi"),
-                    f"{out}/alerts", batch_id)
+        write_batch(C.stockout_alerts(t.products, lines, pays), f"{out}/alerts", batch_id)
         write_batch(C.charge_customers(t.customers, pays), f"{out}/customers", batch_id)
         write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
+        write_batch(spark.createDataFrame([(batch_id,)], "restated int"), f"{out}/restated", batch_id)
         judged.unpersist()
 
+    def on_batch(batch, batch_id):
+        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "orders"), "orders")
+        new = new.persist()
+        settled = read_batches(spark, f"{out}/settled", before=batch_id)
+        if settled is not None:
+            last = settled.agg(F.max("seq")).first()[0]
+            first_new = new.agg(F.min("seq")).first()[0]
+            if last is not None and first_new is not None and first_new < last:
+                settle_all(batch_id)
+                new.unpersist()
+                return
+        named = (new.select(F.coalesce(F.col("after.orderid"), F.col("before.orderid")).alias("orderid"))
+                 .distinct())
+        filled = fill_order_amounts(t.orders.join(named, "orderid", "left_semi"),
+                                    t.orderdetail.join(named, "orderid", "left_semi"))
+        judged = C.judge_status_changes(filled, new).persist()
+        pays = C.payments(judged)
+        paid = pays.select("orderid").distinct()
+        lines = consolidate_order_lines(t.orderdetail.join(paid, "orderid", "left_semi"))
+        hit_orders = judged.where("applied").select("orderid").distinct()
+        orders_now = _current(spark, f"{out}/shoporders", ["orderid"],
+                              filled.join(hit_orders, "orderid", "left_semi"), batch_id)
+        hit_products = lines.select("prod_id").distinct()
+        products_now = _current(spark, f"{out}/inventory", ["prod_id"],
+                                t.products.select("prod_id", "stock", "sales"), batch_id)
+        products_now = products_now.join(hit_products, "prod_id", "left_semi")
+        hit_customers = pays.select("customerid").distinct()
+        customers_now = _current(spark, f"{out}/customers", ["customerid"],
+                                 t.customers.select("customerid", "loyalty", "balance"), batch_id)
+        customers_now = customers_now.join(hit_customers, "customerid", "left_semi")
+        write_batch(judged.select("seq"), f"{out}/settled", batch_id)
+        write_batch(C.stamp_paid_orders(orders_now, judged), f"{out}/shoporders", batch_id)
+        write_batch(C.consume_inventory(products_now, lines, pays), f"{out}/inventory", batch_id)
+        write_batch(C.stockout_alerts(products_now, lines, pays), f"{out}/alerts", batch_id)
+        write_batch(C.charge_customers(customers_now, pays), f"{out}/customers", batch_id)
+        write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
+        judged.unpersist()
+        new.unpersist()
+
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
-    rejected = read_batches(spark, f"{out}/rejected")
-    if rejected is None:
-        return spark.createDataFrame([], "seq bigint, orderid bigint, reason string")
-    last = rejected.agg(F.max("batch")).first()[0]
-    return rejected.where(F.col("batch") == last).drop("batch")
+    return _since_restatement(spark, out, "rejected",
+                              spark.createDataFrame([], "seq bigint, orderid bigint, reason string"))
+
+
+def _since_restatement(spark, out, name, empty):
+    """Rows of an appended output from the latest full restatement on."""
+    rows = read_batches(spark, f"{out}/{name}")
+    if rows is None:
+        return empty
+    restated = read_batches(spark, f"{out}/restated")
+    start = restated.agg(F.max("batch")).first()[0] if restated is not None else None
+    if start is not None:
+        rows = rows.where(F.col("batch") >= start)
+    return rows.drop("batch").select(*empty.columns)
+
+
+def payment_state(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Current orders, inventory, customers and alerts kept by ``stream_payments`` in ``out_dir``."""
+    t = ShopTables(spark, data_dir)
+    filled = fill_order_amounts(t.orders, t.orderdetail)
+    return {
+        "shoporders": _current(spark, f"{out_dir}/shoporders", ["orderid"], filled, None),
+        "inventory": _current(spark, f"{out_dir}/inventory", ["prod_id"],
+                              t.products.select("prod_id", "stock", "sales"), None),
+        "customers": _current(spark, f"{out_dir}/customers", ["customerid"],
+                              t.customers.select("customerid", "loyalty", "balance"), None),
+        "alerts": _since_restatement(spark, out_dir, "alerts",
+                                     spark.createDataFrame([], "seq bigint, prod_id bigint, alert_ts timestamp")),
+    }
 
 
 def stream_promos(spark: SparkSession, data_dir: str, out_dir: str | None = None,

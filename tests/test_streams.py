@@ -83,3 +83,19 @@ def test_replayed_batch_changes_nothing(spark, stream_job, batch_job, table):
     assert str(last) in os.listdir(commits)
     expected = batch_job(spark, d, out_dir=tempfile.mkdtemp(prefix="reelshop-batch-")).collect()
     assert_same_rows(replayed, expected)
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]], ids=["in_order", "late_file"])
+def test_stream_payments_keeps_all_four_tables(spark, order):
+    d = sf_dir("sf0.001")
+    paths, feed = _staged("changelog", 3)
+    out = tempfile.mkdtemp(prefix="reelshop-stream-out-")
+    for i in order:
+        _arrive([paths[i]], feed)
+        S.stream_payments(spark, d, feed_dir=feed, out_dir=out)
+    state = S.payment_state(spark, d, out)
+    batch_out = tempfile.mkdtemp(prefix="reelshop-batch-")
+    changes.settle_payments(spark, d, out_dir=batch_out)
+    for name in ("shoporders", "inventory", "customers", "alerts"):
+        expected = spark.read.parquet(f"{batch_out}/{name}").select(*state[name].columns).collect()
+        assert_same_rows(state[name].collect(), expected)
