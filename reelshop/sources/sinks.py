@@ -76,7 +76,10 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by:
     name = table_name or f"clustered_{uuid.uuid4().hex[:10]}"
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain table name: {name}")
-    (df.repartition(*partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    # Range partitions on the layout columns give every task a contiguous slice, so a
+    # few large partition values (years) still spread over all tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
      .write.mode("overwrite").partitionBy(*partition_by).option("path", path)
      .format("parquet").saveAsTable(name))
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
