@@ -175,3 +175,28 @@ def blocked_deletes(customers, orders, orderdetail, ratings, state: str,
         return customers.sparkSession.createDataFrame([], "child_table string, parent_key bigint, n bigint")
     return _union(parts).select("child_table", F.col("parent_key").cast("bigint"),
                                 F.col("n").cast("bigint"))
+
+
+KNOWN_STATUSES = ("Paid", "Processed", "Shipped")
+
+
+def amount_mismatches(orders: DataFrame, orderdetail: DataFrame) -> DataFrame:
+    """Orders whose stored net amount is not the sum of price x quantity of their lines.
+
+    Lines with a NULL price are skipped; an order with a stored amount but no priced
+    line reports a NULL ``lines_amount``. Lines are summed per order map-side first.
+    """
+    sums = (orderdetail.where(F.col("price").isNotNull()).groupBy("orderid")
+            .agg(F.sum(F.col("price") * F.col("quantity").cast("decimal(10,0)")).cast("decimal(18,6)")
+                 .alias("lines_amount")))
+    return (orders.where(F.col("netamount").isNotNull()).select("orderid", "netamount")
+            .join(sums, "orderid", "left")
+            .where(F.col("lines_amount").isNull() | (F.col("lines_amount") != F.col("netamount")))
+            .select("orderid", "netamount", "lines_amount",
+                    (F.col("netamount") - F.col("lines_amount")).cast("decimal(18,6)").alias("difference")))
+
+
+def status_variants(orders: DataFrame, known=KNOWN_STATUSES) -> DataFrame:
+    """Non-NULL order statuses outside the known values (e.g. other case or spaces), with counts."""
+    return (orders.where(F.col("status").isNotNull() & ~F.col("status").isin(*known))
+            .groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("n")))

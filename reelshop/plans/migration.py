@@ -201,3 +201,15 @@ def reopen_orders(spark: SparkSession, data_dir: str, order_ids: DataFrame,
     t = ShopTables(spark, data_dir)
     out = run_dir(spark, "reopen_orders", out_dir)
     return write_table(M.reopen_orders(t.orders, order_ids), f"{out}/shoporders")
+
+
+def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored net amount disagrees with their order lines."""
+    t = ShopTables(spark, data_dir)
+    return I.amount_mismatches(t.orders, t.orderdetail)
+
+
+def status_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order statuses that match none of the known values, with their counts."""
+    t = ShopTables(spark, data_dir)
+    return I.status_variants(t.orders)

@@ -99,3 +99,11 @@ def test_count_by_status_reports_zero_and_null(spark):
     orders = spark.createDataFrame([(1, None), (2, "shipped"), (3, "Paid")], "orderid bigint, status string")
     got = {r.status: r.n for r in R.count_by_status(orders).collect()}
     assert got == {None: 1, "Shipped": 0, "Paid": 1, "Processed": 0}
+
+
+def test_integrity_reports_match_sql(spark):
+    from reelshop.operators import integrity_sql as IS
+    from reelshop.plans import migration as M
+    for sf in ("sf0.01", "odd"):
+        assert_same_rows(M.amount_mismatches(spark, sf_dir(sf)).collect(), duck_rows(IS.AMOUNT_MISMATCHES_SQL, sf))
+        assert_same_rows(M.status_variants(spark, sf_dir(sf)).collect(), duck_rows(IS.STATUS_VARIANTS_SQL, sf))
