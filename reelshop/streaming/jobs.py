@@ -22,6 +22,10 @@ from reelshop.streaming.feed import (log_new_rows, logged, newest_per_key, read_
                                      read_feed, run_stream, write_batch)
 
 
+def _typed(changelog: DataFrame, source: str) -> DataFrame:
+    return C.typed_changes(C.classify_changes(changelog, source), source)
+
+
 def _setup(spark, job, out_dir):
     shared_dir(spark)
     out = run_dir(spark, job, out_dir)
@@ -61,9 +65,9 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "orderdetail"), "orderdetail")
+        new = _typed(log_new_rows(batch, log, batch_id), "orderdetail")
         hit = C.touched(new, "orderid")
-        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "orderdetail"), "orderdetail")
+        history = _typed(logged(spark, log, batch_id), "orderdetail")
         relevant = _images_touching(history, hit, "orderid")
         lines, totals = C.refresh_order_totals(t.orders.join(hit, "orderid", "left_semi"),
                                                t.orderdetail.join(hit, "orderid", "left_semi"), relevant)
@@ -86,9 +90,9 @@ def stream_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "ratings"), "ratings")
+        new = _typed(log_new_rows(batch, log, batch_id), "ratings")
         hit = C.touched(new, "movie_id")
-        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "ratings"), "ratings")
+        history = _typed(logged(spark, log, batch_id), "ratings")
         relevant = _images_touching(history, hit, "movie_id")
         movies = t.movies.join(hit.withColumnRenamed("movie_id", "movieid"), "movieid", "left_semi")
         _, stats = C.refresh_rating_stats(movies, t.ratings.join(hit, "movie_id", "left_semi"), relevant)
@@ -126,7 +130,7 @@ def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     def settle_all(batch_id):
         filled = fill_order_amounts(t.orders, t.orderdetail)
-        history = C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "orders"), "orders")
+        history = _typed(logged(spark, log, batch_id), "orders")
         judged = C.judge_status_changes(filled, history).persist()
         pays = C.payments(judged)
         lines = consolidate_order_lines(t.orderdetail)
@@ -140,7 +144,7 @@ def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
         judged.unpersist()
 
     def on_batch(batch, batch_id):
-        new = C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "orders"), "orders")
+        new = _typed(log_new_rows(batch, log, batch_id), "orders")
         new = new.persist()
         settled = read_batches(spark, f"{out}/settled", before=batch_id)
         if settled is not None:
@@ -217,9 +221,9 @@ def stream_promos(spark: SparkSession, data_dir: str, out_dir: str | None = None
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.promo_changes(C.typed_changes(C.classify_changes(log_new_rows(batch, log, batch_id), "customers"), "customers"))
+        new = C.promo_changes(_typed(log_new_rows(batch, log, batch_id), "customers"))
         hit = new.select("customerid").distinct()
-        promos = (C.promo_changes(C.typed_changes(C.classify_changes(logged(spark, log, batch_id), "customers"), "customers"))
+        promos = (C.promo_changes(_typed(logged(spark, log, batch_id), "customers"))
                   .join(hit, "customerid", "left_semi"))
         carts = (t.orders.where(F.col("status").isNull()).join(hit, "customerid", "left_semi")
                  .select("orderid"))
