@@ -14,6 +14,11 @@ def year_from_text(col: Column) -> Column:
     return F.when(col.rlike("^[0-9]{4}$"), col.cast("int"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def year_range(date_col: Column, first_year: int, last_year: int) -> Column:
     """Half-open date range for the inclusive years, so that Parquet can skip row groups."""
     return ((date_col >= F.lit(f"{first_year:04d}-01-01").cast("date"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelshop.functions.columns import (MONEY, discount_factor, is_json_object, json_value,
-                                        line_amount, percent_factor)
+                                        line_amount, percent_factor, utc_date)
 from reelshop.functions.scan import running_sum
 from reelshop.sources.schemas import CHANGE_IMAGE_DDL, CHANGE_KEY_FIELDS
 
@@ -186,7 +186,7 @@ def stamp_paid_orders(orders: DataFrame, judged: DataFrame) -> DataFrame:
     return j.select(*[
         (F.when(F.col("_changed"), F.col("_status")).otherwise(F.col("status")).alias("status")
          if c == "status" else
-         F.coalesce(F.to_date(F.col("_paid_ts")), F.col("orderdate")).alias("orderdate")
+         F.coalesce(utc_date(F.col("_paid_ts")), F.col("orderdate")).alias("orderdate")
          if c == "orderdate" else F.col(c))
         for c in orders.columns])
 

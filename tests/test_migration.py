@@ -160,3 +160,20 @@ def test_half_way_totals_round_by_the_balance_sign(spark):
     payments = spark.createDataFrame(pays, "seq bigint, customerid bigint, totalamount decimal(18,6)")
     got = {r.customerid: (r.loyalty, r.balance) for r in C.charge_customers(customers, payments).collect()}
     assert got == expected
+
+
+def test_paid_orders_are_dated_in_utc_whatever_the_session_zone(spark):
+    from reelshop.operators import changes as C
+    orders = spark.createDataFrame([(1, 1, dt.date(2020, 1, 1), None, Decimal(21), Decimal(1), Decimal(1))], ORDERS)
+    ts = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    changes_ = spark.createDataFrame([(1, ts, "u", (1, None), (1, "Paid"))],
+                                     "seq bigint, ts timestamp, op string, before struct<orderid:bigint,status:string>, "
+                                     "after struct<orderid:bigint,status:string>")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        judged = C.judge_status_changes(orders, changes_)
+        got = C.stamp_paid_orders(orders, judged).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (got.status, got.orderdate) == ("Paid", dt.date(2024, 3, 1))
