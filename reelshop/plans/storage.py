@@ -10,9 +10,10 @@ from reelshop.sources.sinks import write_clustered
 from reelshop.sources.tables import load_shop_tables as _load, read_table
 
 
-def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check and copy the twelve shop files into tables; report rows per table."""
-    return _load(spark, data_dir, run_dir(spark, "load_shop_tables", out_dir))
+def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """Check and copy the twelve shop files (Parquet, CSV or JSON) into tables; report rows per table."""
+    return _load(spark, data_dir, run_dir(spark, "load_shop_tables", out_dir), fmt=fmt)
 
 
 def write_clustered_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None,

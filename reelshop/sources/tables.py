@@ -36,14 +36,43 @@ class ShopTables:
         return self._cache[table]
 
 
-def check_file_schema(spark: SparkSession, path: str, table: str) -> None:
-    """Fail when a file lacks a declared column or stores it as another type."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+FORMATS = ("parquet", "csv", "json")
+
+
+def shop_file(data_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Where a raw shop file lives: ``<table>.parquet``, ``<table>.csv[.gz]`` or ``<table>.json[.gz]``."""
+    return table_path(data_dir, table) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{table}.{fmt}*"
+
+
+def read_shop_file(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw file with its declared schema; unreadable values fail the read."""
+    reader = spark.read.schema(schema_of(table))
+    if fmt == "csv":
+        reader = reader.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    elif fmt == "json":
+        reader = reader.option("mode", "FAILFAST")
+    elif fmt != "parquet":
+        raise ValueError(f"unsupported format {fmt}; use one of {FORMATS}")
+    return reader.format(fmt).load(path)
+
+
+def check_file_schema(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> None:
+    """Fail when a file lacks a declared column or (for Parquet) stores it as another type.
+
+    CSV headers are checked against the declared names when the file is read; JSON
+    field names are checked here from a sample of the file.
+    """
+    if fmt == "csv":
+        return
+    if fmt == "json":
+        found = {f.name: None for f in spark.read.option("samplingRatio", 0.1).json(path).schema.fields}
+    else:
+        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for field in schema_of(table).fields:
         if field.name not in found:
             problems.append(f"missing column {field.name}")
-        elif found[field.name] != field.dataType:
+        elif found[field.name] is not None and found[field.name] != field.dataType:
             problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
                             f"declared {field.dataType.simpleString()}")
     if problems:
@@ -51,18 +80,21 @@ def check_file_schema(spark: SparkSession, path: str, table: str) -> None:
 
 
 def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str,
-                     tables=SHOP_TABLES) -> DataFrame:
+                     tables=SHOP_TABLES, fmt: str = "parquet") -> DataFrame:
     """Check each raw file against its schema, write it unchanged as a table, count rows.
 
-    Every row is kept as read. A file that does not match fails the whole load before
-    anything is written. Counts are taken from the written copy, one pass per table.
+    ``fmt`` is ``parquet``, ``csv`` (with a header; gzip allowed) or ``json`` (JSON Lines;
+    gzip allowed). Every row is kept as read. A file that does not match fails the load:
+    Parquet and JSON files are checked before anything is written, and a CSV header or a
+    value that cannot be read as its declared type fails while its table is read.
+    Counts are taken from the written copy.
     """
     for table in tables:
-        check_file_schema(spark, table_path(data_dir, table), table)
+        check_file_schema(spark, shop_file(data_dir, table, fmt), table, fmt)
     counts = []
     for table in tables:
         target = f"{out_dir}/{table}"
-        read_table(spark, data_dir, table).write.mode("overwrite").parquet(target)
+        read_shop_file(spark, shop_file(data_dir, table, fmt), table, fmt).write.mode("overwrite").parquet(target)
         counts.append(spark.read.schema(schema_of(table)).parquet(target)
                       .select(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows")))
     result = counts[0]

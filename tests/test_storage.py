@@ -35,3 +35,20 @@ def test_clustered_orders_keep_rows_and_answer_filters(spark, out_dir):
     assert got.count() == len(src)
     assert got.where("status IS NULL").count() == int(src.status.isna().sum())
     assert got.where("order_year = 2020").count() == int((pd.to_datetime(src.orderdate).dt.year == 2020).sum())
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_load_text_exports(spark, fmt):
+    from reelshop.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix=f"reelshop-{fmt}-")
+    tables = ("movies", "shoporders", "changelog")
+    for t in tables:
+        df = read_table(spark, sf_dir("sf0.001"), t)
+        writer = df.coalesce(1).write.option("compression", "gzip")
+        tmp = os.path.join(tempfile.mkdtemp(prefix="reelshop-part-"), "out")
+        (writer.option("header", True).csv(tmp) if fmt == "csv" else writer.json(tmp))
+        part = [n for n in os.listdir(tmp) if n.startswith("part-")][0]
+        os.link(os.path.join(tmp, part), os.path.join(folder, f"{t}.{fmt}.gz"))
+    got = {r.table_name: r.rows for r in
+           load_shop_tables(spark, folder, tempfile.mkdtemp(prefix="reelshop-load-"), tables, fmt).collect()}
+    assert got == {t: len(pd.read_parquet(f"{sf_dir('sf0.001')}/{t}.parquet")) for t in tables}
