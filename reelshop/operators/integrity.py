@@ -48,21 +48,25 @@ def duplicate_line_keys(orderdetail: DataFrame) -> DataFrame:
     return check_unique(merged, ["orderid", "prod_id"])
 
 
-def orphan_references(tables: dict[str, DataFrame], foreign_keys=SHOP_FOREIGN_KEYS) -> DataFrame:
-    """Non-NULL foreign-key values without a parent row, and how many child rows hold them.
+def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """(key_value, n): non-NULL ``child.col`` values with no parent row, and their row counts.
 
     Children are counted per key value before the anti-join, so each key crosses the
     shuffle once however many rows repeat it.
     """
-    parts = []
-    for child, col, parent, pcol in foreign_keys:
-        counts = (tables[child].where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("key_value")).agg(F.count(F.lit(1)).alias("n")))
-        parents = tables[parent].select(F.col(pcol).alias("key_value"))
-        parts.append(counts.join(parents, "key_value", "left_anti")
-                     .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
-                             F.col("key_value").cast("bigint"), F.col("n").cast("bigint")))
-    return _union(parts)
+    counts = (child.where(F.col(col).isNotNull())
+              .groupBy(F.col(col).alias("key_value")).agg(F.count(F.lit(1)).alias("n")))
+    parents = parent.select(F.col(parent_col).alias("key_value"))
+    return counts.join(parents, "key_value", "left_anti")
+
+
+def orphan_references(tables: dict[str, DataFrame], foreign_keys=SHOP_FOREIGN_KEYS) -> DataFrame:
+    """Orphaned foreign-key values of every listed key, labelled by child table and column."""
+    return _union([
+        check_foreign_key(tables[child], col, tables[parent], pcol)
+        .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
+                F.col("key_value").cast("bigint"), F.col("n").cast("bigint"))
+        for child, col, parent, pcol in foreign_keys])
 
 
 def check_rows(df: DataFrame, rules=RATING_RULES) -> DataFrame:
