@@ -184,3 +184,35 @@ def test_line_repricing_and_consolidation(spark, t):
         merged[(r["orderid"], r["prod_id"], None if r["price"] is None else Decimal(str(r["price"])))] += r["quantity"]
     got = {(r.orderid, r.prod_id, r.price): r.quantity for r in migration.consolidate_order_lines(spark, D).collect()}
     assert got == dict(merged)
+
+
+def test_filled_amounts_and_migration_sizes(spark, t, out_dir):
+    sums = {}
+    for r in t["orderdetail"]:
+        if r["price"] is not None:
+            sums[r["orderid"]] = sums.get(r["orderid"], Decimal(0)) + Decimal(str(r["price"])) * r["quantity"]
+    expected = {}
+    for o in t["shoporders"]:
+        net = o["netamount"] if o["netamount"] is not None else sums.get(o["orderid"])
+        total = o["totalamount"]
+        if total is None and net is not None and o["tax"] is not None:
+            total = models.rnd(Decimal(str(net)) * (1 + Decimal(str(o["tax"])) / 100), 6)
+        expected[o["orderid"]] = (None if net is None else Decimal(str(net)), None if total is None else Decimal(str(total)))
+    got = {r.orderid: (r.netamount, r.totalamount) for r in migration.fill_order_amounts(spark, D, out_dir + "/f").collect()}
+    assert got == expected
+    ratings = models.rows(f"{D}/ratings.parquet")
+    pairs = defaultdict(int)
+    for r in ratings:
+        pairs[(r["user_id"], r["movie_id"])] += 1
+    lines = {(r["orderid"], r["prod_id"], r["price"]) for r in t["orderdetail"]}
+    per_key = defaultdict(int)
+    for o, p, _ in lines:
+        per_key[(o, p)] += 1
+    sizes = {"movies": len(t["movies"]), "orderdetail": len(lines),
+             "genres": len({r["genre"] for r in t["moviegenres"]}),
+             "countries": len({r["country"] for r in t["moviecountries"]}),
+             "moviegenres": len(t["moviegenres"]), "moviecountries": len(t["moviecountries"]),
+             "rating_key_violations": sum(1 for n in pairs.values() if n > 1),
+             "line_key_violations": sum(1 for n in per_key.values() if n > 1)}
+    got = {r.table_name: r.rows for r in migration.run_shop_migration(spark, D, out_dir + "/m").collect()}
+    assert got == sizes
