@@ -247,25 +247,30 @@ def stream_promos(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   feed_dir: str | None = None, seed: int = 0, country: str = "Spain") -> DataFrame:
-    """Keep per-email visit counters current as visits arrive."""
+    """Keep per-email visit counters current as visits arrive.
+
+    Counting is additive: each batch adds its own first deliveries to the current counters
+    of the emails it touches, so no batch reads the visit history.
+    """
     out, log, ckpt = _setup(spark, "stream_visits", out_dir)
     t = ShopTables(spark, data_dir)
     profiles = K.customer_profiles(t.customers, country, seed)
+    base = K.add_visits(profiles, spark.createDataFrame([], "email string, added bigint"))
 
     def on_batch(batch, batch_id):
-        new = log_new_rows(batch, log, batch_id)
-        hit = new.where(F.col("email").isNotNull()).select("email").distinct()
-        counts = K.visit_counts(logged(spark, log, batch_id).join(hit, "email", "left_semi"))
-        write_batch(K.add_visits(profiles.join(hit, "email", "left_semi"), counts),
-                    f"{out}/profiles", batch_id)
+        counts = K.visit_counts(log_new_rows(batch, log, batch_id))
+        hit = counts.select("email")
+        current = _current(spark, f"{out}/profiles", ["key"], base, batch_id).join(hit, "email", "left_semi")
+        joined = current.join(counts.withColumnRenamed("added", "_new"), "email", "full_outer")
+        new = F.coalesce(F.col("_new"), F.lit(0))
+        updated = joined.select(
+            F.coalesce(F.col("key"), F.concat(F.lit(K.KEY_PREFIX), F.col("email"))).alias("key"), "email",
+            "name", "phone", (F.coalesce(F.col("added"), F.lit(0)) + new).cast("bigint").alias("added"),
+            (F.coalesce(F.col("visits"), F.lit(0)) + new).cast("bigint").alias("visits"))
+        write_batch(updated.select(*base.columns), f"{out}/profiles", batch_id)
 
     run_stream(read_feed(spark, data_dir, "visits", feed_dir), ckpt, on_batch)
-    base = K.add_visits(profiles, spark.createDataFrame([], "email string, added bigint"))
-    changed = read_batches(spark, f"{out}/profiles")
-    if changed is None:
-        return base
-    current = newest_per_key(changed, ["key"])
-    return base.join(current.select("key"), "key", "left_anti").unionByName(current)
+    return _current(spark, f"{out}/profiles", ["key"], base, None)
 
 
 def stream_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None,
