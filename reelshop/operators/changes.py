@@ -77,20 +77,34 @@ def _row_events(changes: DataFrame, keys: list[str], values: list[str]) -> DataF
     return removes.unionByName(sets)
 
 
+def latest_row_events(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The last event per row key: keys, seq, sub, is_set and the set row's values."""
+    return reduce_row_events(_row_events(changes, keys, values), keys, values)
+
+
+def reduce_row_events(events: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Keep the latest of several events per key; the order of the inputs does not matter."""
+    return (events.groupBy(*keys)
+            .agg(F.max_by(F.struct("seq", "sub", "is_set", *values), F.struct("seq", "sub")).alias("e"))
+            .select(*keys, "e.seq", "e.sub", "e.is_set", *[F.col(f"e.{v}").alias(v) for v in values]))
+
+
+def apply_latest(rows: DataFrame, latest: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Stored rows with every key that has an event replaced by its latest set row (or removed)."""
+    kept = rows.join(latest.select(*keys), keys, "left_anti")
+    added = latest.where("is_set").select(*keys, *values)
+    added = added.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
+    return kept.unionByName(added)
+
+
 def apply_row_changes(rows: DataFrame, changes: DataFrame, keys: list[str], values: list[str]):
     """New table after replacing/removing rows by key; also the latest event per key.
 
     Only the last event of each key matters, so events are reduced per key (one shuffle
     on the key) and the stored rows of changed keys are swapped out with an anti-join.
     """
-    events = _row_events(changes, keys, values)
-    latest = (events.groupBy(*keys)
-              .agg(F.max_by(F.struct("is_set", *values), F.struct("seq", "sub")).alias("e"))
-              .select(*keys, "e.is_set", *[F.col(f"e.{v}").alias(v) for v in values]))
-    kept = rows.join(latest.select(*keys), keys, "left_anti")
-    added = latest.where("is_set").select(*keys, *values)
-    added = added.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
-    return kept.unionByName(added), latest
+    latest = latest_row_events(changes, keys, values)
+    return apply_latest(rows, latest, keys, values), latest
 
 
 def touched(changes: DataFrame, key: str) -> DataFrame:
@@ -135,14 +149,18 @@ def refresh_rating_stats(movies: DataFrame, ratings: DataFrame, changes: DataFra
     keep the migrated 0.0 and 0.
     """
     new_ratings, _ = apply_row_changes(ratings, changes, ["user_id", "movie_id"], ["rating"])
-    hit = touched(changes, "movie_id")
+    return new_ratings, rating_stats_for(movies, new_ratings, touched(changes, "movie_id"))
+
+
+def rating_stats_for(movies: DataFrame, new_ratings: DataFrame, hit: DataFrame) -> DataFrame:
+    """Mean and count over ``new_ratings`` for the ``hit`` movies; 0.0 and 0 for the others."""
     stats = (new_ratings.join(hit, "movie_id", "left_semi").where(F.col("rating").isNotNull())
              .groupBy("movie_id").agg(F.sum(F.col("rating").cast("double")).alias("_sum"),
                                       F.count(F.lit(1)).alias("_n")))
     out = (movies.select("movieid").join(stats.withColumnRenamed("movie_id", "movieid"), "movieid", "left")
            .select("movieid", F.coalesce(F.col("_sum") / F.col("_n"), F.lit(0.0)).alias("ratingmean"),
                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("ratingcount")))
-    return new_ratings, out
+    return out
 
 
 def judge_status_changes(filled_orders: DataFrame, changes: DataFrame) -> DataFrame:

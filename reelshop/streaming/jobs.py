@@ -32,13 +32,6 @@ def _setup(spark, job, out_dir):
     return out, f"{out}/_log", f"{out}/_checkpoint"
 
 
-def _images_touching(typed: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Changes whose before or after image names one of ``keys``."""
-    exploded = typed.withColumn("_k", F.explode(F.array(F.col(f"before.{key}"), F.col(f"after.{key}"))))
-    return (exploded.join(keys.withColumnRenamed(key, "_k"), "_k", "left_semi")
-            .drop("_k").dropDuplicates(["seq"]))
-
-
 def stream_changelog_split(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            feed_dir: str | None = None) -> DataFrame:
     """Split the change feed per source as it arrives; return counts by source, op, outcome."""
@@ -58,21 +51,40 @@ def stream_changelog_split(spark: SparkSession, data_dir: str, out_dir: str | No
             .agg(F.sum("n").cast("bigint").alias("n")))
 
 
+def _keyed_state(spark, path, batch_id, new_latest, keys, values):
+    """Merge this batch's latest events with the stored latest events of the same keys."""
+    before = read_batches(spark, path, before=batch_id)
+    merged = new_latest
+    if before is not None:
+        stored = newest_per_key(before, keys).join(new_latest.select(*keys), keys, "left_semi")
+        merged = C.reduce_row_events(stored.select(*new_latest.columns).unionByName(new_latest), keys, values)
+    write_batch(merged, path, batch_id)
+    return newest_per_key(read_batches(spark, path, upto=batch_id), keys)
+
+
 def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         feed_dir: str | None = None) -> DataFrame:
-    """Keep order totals current as order-line changes arrive."""
+    """Keep order totals current as order-line changes arrive.
+
+    The latest event of every changed line key is kept as state; a batch merges its own
+    events into it and recomputes the orders it touched from the stored lines and that
+    state, without reading the change history.
+    """
     out, log, ckpt = _setup(spark, "stream_order_totals", out_dir)
     t = ShopTables(spark, data_dir)
+    keys, values = ["orderid", "prod_id"], ["price", "quantity"]
 
     def on_batch(batch, batch_id):
-        new = _typed(log_new_rows(batch, log, batch_id), "orderdetail")
+        new = _typed(log_new_rows(batch, log, batch_id), "orderdetail").persist()
         hit = C.touched(new, "orderid")
-        history = _typed(logged(spark, log, batch_id), "orderdetail")
-        relevant = _images_touching(history, hit, "orderid")
-        lines, totals = C.refresh_order_totals(t.orders.join(hit, "orderid", "left_semi"),
-                                               t.orderdetail.join(hit, "orderid", "left_semi"), relevant)
-        write_batch(lines.join(hit, "orderid", "left_semi"), f"{out}/lines", batch_id)
-        write_batch(totals.join(hit, "orderid", "left_semi"), f"{out}/orders", batch_id)
+        state = _keyed_state(spark, f"{out}/line_state", batch_id,
+                             C.latest_row_events(new, keys, values), keys, values)
+        lines = C.apply_latest(t.orderdetail.join(hit, "orderid", "left_semi"),
+                               state.join(hit, "orderid", "left_semi"), keys, values)
+        totals = C.recompute_order_totals(t.orders.join(hit, "orderid", "left_semi"), lines, hit)
+        write_batch(lines, f"{out}/lines", batch_id)
+        write_batch(totals, f"{out}/orders", batch_id)
+        new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
     base = t.orders.select("orderid", "netamount", "totalamount")
@@ -85,18 +97,21 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         feed_dir: str | None = None) -> DataFrame:
-    """Keep movie rating statistics current as rating changes arrive."""
+    """Keep movie rating statistics current as rating changes arrive (state as for order totals)."""
     out, log, ckpt = _setup(spark, "stream_rating_stats", out_dir)
     t = ShopTables(spark, data_dir)
+    keys, values = ["user_id", "movie_id"], ["rating"]
 
     def on_batch(batch, batch_id):
-        new = _typed(log_new_rows(batch, log, batch_id), "ratings")
+        new = _typed(log_new_rows(batch, log, batch_id), "ratings").persist()
         hit = C.touched(new, "movie_id")
-        history = _typed(logged(spark, log, batch_id), "ratings")
-        relevant = _images_touching(history, hit, "movie_id")
+        state = _keyed_state(spark, f"{out}/rating_state", batch_id,
+                             C.latest_row_events(new, keys, values), keys, values)
+        ratings = C.apply_latest(t.ratings.join(hit, "movie_id", "left_semi"),
+                                 state.join(hit, "movie_id", "left_semi"), keys, values)
         movies = t.movies.join(hit.withColumnRenamed("movie_id", "movieid"), "movieid", "left_semi")
-        _, stats = C.refresh_rating_stats(movies, t.ratings.join(hit, "movie_id", "left_semi"), relevant)
-        write_batch(stats, f"{out}/movies", batch_id)
+        write_batch(C.rating_stats_for(movies, ratings, hit), f"{out}/movies", batch_id)
+        new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
     base = t.movies.select("movieid", F.lit(0.0).alias("ratingmean"), F.lit(0).cast("bigint").alias("ratingcount"))
