@@ -290,24 +290,40 @@ def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def stream_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          feed_dir: str | None = None) -> DataFrame:
-    """Keep user records current as requests arrive; outcomes are appended per batch.
+    """Keep user records current as requests arrive; one outcome per request.
 
-    Users are independent of each other, so a batch replays only the logged requests of
-    the users it touched.
+    Users are independent of each other. A batch whose requests all come after those
+    already replayed continues from the current records of the users it touches; a
+    batch holding an earlier seq replays the touched users' whole logged history and
+    rewrites their outcomes.
     """
     out, log, ckpt = _setup(spark, "stream_user_commands", out_dir)
 
     def on_batch(batch, batch_id):
-        new = log_new_rows(batch, log, batch_id)
+        new = log_new_rows(batch, log, batch_id).persist()
         hit = new.select("username").distinct()
-        history = U.commands(logged(spark, log, batch_id).join(hit, "username", "left_semi"))
-        users, outcomes = U.replay(history)
-        state = (hit.join(users, "username", "left"))
-        write_batch(state, f"{out}/users", batch_id)
-        write_batch(outcomes.join(new.select("seq"), "seq", "left_semi"), f"{out}/outcomes", batch_id)
+        done = read_batches(spark, f"{out}/outcomes", before=batch_id)
+        last = done.agg(F.max("seq")).first()[0] if done is not None else None
+        first_new = new.agg(F.min("seq")).first()[0]
+        if last is not None and first_new is not None and first_new < last:
+            history = U.commands(logged(spark, log, batch_id).join(hit, "username", "left_semi"))
+            users, outcomes = U.replay(history)
+        else:
+            stored = read_batches(spark, f"{out}/users", before=batch_id)
+            current = (newest_per_key(stored, ["username"]).where(F.col("doc").isNotNull())
+                       .join(hit, "username", "left_semi")) if stored is not None else None
+            users, outcomes = U.replay(U.commands(new), current)
+        write_batch(hit.join(users, "username", "left"), f"{out}/users", batch_id)
+        write_batch(outcomes, f"{out}/outcomes", batch_id)
+        new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "userrequests", feed_dir), ckpt, on_batch)
     changed = read_batches(spark, f"{out}/users")
     if changed is None:
         return spark.createDataFrame([], "username string, doc string")
     return newest_per_key(changed, ["username"]).where(F.col("doc").isNotNull())
+
+
+def user_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current outcome of every request seen by ``stream_user_commands`` in ``out_dir``."""
+    return newest_per_key(read_batches(spark, f"{out_dir}/outcomes"), ["seq"])

@@ -99,3 +99,18 @@ def test_stream_payments_keeps_all_four_tables(spark, order):
     for name in ("shoporders", "inventory", "customers", "alerts"):
         expected = spark.read.parquet(f"{batch_out}/{name}").select(*state[name].columns).collect()
         assert_same_rows(state[name].collect(), expected)
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]], ids=["in_order", "late_file"])
+def test_stream_user_commands_outcomes(spark, order):
+    from tests import models
+    d = sf_dir("sf0.001")
+    paths, feed = _staged("userrequests", 3)
+    out = tempfile.mkdtemp(prefix="reelshop-stream-out-")
+    for i in order:
+        _arrive([paths[i]], feed)
+        users = S.stream_user_commands(spark, d, feed_dir=feed, out_dir=out)
+    outcomes, expected_users = models.replay_users(models.rows(f"{d}/userrequests.parquet"))
+    import json
+    assert {r.username: json.loads(r.doc) for r in users.collect()} == expected_users
+    assert {r.seq: r.outcome for r in S.user_outcomes(spark, out).collect()} == outcomes
