@@ -231,23 +231,46 @@ def payment_state(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
 
 def stream_promos(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   feed_dir: str | None = None) -> DataFrame:
-    """Reprice open-cart lines as promotions arrive; return the current order lines."""
+    """Reprice open-cart lines as promotions arrive; return the current order lines.
+
+    A batch whose promotions all come after those already applied folds only its own
+    promotions over the current prices of the touched customers' carts; a batch holding
+    an earlier seq re-applies the touched customers' whole logged promotion history.
+    """
     out, log, ckpt = _setup(spark, "stream_promos", out_dir)
     t = ShopTables(spark, data_dir)
 
     def on_batch(batch, batch_id):
-        new = C.promo_changes(_typed(log_new_rows(batch, log, batch_id), "customers"))
+        new = C.promo_changes(_typed(log_new_rows(batch, log, batch_id), "customers")).persist()
         hit = new.select("customerid").distinct()
-        promos = (C.promo_changes(_typed(logged(spark, log, batch_id), "customers"))
-                  .join(hit, "customerid", "left_semi"))
         carts = (t.orders.where(F.col("status").isNull()).join(hit, "customerid", "left_semi")
                  .select("orderid"))
         orders = t.orders.join(carts, "orderid", "left_semi")
-        lines = C.apply_promos(orders, t.orderdetail.join(carts, "orderid", "left_semi"), promos)
+        base_lines = t.orderdetail.join(carts, "orderid", "left_semi")
+        applied = read_batches(spark, f"{out}/applied", before=batch_id)
+        last = applied.agg(F.max("seq")).first()[0] if applied is not None else None
+        first_new = new.agg(F.min("seq")).first()[0]
+        if last is not None and first_new is not None and first_new < last:
+            promos = (C.promo_changes(_typed(logged(spark, log, batch_id), "customers"))
+                      .join(hit, "customerid", "left_semi"))
+            lines_now = base_lines
+        else:
+            promos = new
+            stored = read_batches(spark, f"{out}/lines", before=batch_id)
+            lines_now = base_lines
+            if stored is not None:
+                stored = stored.join(carts, "orderid", "left_semi")
+                newest = stored.groupBy("orderid").agg(F.max("batch").alias("batch"))
+                latest = stored.join(newest, ["orderid", "batch"], "left_semi").drop("batch")
+                lines_now = (base_lines.join(newest.select("orderid"), "orderid", "left_anti")
+                             .unionByName(latest.select(*base_lines.columns)))
+        lines = C.apply_promos(orders, lines_now, promos)
+        write_batch(new.select("seq"), f"{out}/applied", batch_id)
         write_batch(lines, f"{out}/lines", batch_id)
         write_batch(C.promo_order_totals(orders, lines, promos), f"{out}/orders", batch_id)
         write_batch(C.latest_promos(t.customers.join(hit, "customerid", "left_semi"), promos),
                     f"{out}/customers", batch_id)
+        new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
     base = t.orderdetail

@@ -114,3 +114,14 @@ def test_stream_user_commands_outcomes(spark, order):
     import json
     assert {r.username: json.loads(r.doc) for r in users.collect()} == expected_users
     assert {r.seq: r.outcome for r in S.user_outcomes(spark, out).collect()} == outcomes
+
+
+def test_stream_promos_with_a_late_file(spark):
+    d = sf_dir("sf0.001")
+    paths, feed = _staged("changelog", 3)
+    out = tempfile.mkdtemp(prefix="reelshop-stream-out-")
+    for i in (2, 0, 1):
+        _arrive([paths[i]], feed)
+        got = S.stream_promos(spark, d, feed_dir=feed, out_dir=out)
+    expected = changes.apply_promos(spark, d, out_dir=tempfile.mkdtemp(prefix="reelshop-batch-")).collect()
+    assert_same_rows(got.collect(), expected)
