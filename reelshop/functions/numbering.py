@@ -15,10 +15,11 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str = "rowid",
     per partition) meet in one place; rows equal on every order column share a range
     and take consecutive numbers.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .withColumn("_range", F.spark_partition_id()))
+    # Without an explicit count, adaptive execution merges small neighbouring ranges,
+    # which keeps them in order, so a small table does not spread over empty ranges.
+    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions
+              else df.repartitionByRange(*order_cols))
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
     # Materialise the partitioning once so that numbering and counts see the same ranges.
     ranged = ranged.checkpoint(eager=True)
     in_range = ranged.withColumn(
