@@ -63,6 +63,33 @@ RETURN
   LEFT SEMI JOIN (SELECT customerid FROM shoporders
                   WHERE orderdate >= make_date(order_year, 1, 1)
                     AND orderdate < make_date(order_year + 1, 1, 1)) o ON o.customerid = c.customerid""",
+    "top_actors_by_genre": """
+CREATE OR REPLACE TEMPORARY FUNCTION top_actors_by_genre(genre_name STRING DEFAULT 'Drama', more_than INT DEFAULT 4)
+RETURNS TABLE (actor STRING, num BIGINT, debut INT, film STRING, director STRING)
+RETURN
+  WITH gm AS (
+    SELECT m.movieid, m.movietitle, CASE WHEN m.year RLIKE '^[0-9]{4}$' THEN CAST(m.year AS INT) END AS year
+    FROM movies m LEFT SEMI JOIN (SELECT movieid FROM moviegenres WHERE genre = genre_name) g
+      ON g.movieid = m.movieid),
+  af AS (SELECT DISTINCT personname AS actor, movieid FROM credits
+         WHERE role = 'actor' AND personname IS NOT NULL),
+  d AS (SELECT movieid, personid, MIN(personname) AS director FROM credits
+        WHERE role = 'director' GROUP BY movieid, personid),
+  p AS (SELECT af.actor, gm.year, gm.movietitle, d.director
+        FROM af JOIN gm ON af.movieid = gm.movieid JOIN d ON d.movieid = gm.movieid),
+  a AS (SELECT actor, COUNT(*) AS num,
+               MIN(named_struct('no_year', year IS NULL, 'year', year, 'title', movietitle,
+                                'director', director)) AS first
+        FROM p GROUP BY actor)
+  SELECT actor, CAST(num AS BIGINT), first.year, first.title, first.director FROM a WHERE num > more_than""",
+    "count_by_status": """
+CREATE OR REPLACE TEMPORARY FUNCTION count_by_status()
+RETURNS TABLE (status STRING, n BIGINT)
+RETURN
+  SELECT w.status, CAST(COUNT(o.orderid) AS BIGINT)
+  FROM VALUES (CAST(NULL AS STRING)), ('Shipped'), ('Paid'), ('Processed') AS w(status)
+  LEFT JOIN shoporders o ON o.status <=> w.status
+  GROUP BY w.status""",
     "movies_by_country": """
 CREATE OR REPLACE TEMPORARY FUNCTION movies_by_country(country_name STRING DEFAULT 'France')
 RETURNS TABLE (movieid BIGINT, title STRING, year INT)

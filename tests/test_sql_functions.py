@@ -11,6 +11,8 @@ CASES = [
     ("SELECT * FROM top_movies_by_country('France', 5)", lambda s, d: reports.top_movies_by_country(s, d, "France", 5)),
     ("SELECT * FROM distinct_states(2017, 'Peru')", lambda s, d: reports.distinct_states(s, d)),
     ("SELECT * FROM movies_by_country('France')", lambda s, d: catalogue.movies_by_country(s, d)),
+    ("SELECT * FROM top_actors_by_genre('Drama', 4)", lambda s, d: reports.top_actors_by_genre(s, d)),
+    ("SELECT * FROM count_by_status()", lambda s, d: reports.count_by_status(s, d)),
 ]
 
 
