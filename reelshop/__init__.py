@@ -10,5 +10,3 @@ The package is organised by what a data team runs:
   operators, write their outputs and return the result.
 * ``streaming`` -- Structured Streaming versions of the change-driven jobs.
 """
-
-__all__ = ["session"]

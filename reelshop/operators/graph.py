@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from reelshop.session import shared_dir
 
-ROLE_PREFIX = {"actor": ("a:", "Actor", "ACTED_IN"), "director": ("d:", "Director", "DIRECTED")}
-
-
 def _prefix(role_col):
     return F.when(role_col == "actor", F.lit("a:")).otherwise(F.lit("d:"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,12 +59,3 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain-Python code can open local paths."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
