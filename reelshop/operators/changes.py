@@ -280,22 +280,37 @@ def promo_changes(changes: DataFrame) -> DataFrame:
         "seq", F.col("after.customerid").alias("customerid"), F.col("after.promo").alias("promo"))
 
 
-def apply_promos(orders: DataFrame, orderdetail: DataFrame, promos: DataFrame) -> DataFrame:
+def apply_promos(orders: DataFrame, orderdetail: DataFrame, promos: DataFrame,
+                 chunk: int = 1000) -> DataFrame:
     """Order lines after each promotion repriced its customer's open-cart lines.
 
-    Each step rounds to cents, so promotions compound and their order matters: each
-    customer's promotions are gathered in seq order and folded over each cart line.
+    Each step rounds to cents, so promotions compound and must be applied in seq order.
+    Each customer's promotions are numbered in seq order (a bucketed running count, so a
+    customer with many promotions is still spread over tasks) and gathered into ordered
+    lists of at most ``chunk``; lists are folded over the cart lines one chunk index at
+    a time, which is a single round unless some customer has more than ``chunk``.
     """
-    plist = promos.groupBy("customerid").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "promo"))).alias("_plist"))
+    numbered = running_sum(promos.select("seq", "customerid", "promo").withColumn("_one", F.lit(1)),
+                           ["customerid"], "seq", "_one", "_rank")
+    lists = (numbered.withColumn("_chunk", F.floor((F.col("_rank") - 1) / F.lit(chunk)))
+             .groupBy("customerid", "_chunk")
+             .agg(F.sort_array(F.collect_list(F.struct("seq", "promo"))).alias("_plist")))
     carts = (orders.where(F.col("status").isNull()).select("orderid", "customerid")
-             .join(plist, "customerid").select("orderid", "_plist"))
-    j = orderdetail.join(carts, "orderid", "left")
-    folded = F.aggregate("_plist", F.col("price"),
-                         lambda acc, x: F.round(acc * discount_factor(x["promo"]), 2).cast(MONEY))
-    return j.select("orderid", "prod_id",
-                    F.when(F.col("_plist").isNotNull(), folded).otherwise(F.col("price")).alias("price"),
-                    "quantity")
+             .join(promos.select("customerid").distinct(), "customerid", "left_semi"))
+    columns = ["orderid", "prod_id", "price", "quantity"]
+    untouched = orderdetail.select(*columns).join(carts, "orderid", "left_anti")
+    current = orderdetail.select(*columns).join(carts, "orderid")
+    rounds = lists.agg(F.max("_chunk")).first()[0]
+    for k in range(int(rounds) + 1 if rounds is not None else 0):
+        step = lists.where(F.col("_chunk") == k).select("customerid", "_plist")
+        folded = F.aggregate("_plist", F.col("price"),
+                             lambda acc, x: F.round(acc * discount_factor(x["promo"]), 2).cast(MONEY))
+        current = (current.join(step, "customerid", "left")
+                   .withColumn("price", F.when(F.col("_plist").isNotNull(), folded).otherwise(F.col("price")))
+                   .drop("_plist"))
+        if k and k % 8 == 0:
+            current = current.checkpoint(eager=True)
+    return untouched.unionByName(current.select(*columns))
 
 
 def latest_promos(customers: DataFrame, promos: DataFrame) -> DataFrame:

@@ -177,3 +177,19 @@ def test_paid_orders_are_dated_in_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (got.status, got.orderdate) == ("Paid", dt.date(2024, 3, 1))
+
+
+def test_promotions_compound_in_order_across_chunks(spark):
+    from reelshop.operators import changes as C
+    orders = spark.createDataFrame([(1, 7, dt.date(2020, 1, 1), None, Decimal(21), None, None),
+                                    (2, 7, dt.date(2020, 1, 1), "Paid", Decimal(21), None, None)], ORDERS)
+    lines = spark.createDataFrame([(1, 5, Decimal(100), 1), (1, 6, None, 1), (2, 5, Decimal(100), 1)], LINES)
+    promos = spark.createDataFrame([(3, 7, Decimal(10)), (1, 7, Decimal(10)), (9, 7, Decimal(0)),
+                                    (12, 7, Decimal("33.33")), (4, 8, Decimal(50))],
+                                   "seq bigint, customerid bigint, promo decimal(5,2)")
+    expected = Decimal(100)
+    for p in (Decimal(10), Decimal(10), Decimal(0), Decimal("33.33")):
+        expected = (expected * (1 - p / 100)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    for chunk in (1, 2, 1000):
+        got = sorted(((r.orderid, r.prod_id), r.price) for r in C.apply_promos(orders, lines, promos, chunk).collect())
+        assert got == [((1, 5), expected), ((1, 6), None), ((2, 5), Decimal("100.000000"))]
