@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelshop.functions.columns import (MONEY, discount_factor, is_json_object, json_value,
                                         line_amount, percent_factor, utc_date)
 from reelshop.functions.scan import running_sum
+from reelshop.session import shared_dir
 from reelshop.sources.schemas import CHANGE_IMAGE_DDL, CHANGE_KEY_FIELDS
 
 SOURCES = tuple(CHANGE_IMAGE_DDL)
@@ -295,6 +296,8 @@ def apply_promos(orders: DataFrame, orderdetail: DataFrame, promos: DataFrame,
     lists = (numbered.withColumn("_chunk", F.floor((F.col("_rank") - 1) / F.lit(chunk)))
              .groupBy("customerid", "_chunk")
              .agg(F.sort_array(F.collect_list(F.struct("seq", "promo"))).alias("_plist")))
+    shared_dir(promos.sparkSession)
+    lists = lists.checkpoint(eager=True)
     carts = (orders.where(F.col("status").isNull()).select("orderid", "customerid")
              .join(promos.select("customerid").distinct(), "customerid", "left_semi"))
     columns = ["orderid", "prod_id", "price", "quantity"]
