@@ -52,3 +52,23 @@ def test_load_text_exports(spark, fmt):
     got = {r.table_name: r.rows for r in
            load_shop_tables(spark, folder, tempfile.mkdtemp(prefix="reelshop-load-"), tables, fmt).collect()}
     assert got == {t: len(pd.read_parquet(f"{sf_dir('sf0.001')}/{t}.parquet")) for t in tables}
+
+
+def test_sinks_round_trip_exactly(spark, out_dir):
+    from reelshop.plans import catalogue, people
+    d = sf_dir("sf0.01")
+
+    def rows(df):
+        return [tuple(r) for r in df.collect()]
+
+    docs = catalogue.write_movie_documents(spark, d, "USA", out_dir + "/docs")
+    assert sorted(rows(docs), key=str) == sorted(rows(catalogue.enriched_documents(spark, d, "USA")), key=str)
+    n = docs.count()
+    again = catalogue.write_movie_documents(spark, d, "USA", out_dir + "/docs")
+    assert again.count() == n
+    profiles = people.write_customer_profiles(spark, d, out_dir=out_dir + "/profiles")
+    assert sorted(rows(profiles)) == sorted(rows(people.customer_profiles(spark, d, out_dir=out_dir + "/p2")))
+    edges = catalogue.write_movie_graph(spark, d, out_dir + "/graph")
+    assert sorted((r.src, r.dst, r.rel) for r in edges.collect()) == \
+        sorted((r.src, r.dst, r.rel) for r in catalogue.graph_edges(spark, d).collect())
+    assert edges.where("src_name IS NULL OR dst_name IS NULL").count() == 0
