@@ -20,37 +20,45 @@ def _docs(spark, data_dir, country):
 
 
 def movies_by_country(spark: SparkSession, data_dir: str, country: str = "France") -> DataFrame:
+    """A country's movies: id, title as stored and the year as a number when it is one."""
     t = ShopTables(spark, data_dir)
     return D.movies_by_country(t.movies, t.moviecountries, country)
 
 
 def movie_documents(spark: SparkSession, data_dir: str, country: str = "France") -> DataFrame:
+    """One nested document per movie of a country: genres, directors and actors, sorted."""
     return _docs(spark, data_dir, country)
 
 
 def most_related_movies(spark: SparkSession, data_dir: str, country: str = "France", k: int = 10) -> DataFrame:
+    """Per document, the k newest other movies whose genres include all of its genres."""
     return D.most_related_movies(_docs(spark, data_dir, country), k)
 
 
 def related_movies(spark: SparkSession, data_dir: str, country: str = "France", k: int = 10) -> DataFrame:
+    """Per document, up to k movies sharing at least half but not all of its genres."""
     return D.related_movies(_docs(spark, data_dir, country), k)
 
 
 def enriched_documents(spark: SparkSession, data_dir: str, country: str = "France") -> DataFrame:
+    """Documents with their most-related and related movies as ordered (title, year) lists."""
     return D.enriched_documents(_docs(spark, data_dir, country))
 
 
 def find_by_genre_years(spark: SparkSession, data_dir: str, genres=("Sci-Fi",), lo: int = 1994,
                         hi: int = 1998, country: str = "France") -> DataFrame:
+    """Documents with any of the genres and a year in [lo, hi]."""
     return D.find_by_genre_years(_docs(spark, data_dir, country), genres, lo, hi)
 
 
 def find_by_genre_title(spark: SparkSession, data_dir: str, genre: str = "Drama", year: int = 1998,
                         pattern: str = "The", country: str = "France") -> DataFrame:
+    """Documents of a genre and year whose title contains a match of a pattern."""
     return D.find_by_genre_title(_docs(spark, data_dir, country), genre, year, pattern)
 
 
 def find_by_cast(spark: SparkSession, data_dir: str, actors, country: str = "France") -> DataFrame:
+    """Documents whose cast includes every named actor."""
     return D.find_by_cast(_docs(spark, data_dir, country), actors)
 
 
@@ -69,30 +77,37 @@ def _graph(spark, data_dir):
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie, actor and director vertices of the cast-and-crew graph."""
     return _graph(spark, data_dir)[0]
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ACTED_IN and DIRECTED edges between existing vertices."""
     return _graph(spark, data_dir)[1]
 
 
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies shared by each ordered pair of different people, in any role."""
     return G.collaboration_pairs(*_graph(spark, data_dir))
 
 
 def shortest_path(spark: SparkSession, data_dir: str, director_name: str, actor_name: str) -> DataFrame:
+    """Shortest connections between the named directors and the named actors."""
     return G.shortest_path(*_graph(spark, data_dir), director_name, actor_name)
 
 
 def actors_with_costar(spark: SparkSession, data_dir: str, exclude: str, k: int = 10) -> DataFrame:
+    """First k names of actors who share a movie with another actor, ignoring one name."""
     return G.actors_with_costar(*_graph(spark, data_dir), exclude, k)
 
 
 def co_co_actors(spark: SparkSession, data_dir: str, actor: str, k: int = 10) -> DataFrame:
+    """First k names of co-stars of an actor's co-stars who never acted with that actor."""
     return G.co_co_actors(*_graph(spark, data_dir), actor, k)
 
 
 def movie_credits(spark: SparkSession, data_dir: str, country: str = "USA", k: int = 20) -> DataFrame:
+    """Movie x actor x director rows for a country's best-selling movies."""
     t = ShopTables(spark, data_dir)
     top = _top_movies(t.orderdetail, t.orders, t.products, t.movies, t.moviecountries, country, k)
     return G.movie_credits(top, t.credits)

@@ -98,11 +98,13 @@ def random_customer_balances(spark: SparkSession, data_dir: str, max_balance: in
 
 
 def duplicate_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, movie) pairs with more than one rating row."""
     t = ShopTables(spark, data_dir)
     return I.check_unique(t.ratings, ["user_id", "movie_id"])
 
 
 def duplicate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(order, product) pairs that keep several lines after consolidation."""
     t = ShopTables(spark, data_dir)
     return I.duplicate_line_keys(t.orderdetail)
 
@@ -131,6 +133,7 @@ def run_shop_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-key values of the shop schema without a parent row, with row counts."""
     t = ShopTables(spark, data_dir)
     tables = {name: getattr(t, name) for name in
               ("movies", "moviegenres", "moviecountries", "credits", "customers",
@@ -139,6 +142,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings breaking the NOT NULL or range rule, with the broken rule names."""
     t = ShopTables(spark, data_dir)
     return I.check_rows(t.ratings).select("user_id", "movie_id", "rating", "violations")
 
@@ -191,6 +195,7 @@ def purge_state_customers(spark: SparkSession, data_dir: str, state: str,
 
 def blocked_customer_deletes(spark: SparkSession, data_dir: str, state: str,
                              deleted_tables=("customers", "shoporders", "orderdetail")) -> DataFrame:
+    """Surviving rows that would still reference customers or orders deleted for a state."""
     t = ShopTables(spark, data_dir)
     return I.blocked_deletes(t.customers, t.orders, t.orderdetail, t.ratings, state, deleted_tables)
 

@@ -43,10 +43,12 @@ def increment_visits(spark: SparkSession, data_dir: str, seed: int = 0,
 
 
 def most_visits(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The profile with the most visits after counting the visit feed."""
     return K.most_visits(_profiles_after_visits(spark, data_dir, seed))
 
 
 def lookup_profiles(spark: SparkSession, data_dir: str, emails: DataFrame, seed: int = 0) -> DataFrame:
+    """Profiles of many requested emails at once, with found = false for misses."""
     return K.lookup_profiles(_profiles_after_visits(spark, data_dir, seed), emails)
 
 
@@ -102,6 +104,7 @@ def get_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def upsert_objects_by_body(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PUT bodies stored per username named in the body; the latest wins."""
     out = run_dir(spark, "upsert_objects_by_body", out_dir)
     objects = U.upsert_objects_by_body(_commands(spark, data_dir))
     write_keyed(objects, "key", f"{out}/objects")
@@ -109,6 +112,7 @@ def upsert_objects_by_body(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def upsert_objects_by_path(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PUT bodies stored per username in the request path; the latest wins."""
     out = run_dir(spark, "upsert_objects_by_path", out_dir)
     objects = U.upsert_objects_by_path(_commands(spark, data_dir))
     write_keyed(objects, "key", f"{out}/objects")
@@ -116,6 +120,7 @@ def upsert_objects_by_path(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def upsert_user_emails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One email item per username from PUT bodies; the latest wins."""
     out = run_dir(spark, "upsert_user_emails", out_dir)
     items = U.upsert_user_emails(_commands(spark, data_dir))
     write_keyed(items, "username", f"{out}/items")
@@ -123,6 +128,7 @@ def upsert_user_emails(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def get_user_emails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Email items of the usernames of GET requests, as JSON or {} when missing."""
     cmds = _commands(spark, data_dir)
     items = upsert_user_emails(spark, data_dir, out_dir)
     keys = cmds.where(F.col("method") == "GET").select("username")
