@@ -1,13 +1,17 @@
 """Byte-level BPE encoding and decoding of a corpus, each distinct word encoded once.
 
-A corpus repeats its words, so texts are cut into blocks of documents, and each block sends
-only its distinct words. The words meet in one shuffle, where each distinct word is encoded
-once; the ids return to the blocks and are put together by position.
+A corpus repeats its words, so texts are cut into pieces (a word with its blank and
+punctuation), and each block of documents sends only its distinct pieces. They meet in one
+shuffle, where each distinct piece is encoded once; the ids return to the blocks and are put
+together by position.
 """
 
 from __future__ import annotations
 
 import base64
+import re
+import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +26,15 @@ from pyspark.sql import functions as F
 
 #: How a text is split before byte pairs are merged; merges never cross a split.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: A block is closed at this many distinct words or characters of text, which bounds a task's memory.
-BLOCK_WORDS = 200_000
-BLOCK_CHARS = 24 << 20
+#: A block is closed at this many distinct pieces or characters, which bounds a task's memory.
+BLOCK_PIECES = 200_000
+BLOCK_CHARS = 8 << 20
+#: Distinct pieces whose ids a task remembers before it starts afresh.
+REMEMBERED = 300_000
 
 _split = regex.compile(SPLIT_PATTERN)
-_odd_blank = regex.compile(r" (?:\s|\Z)")
+#: Texts that cannot simply be cut at their blanks. (Python's \s covers all that the pattern's does.)
+_odd = re.compile(r" (?:\s|\Z)|\0")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,41 +43,51 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+def pieces(text: str) -> list[str]:
+    """The text cut where pre-tokens end, mostly before blanks.
+
+    A blank before a visible character always begins a pre-token, so texts are cut there
+    without matching the pattern. Pieces are written without that blank; pieces that have
+    none begin with a zero character instead.
+    """
+    if _odd.search(text):
+        return ["\0" + word for word in _split.findall(text)]
+    found = text.split(" ")
+    found[0] = "\0" + found[0]
+    return found
+
+
+def piece_text(piece: str) -> str:
+    return piece[1:] if piece[:1] == "\0" else " " + piece
+
+
+class _Numbers(dict):
+    """Numbers pieces in the order in which they appear."""
+
+    def __missing__(self, piece):
+        self[piece] = number = len(self)
+        return number
+
+
 class Block:
-    """Documents whose words are numbered together, in order of appearance."""
+    """Documents whose pieces are numbered together."""
 
     def __init__(self):
-        self.chunks: dict[str, list[int]] = {}
-        self.words: dict[str, int] = {}
+        self.pieces = _Numbers()
         self.doc_ids: list = []
         self.numbers: list[bytes] = []
         self.size = 0
 
     def add(self, doc_id, text: str) -> None:
-        """Note the text's pre-tokens by number."""
-        if _odd_blank.search(text):
-            numbers = self._numbers(text)
-        else:  # a blank before a visible character always begins a pre-token
-            first, *rest = text.split(" ")
-            numbers = self._numbers(first)
-            chunks = self.chunks
-            for chunk in rest:
-                known = chunks.get(chunk)
-                if known is None:
-                    known = chunks[chunk] = self._numbers(" " + chunk)
-                numbers += known
+        found = pieces(text)
         self.doc_ids.append(doc_id)
-        self.numbers.append(pack(np.array(numbers, "<u4")))
+        self.numbers.append(pack(np.fromiter(map(self.pieces.__getitem__, found), "<u4", len(found))))
         self.size += len(text)
 
-    def _numbers(self, text: str) -> list[int]:
-        words = self.words
-        return [words.setdefault(w, len(words)) for w in _split.findall(text)]
-
     def key(self) -> int:
-        """A hash of the block's words in order: blocks with equal keys number words alike."""
-        words = "\0".join(self.words).encode("utf-8", "surrogatepass")
-        return int(np.uint64(xxhash.xxh64_intdigest(words, len(self.words))).astype(np.int64))
+        """A hash of the pieces in order: blocks with equal keys number pieces alike."""
+        text = "\1".join(self.pieces).encode("utf-8", "surrogatepass")
+        return int(np.uint64(xxhash.xxh64_intdigest(text, len(self.pieces))).astype(np.int64))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -83,12 +100,12 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def gather(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``values[first[i]:first[i + 1]]`` for each chosen i, joined, and where each ends."""
-    sizes = first[chosen + 1] - first[chosen]
+def gather(values: np.ndarray, first: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The runs of ``size[i]`` values from ``first[i]`` on for each chosen i, joined."""
+    sizes = size[chosen]
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(first[chosen] - ends + sizes, sizes) + np.arange(total)], ends
+    return values[np.repeat(first[chosen] - ends + sizes, sizes) + np.arange(total)]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -96,21 +113,60 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             block.add(doc_id, text.as_py() or "")
-            if len(block.words) >= BLOCK_WORDS or block.size >= BLOCK_CHARS:
+            if len(block.pieces) >= BLOCK_PIECES or block.size >= BLOCK_CHARS:
                 yield block
                 block = Block()
     if block.doc_ids:
         yield block
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        words, key = pa.array(list(block.words), pa.string()), block.key()
-        for at in range(0, len(words), 50_000):
-            part = words[at:at + 50_000]
-            yield pa.record_batch([part, pa.array(np.full(len(part), key)),
-                                   pa.array(np.arange(at, at + len(part), dtype=np.int32))],
-                                  names=["word", "block", "number"])
+def _send_pieces(packets: int):
+    """Each block's distinct pieces in packets by hash, so that equal pieces meet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            texts = [p.encode("utf-8", "surrogatepass") for p in block.pieces]
+            packet = np.fromiter(map(zlib.crc32, texts), np.int64, len(texts)) % packets
+            order = np.argsort(packet, kind="stable")
+            sizes = np.fromiter(map(len, texts), "<u4", len(texts))
+            used, begins = np.unique(packet[order], return_index=True)
+            parts = np.split(order, begins[1:])
+            yield pa.record_batch([
+                pa.array(used), pa.array(np.full(len(used), block.key())),
+                pa.array([pack(np.diff(p, prepend=0).astype("<u4")) for p in parts], pa.binary()),
+                pa.array([pack(sizes[p]) for p in parts], pa.binary()),
+                pa.array([zstandard.compress(b"".join([texts[i] for i in p.tolist()]), 3) for p in parts],
+                         pa.binary())], names=["packet", "block", "numbers", "sizes", "values"])
+
+    return run
+
+
+def _encode_pieces(shared):
+    """Encode each distinct piece of a packet once and send its ids back to the blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value,
+                                   special_tokens={})
+        known: dict[bytes, bytes] = {}
+        for batch in batches:
+            for sizes, values, block, numbers in zip(*(
+                    batch[c].to_pylist() for c in ("sizes", "values", "block", "numbers"))):
+                text, ends = zstandard.decompress(values), np.cumsum(unpack(sizes), dtype=np.int64).tolist()
+                found = []
+                for begin, end in zip([0, *ends], ends):
+                    piece = text[begin:end]
+                    ids = known.get(piece)
+                    if ids is None:
+                        ids = known[piece] = array("I", tokens.encode_ordinary(
+                            piece_text(piece.decode("utf-8", "surrogatepass")))).tobytes()
+                    found.append(ids)
+                if len(known) > REMEMBERED:
+                    known.clear()
+                yield pa.record_batch([
+                    pa.array([block]), pa.array([numbers], pa.binary()),
+                    pa.array([pack(np.fromiter(map(len, found), "<u4", len(found)) // 4)], pa.binary()),
+                    pa.array([pack(np.frombuffer(b"".join(found), "<u4"))], pa.binary())],
+                    names=["block", "numbers", "sizes", "values"])
+
+    return run
 
 
 def _block_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,24 +181,27 @@ def _block_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for block in _blocks(typed(batches)):
         n = len(block.doc_ids)
         yield pa.record_batch([
-            pa.array(np.full(n, block.key())), pa.array(np.full(n, len(block.words), np.int32)),
+            pa.array(np.full(n, block.key())), pa.array(np.full(n, len(block.pieces), np.int32)),
             pa.array(block.doc_ids, kind), pa.array(block.numbers, pa.binary())],
-            names=["block", "n_words", "doc_id", "numbers"])
+            names=["block", "n_pieces", "doc_id", "numbers"])
 
 
-def _assemble(words: pa.Table, docs: pa.Table) -> pa.Table:
-    """Put the ids of a block's words in the places that its documents have them."""
-    number, at = np.unique(words["number"].to_numpy(), return_index=True)
-    if docs.num_rows and len(number) != docs["n_words"][0].as_py():
+def _assemble(packets: pa.Table, docs: pa.Table) -> pa.Table:
+    """Put the ids of a block's pieces in the places that its documents have them."""
+    parts = {tuple(row.values()) for row in packets.select(["numbers", "sizes", "values"]).to_pylist()}
+    order = np.concatenate([np.zeros(0, np.int64), *(
+        np.cumsum(unpack(n), dtype=np.int64) for n, _, _ in parts)])
+    sizes = np.concatenate([np.zeros(0, np.int64), *(unpack(s).astype(np.int64) for _, s, _ in parts)])
+    values = np.concatenate([np.zeros(0, "<u4"), *(unpack(v) for _, _, v in parts)]).view("<i4")
+    if docs.num_rows and len(order) != docs["n_pieces"][0].as_py():
         raise RuntimeError("the documents changed between two reads: store them in files first")
-    ids = words["ids"].take(pa.array(at)).to_pylist()
-    first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
-    values = np.frombuffer(b"".join(ids), "<i4")
-    runs = [gather(values, first, unpack(x.as_py()).astype(np.int64))[0] for x in docs["numbers"]]
+    first, size = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    first[order], size[order] = np.cumsum(sizes) - sizes, sizes
+    runs = [gather(values, first, size, unpack(x.as_py())) for x in docs["numbers"]]
     ends = np.concatenate([[0], np.cumsum([len(r) for r in runs], dtype=np.int64)])
-    tokens = pa.array(np.concatenate(runs) if runs else values[:0], pa.int32())
-    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)
-    return pa.table([docs["doc_id"], lists], names=["doc_id", "ids"])
+    tokens = pa.array(np.concatenate([values[:0], *runs]), pa.int32())
+    return pa.table([docs["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)],
+                    names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -153,29 +212,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     in the same order both times, as a table in files does; otherwise the job fails rather
     than mix up words. The ranks of one vocabulary (about a megabyte) go to every task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    spark = docs.sparkSession
     source = docs.select("doc_id", "text")
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value,
-                                   special_tokens={})
-        last, ids = None, b""
-        for batch in batches:
-            found = []
-            for word in batch["word"].to_pylist():
-                if word != last:
-                    last, ids = word, np.array(tokens.encode_ordinary(word), "<u4").tobytes()
-                found.append(ids)
-            yield pa.record_batch([batch["block"], batch["number"], pa.array(found, pa.binary())],
-                                  names=["block", "number", "ids"])
-
-    words = (source.mapInArrow(_block_words, "word string, block bigint, number int")
-             .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encoded, "block bigint, number int, ids binary"))
+    packets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = "numbers binary, sizes binary, values binary"
+    ids = (source.mapInArrow(_send_pieces(packets), f"packet bigint, block bigint, {packed}")
+           .repartition("packet")
+           .mapInArrow(_encode_pieces(spark.sparkContext.broadcast(ranks)), f"block bigint, {packed}"))
     kind = source.schema["doc_id"].dataType.simpleString()
     positions = source.mapInArrow(
-        _block_positions, f"block bigint, n_words int, doc_id {kind}, numbers binary")
-    return (words.groupBy("block").cogroup(positions.groupBy("block"))
+        _block_positions, f"block bigint, n_pieces int, doc_id {kind}, numbers binary")
+    return (ids.groupBy("block").cogroup(positions.groupBy("block"))
             .applyInArrow(_assemble, f"doc_id {kind}, ids array<int>"))
 
 
@@ -185,17 +232,16 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Every id is looked up in the table of token bytes, which goes to every task. NULL ids
     give NULL, an empty list gives no bytes, and an unknown id is an error.
     """
-    size = max(ranks.values(), default=-1) + 1
-    table = [b""] * size
+    table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
+    sizes = np.array([len(t) for t in table], np.int64)
     shared = encoded.sparkSession.sparkContext.broadcast(
-        (np.frombuffer(b"".join(table), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in table])])))
+        (np.frombuffer(b"".join(table), np.uint8), np.cumsum(sizes) - sizes, sizes))
 
     @F.pandas_udf("binary")
     def token_bytes(lists: pd.Series) -> pd.Series:
-        values, first = shared.value
-        return pd.Series([None if ids is None else gather(values, first, np.asarray(ids, np.int64))[0].tobytes()
+        return pd.Series([None if ids is None else gather(*shared.value, np.asarray(ids, np.int64)).tobytes()
                           for ids in lists], dtype=object)
 
     return encoded.withColumn("decoded", token_bytes("ids"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshop.llm.rows import drop_rows, row_key
+from reelshop.llm.rows import drop_rows, row_key, text_parts
 
 #: Letters sampled from a walk; more make chance matches rarer and need more repeats.
 SAMPLED = 6
@@ -242,7 +242,7 @@ def _search(source: DataFrame, rows: list, max_edits: float, recall: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in text_parts(batches):
             leaks = known.leaks(batch["text"].to_pylist())
             at = pa.array([n for n, *_ in leaks], pa.int64())
             yield pa.record_batch([

@@ -12,12 +12,12 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelshop.llm.rows import drop_rows, row_key
+from reelshop.llm.rows import drop_rows, row_key, text_parts
 from reelshop.session import shared_dir
 
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
@@ -25,13 +25,15 @@ SYMBOLS = b"#*$%&|<>"
 #: Tokens over which entropy is taken, so that long and short texts compare.
 ENTROPY_WINDOW = 256
 #: Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Words in a run that counts as repeated when the text has it twice.
 REPEAT_WINDOW = 5
 
 _SCHEMA = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
            "n_repeat_words bigint, n_tokens bigint, chars_per_token double, byte_share double, "
            "token_entropy double")
+_NAMES = [c.split()[0] for c in _SCHEMA.split(", ")]
+_KINDS = [pa.int64() if c.endswith("bigint") else pa.float64() for c in _SCHEMA.split(", ")]
 
 
 class _Words(dict):
@@ -64,14 +66,13 @@ class TokenMeter:
                 (i for word in ids for i in word), np.int32, sizes.sum())])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
 
-    def measure(self, texts: list[str | None]) -> pd.DataFrame:
+    def measure(self, texts: list[str | None]) -> list[tuple]:
         if len(self.words) > REMEMBERED_WORDS:
             self._forget()
         raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         numbers = [np.fromiter(map(self.words.__getitem__, b.split()), np.int64) for b in raw]
         self._learn()
-        return pd.DataFrame([self._one(t or "", b, w) for t, b, w in zip(texts, raw, numbers)],
-                            columns=[c.split()[0] for c in _SCHEMA.split(", ")])
+        return [self._one(t or "", b, w) for t, b, w in zip(texts, raw, numbers)]
 
     def _one(self, text: str, raw: bytes, words: np.ndarray) -> tuple:
         chars = len(text) - sum(map(text.count, " \t\n\v\f\r"))
@@ -117,20 +118,23 @@ def window_entropy(tokens: np.ndarray, window: int = ENTROPY_WINDOW) -> float |
 
 
 def measure_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """``docs`` with the struct column ``_m`` of every measure of the whole text.
+    """``docs`` with every measure of the whole text in the place of ``text``.
 
     The model is read where the job is planned and travels with the tasks (under 1 MB).
     """
-    with open(os.path.join(model_path), "rb") as f:
+    with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
+    others = [c for c in docs.columns if c != "text"]
 
-    @F.pandas_udf(_SCHEMA)
-    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meter = TokenMeter(model.value)
-        for texts in batches:
-            yield meter.measure(texts.tolist())
+        for batch in text_parts(batches):
+            measures = list(zip(*meter.measure(batch["text"].to_pylist())))
+            yield pa.record_batch([*(batch[c] for c in others), *map(pa.array, measures, _KINDS)],
+                                  names=[*others, *_NAMES])
 
-    return docs.withColumn("_m", measured("text"))
+    kinds = dict(docs.dtypes)
+    return docs.mapInArrow(run, ", ".join([*(f"{c} {kinds[c]}" for c in others), _SCHEMA]))
 
 
 def bands(measured: DataFrame, by: str, width: float, least_docs: int) -> DataFrame:
@@ -167,7 +171,7 @@ def judge(docs: DataFrame, model_path: str, by: str = "lang", width: float = 2.0
     shared_dir(docs.sparkSession)
     measured = measure_texts(
         docs.select("doc_id", row_key(docs).alias("row_key"), F.col(by).alias("_by"), "text"), model_path
-    ).select("doc_id", "row_key", "_by", "_m.*").checkpoint()
+    ).checkpoint()
     limits = bands(measured.where(F.col("n_words") >= least_words), "_by", width, least_docs)
     slack = F.lit(width) * F.sqrt(1 + F.lit(50) / F.greatest("n_words", F.lit(1)))
 

@@ -23,36 +23,34 @@ SKETCH_BITS = 12
 DOUBT = 0.065
 
 
-def _lines(docs: DataFrame, site: str, least_words: int) -> DataFrame:
-    """``(row_key, site, family, at, k1, k2)``: a row per line with enough words."""
-    hashed = F.transform(F.split("text", "\n"), lambda x: F.struct(
-        F.xxhash64(F.trim(x)).alias("k1"), F.xxhash64(F.lit(1), F.trim(x)).alias("k2"),
-        (F.size(F.split(F.trim(x), "\\s+")) >= least_words).alias("long")))
-    source = docs.select(row_key(docs).alias("row_key"), F.col(site).cast("string").alias("site"), hashed.alias("lines"))
-    # Copies share nearly all of their lines, so the lowest line hash stands for the family.
-    family = F.array_min(F.transform("lines", lambda x: x["k2"]))
-    return (source.withColumn("family", family)
-            .select("row_key", "site", "family", F.posexplode("lines").alias("at", "line"))
-            .where("line.long").select("row_key", "site", "family", "at", "line.k1", "line.k2"))
+def _lines(docs: DataFrame, site: str, least_chars: int) -> DataFrame:
+    """``(row_key, site, family, at, k1, k2)``: a row per line that is long enough."""
+    hashed = F.transform(F.split("text", "\n", -1), lambda x: F.struct(
+        F.xxhash64(F.trim(x)).alias("k1"), F.length(F.trim(x)).alias("chars"),
+        F.xxhash64(F.lit(1), F.trim(x)).alias("k2")))
+    return (docs.select(row_key(docs).alias("row_key"), F.col(site).cast("string").alias("site"),
+                        hashed.alias("lines"))
+            # Copies share nearly all of their lines, so the lowest line stands for the family.
+            .select("row_key", "site", F.array_min("lines")["k1"].alias("family"),
+                    F.posexplode("lines").alias("at", "line"))
+            .where(F.col("line.chars") >= least_chars)
+            .select("row_key", "site", "family", "at", "line.k1", "line.k2"))
 
 
 def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """Keys ``(k1, k2)`` of the lines found on ``least_sites`` sites and in as many families."""
-    spread = lines.groupBy("k1", "k2").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("family", F.lit(SKETCH_BITS))).alias("families"))
-    spread = (spread.where(F.col("n") >= least_sites)
-              .withColumn("reach", F.least("sites", "families"))
-              .where(F.col("reach") >= least_sites * (1 - DOUBT) - 1).checkpoint())
+    key = ["k1", "k2"]
+    frequent = lines.groupBy(key).count().where(F.col("count") >= least_sites).select(key)
+    lines = lines.join(frequent, key, "left_semi").select(*key, "site", "family")
+    spread = lines.groupBy(key).agg(*(
+        F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))).alias(c)
+        for c in ("site", "family"))).withColumn("reach", F.least("site", "family"))
+    spread = spread.where(F.col("reach") >= least_sites * (1 - DOUBT) - 1).checkpoint()
     sure = F.col("reach") > least_sites * (1 + DOUBT) + 1
-    doubtful = lines.join(spread.where(~sure).select("k1", "k2"), ["k1", "k2"], "left_semi")
-    exact = None
-    for column in ("site", "family"):
-        enough = (doubtful.where(F.col(column).isNotNull()).select("k1", "k2", column).distinct()
-                  .groupBy("k1", "k2").count().where(F.col("count") >= least_sites).select("k1", "k2"))
-        exact = enough if exact is None else exact.join(enough, ["k1", "k2"])
-    return spread.where(sure).select("k1", "k2").union(exact)
+    doubtful = lines.join(spread.where(~sure).select(key), key, "left_semi")
+    exact = [doubtful.where(F.col(c).isNotNull()).select(*key, c).distinct().groupBy(key).count()
+             .where(F.col("count") >= least_sites).select(key) for c in ("site", "family")]
+    return spread.where(sure).select(key).union(exact[0].join(exact[1], key))
 
 
 @F.pandas_udf(StringType())
@@ -64,18 +62,18 @@ def _without_lines(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = 10,
-                       least_words: int = 3, removed: str | None = None) -> DataFrame:
+                       least_chars: int = 16, removed: str | None = None) -> DataFrame:
     """``docs`` with all its columns, its texts without boilerplate lines.
 
-    A line (without outer blanks) is boilerplate if it has ``least_words`` words or more and
-    stands on ``least_sites`` different sites and in as many families of documents. Copies
+    A line (without outer blanks) is boilerplate if it has ``least_chars`` characters or more
+    and stands on ``least_sites`` different sites and in as many families of documents. Copies
     of one document are one family, so what only spread by copying whole documents stays.
     All other lines keep their order and form. A document may end up empty; no row is
     dropped. NULL texts stay NULL; a NULL site counts as none; repeated rows are treated
     alike. ``removed`` names a column to add with the numbers of the lines removed.
     """
     shared_dir(docs.sparkSession)
-    lines = _lines(docs, site, least_words)
+    lines = _lines(docs, site, least_chars).checkpoint()
     found = (lines.join(boilerplate_lines(lines, least_sites), ["k1", "k2"], "left_semi")
              .groupBy("row_key").agg(F.sort_array(F.collect_set("at")).alias("_drop"))
              .select(F.col("row_key.id").alias("_drop_id"), F.col("row_key.text").alias("_drop_text"), "_drop"))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshop.llm import bpe, decontaminate, fertility, line_spread, simhash
+from reelshop.llm import (bpe, decontaminate, fertility, language, licenses, line_spread, passages,
+                          quality_gam, resharding, simhash)
+from reelshop.llm.labelled import bounded_sample
 
 
 def _tokenizer(name: str) -> str:
@@ -18,6 +20,59 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _fold(folds: int):
+    """The fold of a document: its id's CRC-32 modulo the number of folds."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, most_labelled: int = 10_000) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled documents.
+
+    The model learns from at most about ``most_labelled`` documents outside fold 2 of 4;
+    ``held_out`` marks that fold, on which the scores can be tested.
+    """
+    docs = _documents(spark, data_dir)
+    labels = (spark.read.parquet(f"{data_dir}/labels.parquet")
+              .select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL").where(_fold(4) != 2))
+    sample = bounded_sample(labels, "label", most_labelled).dropDuplicates(["doc_id"])
+    model = quality_gam.train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    return quality_gam.score_texts(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str, most_labelled: int = 6_000) -> DataFrame:
+    """The language of each document, learned from the documents whose language is known.
+
+    The model learns from at most about ``most_labelled`` documents outside fold 1 of 3;
+    ``held_out`` marks that fold.
+    """
+    docs = _documents(spark, data_dir)
+    known = docs.select("doc_id", "lang").where("lang IS NOT NULL").where(_fold(3) != 1)
+    sample = bounded_sample(known, "lang", most_labelled).dropDuplicates(["doc_id"])
+    model = language.train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    return language.predict_languages(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """A shard of nearly equal bytes for every document, moving as little as possible out of
+    the files in which the documents lie now."""
+    docs = _documents(spark, data_dir).withColumn("file", F.input_file_name())
+    return resharding.place(docs, "file", shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that an earlier document already has, with their places in the original texts."""
+    return passages.repeated_passages(_documents(spark, data_dir)).drop("text_hash")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that carry a common license notice."""
+    return licenses.find_licenses(_documents(spark, data_dir), licenses.notices(spark))
+
+
 def tokenizer_fit_rules(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Which documents read like natural text of their language, judged by word counts,
     repetition and how well a public tokeniser fits them."""

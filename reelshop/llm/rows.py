@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +32,15 @@ def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     key = row_key(docs)
     return docs.join(gone, key["id"].eqNullSafe(F.col("_gone_id"))
                      & (key["text"] == F.col("_gone_text")), "left_anti")
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text",
+               most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``most`` bytes of text, at least a row each."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(size, dtype=np.int64) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            if end > begin:
+                yield batch.slice(begin, end - begin)
