@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelshop.llm.rows import row_key, text_parts
+from reelshop.session import shared_dir
 
 _unit = regex.compile(r"\S+(?:[^\S\n]+(?!\p{Lu})\S+)*")
 
@@ -67,9 +68,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     kind = source.schema["doc_id"].dataType.simpleString()
     found = source.mapInArrow(_explode, f"doc_id {kind}, text_hash bigint, h1 bigint, h2 bigint, "
                                         "again boolean, at int, start int, end int, words int")
+    # Written first, so that the join below can split a unit that a third of all texts have.
+    shared_dir(docs.sparkSession)
     repeated = (found.groupBy("h1", "h2")
                 .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
+                .where("n > 1").drop("n").checkpoint())
     later = (found.join(repeated, ["h1", "h2"])
              .where("again OR NOT doc_id <=> first").drop("h1", "h2", "again"))
     document = Window.partitionBy("doc_id", "text_hash").orderBy("at")
