@@ -40,7 +40,8 @@ def _lines(docs: DataFrame, site: str, least_chars: int) -> DataFrame:
 def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """Keys ``(k1, k2)`` of the lines found on ``least_sites`` sites and in as many families."""
     key = ["k1", "k2"]
-    frequent = lines.groupBy(key).count().where(F.col("count") >= least_sites).select(key)
+    # Written first, so that the joins below can split a line that a third of all texts have.
+    frequent = lines.groupBy(key).count().where(F.col("count") >= least_sites).select(key).checkpoint()
     lines = lines.join(frequent, key, "left_semi").select(*key, "site", "family")
     spread = lines.groupBy(key).agg(*(
         F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))).alias(c)
