@@ -11,7 +11,7 @@ BALANCE = "decimal(18,3)"
 
 def year_from_text(col: Column) -> Column:
     """The year as an int when the text is exactly four ASCII digits, else NULL."""
-    return F.when(col.rlike("^[0-9]{4}$"), col.cast("int"))
+    return F.when(col.rlike(r"^[0-9]{4}\z"), col.cast("int"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -126,6 +126,40 @@ def cascade_key_update(tables: dict[str, DataFrame], mapping: DataFrame,
     return updated, _union(changes)
 
 
+def _with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``orders`` with ``lines``, the number of each order's lines."""
+    n = lines.groupBy("orderid").agg(F.count(F.lit(1)).alias("lines"))
+    return orders.join(n, "orderid", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+
+
+def cascade_delete_orders(orders: DataFrame, lines: DataFrame, order_ids: DataFrame):
+    """Delete orders and their lines: (kept orders, kept lines, deleted(orderid, lines)).
+
+    Ids that no order has are ignored, and lines that name them stay.
+    """
+    gone = orders.join(order_ids.select("orderid").distinct(), "orderid", "left_semi").select("orderid").distinct()
+    return (orders.join(gone, "orderid", "left_anti"), lines.join(gone, "orderid", "left_anti"),
+            _with_line_counts(gone, lines.join(gone, "orderid", "left_semi")))
+
+
+def cascade_order_key_update(orders: DataFrame, lines: DataFrame, mapping: DataFrame):
+    """Give orders new ids: (orders, lines, changed(old_orderid, new_orderid, lines)).
+
+    All ids change at once, so two orders may swap theirs.
+    """
+    pairs = (mapping.select(F.col("old_orderid").cast("bigint").alias("orderid"),
+                            F.col("new_orderid").cast("bigint").alias("_new"))
+             .join(orders.select("orderid"), "orderid", "left_semi"))
+
+    def renamed(df):
+        return df.join(pairs, "orderid", "left").select(
+            *(F.coalesce("_new", "orderid").alias(c) if c == "orderid" else F.col(c) for c in df.columns))
+
+    changed = _with_line_counts(pairs, lines.join(pairs, "orderid", "left_semi")).select(
+        F.col("orderid").alias("old_orderid"), F.col("_new").alias("new_orderid"), "lines")
+    return renamed(orders), renamed(lines), changed
+
+
 def state_deletions(customers: DataFrame, orders: DataFrame, state: str):
     """Keys removed by purging a state: (customer ids, order ids). Both stay distributed."""
     gone_customers = customers.where(F.col("state") == state).select("customerid")

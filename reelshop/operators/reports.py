@@ -108,8 +108,11 @@ def top_actors_by_genre(credits, movies, moviegenres, genre="Drama", more_than=4
 
 
 def distinct_states(customers, orders, year=2017, country="Peru") -> DataFrame:
-    """Number of distinct non-NULL states of a country's customers who ordered in ``year``."""
-    buyers = orders.where(year_range(F.col("orderdate"), year, year)).select("customerid")
+    """Number of distinct non-NULL states of a country's customers who ordered in ``year``.
+
+    Buyers are made distinct first, so a customer with very many orders joins as one row.
+    """
+    buyers = orders.where(year_range(F.col("orderdate"), year, year)).select("customerid").distinct()
     return (customers.where(F.col("country") == country)
             .join(buyers, "customerid", "left_semi")
             .agg(F.count_distinct("state").cast("bigint").alias("n")))

@@ -9,13 +9,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelshop.functions.numbering import number_rows
 from reelshop.operators import integrity as I
 from reelshop.operators import migrate as M
 from reelshop.operators import pricing as PR
 from reelshop.session import run_dir, shared_dir
-from reelshop.sources.sinks import row_count, write_table
+from reelshop.sources.sinks import row_count, write_table, write_version
 from reelshop.sources.tables import ShopTables
 
 
@@ -172,25 +173,53 @@ def cascade_movie_key_update(spark: SparkSession, data_dir: str, mapping: DataFr
     return write_table(changes, f"{out}/changes")
 
 
-COMMIT_MARKER = "_committed"
-
-
 def purge_state_customers(spark: SparkSession, data_dir: str, state: str,
                           out_dir: str | None = None) -> DataFrame:
     """Remove a state's customers, orders and lines; report rows removed per table.
 
-    The three tables are written to a new folder and a commit marker is written last:
-    a folder without the marker is an unfinished purge and must not be read.
+    The three tables are written to a folder of this run, which is published last: read them
+    with ``sources.sinks.read_version``, which never gives an unfinished purge.
     """
     t = ShopTables(spark, data_dir)
     out = run_dir(spark, "purge_state_customers", out_dir)
     kc, ko, kl, removed = I.purge_customers(t.customers, t.orders, t.orderdetail, state)
-    write_table(kc, f"{out}/customers")
-    write_table(ko, f"{out}/shoporders")
-    write_table(kl, f"{out}/orderdetail")
-    report = write_table(removed, f"{out}/removed")
-    report.write.mode("overwrite").json(f"{out}/{COMMIT_MARKER}")
-    return report
+    return write_version(spark, out, {
+        "customers": kc, "shoporders": ko, "orderdetail": kl, "removed": removed})["removed"]
+
+
+def cascade_delete_orders(spark: SparkSession, data_dir: str, order_ids: DataFrame | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Delete orders with their lines; return each deleted order and its number of lines.
+
+    By default the orders go whose customer does not exist. The remaining tables are
+    published together (``sources.sinks.read_version``).
+    """
+    t = ShopTables(spark, data_dir)
+    out = run_dir(spark, "cascade_delete_orders", out_dir)
+    if order_ids is None:
+        order_ids = t.orders.join(t.customers.select("customerid"), "customerid", "left_anti").select("orderid")
+    orders, lines, deleted = I.cascade_delete_orders(t.orders, t.orderdetail, order_ids)
+    return write_version(spark, out, {"shoporders": orders, "orderdetail": lines, "deleted": deleted})["deleted"]
+
+
+def cascade_order_key_update(spark: SparkSession, data_dir: str, mapping: DataFrame | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Give orders new ids and carry them into the lines; return each pair and its number of lines.
+
+    ``mapping`` has ``old_orderid`` and ``new_orderid``; by default all orders move, in order,
+    to the ids after the largest in use. A mapping that gives two orders one id is refused.
+    """
+    t = ShopTables(spark, data_dir)
+    out = run_dir(spark, "cascade_order_key_update", out_dir)
+    if mapping is None:
+        top = (t.orders.select("orderid").union(t.orderdetail.select("orderid"))
+               .agg(F.coalesce(F.max("orderid"), F.lit(0))).first()[0])
+        mapping = number_rows(t.orders.select(F.col("orderid").alias("old_orderid")), ["old_orderid"],
+                              "new_orderid", start=top + 1)
+    orders, lines, changed = I.cascade_order_key_update(t.orders, t.orderdetail, mapping)
+    if not orders.groupBy("orderid").count().where("count > 1").isEmpty():
+        raise ValueError("the mapping gives two orders the same id")
+    return write_version(spark, out, {"shoporders": orders, "orderdetail": lines, "changed": changed})["changed"]
 
 
 def blocked_customer_deletes(spark: SparkSession, data_dir: str, state: str,

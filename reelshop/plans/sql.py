@@ -68,7 +68,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION top_actors_by_genre(genre_name STRING DEFAU
 RETURNS TABLE (actor STRING, num BIGINT, debut INT, film STRING, director STRING)
 RETURN
   WITH gm AS (
-    SELECT m.movieid, m.movietitle, CASE WHEN m.year RLIKE '^[0-9]{4}$' THEN CAST(m.year AS INT) END AS year
+    SELECT m.movieid, m.movietitle, CASE WHEN m.year RLIKE '^[0-9]{4}\\\\z' THEN CAST(m.year AS INT) END AS year
     FROM movies m LEFT SEMI JOIN (SELECT movieid FROM moviegenres WHERE genre = genre_name) g
       ON g.movieid = m.movieid),
   af AS (SELECT DISTINCT personname AS actor, movieid FROM credits
@@ -94,7 +94,7 @@ RETURN
 CREATE OR REPLACE TEMPORARY FUNCTION movies_by_country(country_name STRING DEFAULT 'France')
 RETURNS TABLE (movieid BIGINT, title STRING, year INT)
 RETURN
-  SELECT m.movieid, m.movietitle, CASE WHEN m.year RLIKE '^[0-9]{4}$' THEN CAST(m.year AS INT) END
+  SELECT m.movieid, m.movietitle, CASE WHEN m.year RLIKE '^[0-9]{4}\\\\z' THEN CAST(m.year AS INT) END
   FROM movies m
   LEFT SEMI JOIN (SELECT movieid FROM moviecountries WHERE country = country_name) mc ON mc.movieid = m.movieid""",
 }

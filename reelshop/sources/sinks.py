@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -73,7 +74,8 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by:
     Returns the table name.
     """
     spark = df.sparkSession
-    name = table_name or f"clustered_{uuid.uuid4().hex[:10]}"
+    # Named after its folder, so that writing there again replaces the catalog entry.
+    name = table_name or f"clustered_{hashlib.md5(path.encode()).hexdigest()[:12]}"
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain table name: {name}")
     # Range partitions on the layout columns give every task a contiguous slice, so a
@@ -89,3 +91,39 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by:
 def row_count(df: DataFrame, label: str) -> DataFrame:
     """One-row (table_name, rows) report of a DataFrame."""
     return df.select(F.lit(label).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the table at ``path`` lacks; return the whole table."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(*keys), keys, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def write_version(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables that belong together, each run to a folder of its own, and publish it last.
+
+    ``read_version`` gives the last published run: one that fails half way changes nothing.
+    """
+    version = uuid.uuid4().hex
+    for name, df in tables.items():
+        df.write.parquet(f"{out}/versions/{version}/{name}")
+    runs = f"{out}/published"
+    last = (spark.read.parquet(runs).agg(F.max("run")).first()[0] or 0) if path_exists(spark, runs) else 0
+    (spark.createDataFrame([(last + 1, version)], "run bigint, version string").coalesce(1)
+     .write.mode("append").parquet(runs))
+    return {name: spark.read.parquet(f"{out}/versions/{version}/{name}") for name in tables}
+
+
+def read_version(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """A table of the run that was published last under ``out``."""
+    version = spark.read.parquet(f"{out}/published").agg(F.max_by("version", "run")).first()[0]
+    return spark.read.parquet(f"{out}/versions/{version}/{table}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,22 +61,28 @@ def read_shop_file(spark: SparkSession, path: str, table: str, fmt: str = "parqu
 def check_file_schema(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> None:
     """Fail when a file lacks a declared column or (for Parquet) stores it as another type.
 
-    CSV headers are checked against the declared names when the file is read; JSON
-    field names are checked here from a sample of the file.
+    CSV headers are checked against the declared names when the file is read. JSON field
+    names are gathered from the whole file, so a field may be rare; one that is absent from
+    every line counts as missing, so a column of NULLs must be written as ``null``. Every
+    part file of a Parquet table is checked, several footers at a time.
     """
     if fmt == "csv":
         return
     if fmt == "json":
-        found = {f.name: None for f in spark.read.option("samplingRatio", 0.1).json(path).schema.fields}
+        schemas = [{f.name: None for f in spark.read.json(path).schema.fields}]
     else:
-        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for field in schema_of(table).fields:
-        if field.name not in found:
-            problems.append(f"missing column {field.name}")
-        elif found[field.name] is not None and found[field.name] != field.dataType:
-            problems.append(f"column {field.name} is {found[field.name].simpleString()}, "
-                            f"declared {field.dataType.simpleString()}")
+        files = spark.read.schema(schema_of(table)).parquet(path).inputFiles() or [path]
+        with ThreadPoolExecutor(16) as pool:
+            schemas = list(pool.map(
+                lambda file: {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}, files))
+    problems = {}  # each once, in order
+    for found in schemas:
+        for field in schema_of(table).fields:
+            if field.name not in found:
+                problems[f"missing column {field.name}"] = None
+            elif found[field.name] is not None and found[field.name] != field.dataType:
+                problems[f"column {field.name} is {found[field.name].simpleString()}, "
+                         f"declared {field.dataType.simpleString()}"] = None
     if problems:
         raise ValueError(f"{table}: " + "; ".join(problems))
 
@@ -115,7 +123,7 @@ def read_source_table(spark: SparkSession, url: str, table_or_query: str,
     """
     reader = spark.read.format("jdbc").option("url", url)
     if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
+        reader = reader.option("dbtable", f"({table_or_query.rstrip().rstrip(';')}) q")
     else:
         reader = reader.option("dbtable", table_or_query)
     for key, value in (properties or {}).items():

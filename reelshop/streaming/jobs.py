@@ -47,6 +47,8 @@ def stream_changelog_split(spark: SparkSession, data_dir: str, out_dir: str | No
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
     counts = read_batches(spark, f"{out}/counts")
+    if counts is None:
+        return spark.createDataFrame([], "source string, op string, outcome string, n bigint")
     return (counts.groupBy("source", "op", "outcome")
             .agg(F.sum("n").cast("bigint").alias("n")))
 

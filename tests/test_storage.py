@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -20,7 +21,7 @@ def test_load_reports_every_row(spark, out_dir):
 def test_load_rejects_a_file_that_does_not_match(spark, change):
     folder = tempfile.mkdtemp(prefix="reelshop-bad-")
     for t in SHOP_TABLES:
-        os.link(f"{sf_dir('sf0.001')}/{t}.parquet", f"{folder}/{t}.parquet")
+        shutil.copyfile(f"{sf_dir('sf0.001')}/{t}.parquet", f"{folder}/{t}.parquet")
     ratings = pd.read_parquet(f"{sf_dir('sf0.001')}/ratings.parquet")
     ratings = ratings.drop(columns=["rating"]) if change == "drop" else ratings.astype({"rating": "string"})
     os.unlink(f"{folder}/ratings.parquet")
