@@ -9,7 +9,8 @@ from reelshop.operators import integrity as I
 from reelshop.operators import migrate as M
 from reelshop.operators import pricing as PR
 from reelshop.operators import profiles as K
-from reelshop.plans import catalogue, changes, migration, people, reports
+from reelshop.plans import catalogue, migration, reports
+from reelshop.sources.tables import ShopTables
 from tests.conftest import sf_dir
 
 ORDERS = "orderid bigint, customerid bigint, orderdate date, status string, tax decimal(5,2), " \
@@ -121,19 +122,30 @@ def test_balances_spread_evenly(spark):
     assert len(counts) == 10 and all(1000 <= c <= 4000 for c in counts)
 
 
+def _counted_visits(spark, data_dir):
+    t = ShopTables(spark, data_dir)
+    return K.add_visits(K.customer_profiles(t.customers, "Spain", 0), K.visit_counts(t.visits))
+
+
+def _rating_stats(spark, data_dir):
+    t = ShopTables(spark, data_dir)
+    return C.refresh_rating_stats(t.movies, t.ratings, C.typed_changes(
+        C.classify_changes(t.changelog, "ratings"), "ratings"))[1]
+
+
+# Operators rather than jobs that return what they wrote: a written table's plan is a scan.
 PLAN_CHECKED = [reports.top_sales_per_year, reports.top_actors_by_genre, migration.orphan_references,
                 catalogue.related_movies, catalogue.most_related_movies, catalogue.collaboration_pairs,
-                people.increment_visits, changes.refresh_rating_stats]
+                _counted_visits, _rating_stats]
 
 
 @pytest.mark.parametrize("job", PLAN_CHECKED, ids=lambda j: j.__name__)
-def test_plans_have_no_cartesian_product_or_python_udf(spark, job, out_dir, capsys):
-    takes_out = "out_dir" in job.__code__.co_varnames
-    df = job(spark, sf_dir("sf0.001"), out_dir=out_dir) if takes_out else job(spark, sf_dir("sf0.001"))
+def test_plans_have_no_cartesian_product_or_python_udf(spark, job, capsys):
+    df = job(spark, sf_dir("sf0.001"))
     capsys.readouterr()
     df.explain("formatted")
     plan = capsys.readouterr().out
-    assert "Scan parquet" in plan or "Scan" in plan
+    assert "Exchange" in plan or "Checkpoint" in plan or "RDD" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, bad
 
