@@ -148,8 +148,11 @@ def co_co_actors(vertices: DataFrame, edges: DataFrame, actor: str, k: int = 10)
     return _first_names(c2.where(F.col("name") != actor), k)
 
 
-def movie_credits(top_movies: DataFrame, credits: DataFrame) -> DataFrame:
-    """One row per movie x actor x director, NULL where a movie lacks either."""
+def movie_credits(top_movies: DataFrame, credits: DataFrame, *more: str) -> DataFrame:
+    """One row per movie x actor x director, NULL where a movie lacks either.
+
+    ``more`` names further columns of ``top_movies`` to put first.
+    """
     ids = top_movies.select("movieid")
     people = credits.join(ids, "movieid", "left_semi")
     actors = (people.where(F.col("role") == "actor")
@@ -158,6 +161,6 @@ def movie_credits(top_movies: DataFrame, credits: DataFrame) -> DataFrame:
     directors = (people.where(F.col("role") == "director")
                  .select("movieid", F.col("personid").alias("directorid"),
                          F.col("personname").alias("directorname")).distinct())
-    return (top_movies.select("movieid", "movietitle")
+    return (top_movies.select(*more, "movieid", "movietitle")
             .join(actors, "movieid", "left").join(directors, "movieid", "left")
-            .select("movieid", "movietitle", "actorid", "actorname", "directorid", "directorname"))
+            .select(*more, "movieid", "movietitle", "actorid", "actorname", "directorid", "directorname"))

@@ -81,6 +81,50 @@ def top_movies_by_country(orderdetail, orders, products, movies, moviecountries,
     return ranked.select("pos", "movieid", "movietitle", "sales")
 
 
+def movies_ranked_by_country(orderdetail, orders, products, movies, moviecountries,
+                             country: str | None = None, k: int | None = None) -> DataFrame:
+    """Each country's movies by units sold, as ``top_movies_by_country`` ranks them.
+
+    Without ``country`` all countries are ranked at once; the catalogue bounds each one's window.
+    """
+    pairs = moviecountries.where(F.col("country").isNotNull() if country is None
+                                 else F.col("country") == country).select("country", "movieid").distinct()
+    cands = movies.select("movieid", "movietitle").join(pairs, "movieid")
+    units = units_by_movie(orderdetail, orders, products, movie_ids=cands)
+    order = Window.partitionBy("country").orderBy(F.desc("sales"), F.asc("movieid"))
+    ranked = cands.join(units, "movieid").withColumn("pos", F.row_number().over(order).cast("int"))
+    if k is not None:
+        ranked = ranked.where(F.col("pos") <= k)
+    return ranked.select("country", "pos", "movieid", "movietitle", "sales")
+
+
+def movies_bought_together(orderdetail, orders, products, movies, k: int = 10) -> DataFrame:
+    """For each movie, the k other movies found in most of the orders that contain it.
+
+    Lines are reduced to distinct (order, movie) rows, which stay partitioned by order for
+    the self-join. Each pair is counted once, the lower id first, and mirrored afterwards.
+    """
+    titles = movies.select("movieid", "movietitle").dropDuplicates(["movieid"])
+    editions = (products.select("prod_id", "movieid").distinct()
+                .join(titles.select("movieid"), "movieid", "left_semi"))
+    bought = (orderdetail.where(F.col("quantity") > 0).select("orderid", "prod_id")
+              .join(editions, "prod_id")
+              .join(orders.select("orderid"), "orderid", "left_semi")
+              .select("orderid", "movieid").distinct())
+    pairs = (bought.withColumnRenamed("movieid", "a")
+             .join(bought.withColumnRenamed("movieid", "b"), "orderid").where("a < b")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
+    both = pairs.select("together", F.explode(F.array(
+        F.struct(F.col("a").alias("movieid"), F.col("b").alias("related_movieid")),
+        F.struct(F.col("b").alias("movieid"), F.col("a").alias("related_movieid")))).alias("p"))
+    order = Window.partitionBy("movieid").orderBy(F.desc("together"), F.asc("related_movieid"))
+    best = (both.select("p.*", "together").withColumn("pos", F.row_number().over(order).cast("int"))
+            .where(F.col("pos") <= k))
+    return (best.join(titles.select(F.col("movieid").alias("related_movieid"),
+                                    F.col("movietitle").alias("title")), "related_movieid")
+            .select("movieid", "pos", "related_movieid", "title", "together"))
+
+
 def top_actors_by_genre(credits, movies, moviegenres, genre="Drama", more_than=4,
                         distinct_movies=False) -> DataFrame:
     """Actors with more than ``more_than`` (film, director) pairs in a genre, and their debut.

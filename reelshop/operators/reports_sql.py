@@ -77,3 +77,40 @@ SELECT m.movieid,
 FROM movies m LEFT JOIN ratings r ON r.movie_id = m.movieid
 GROUP BY m.movieid
 """
+
+MOVIES_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (
+  SELECT DISTINCT od.orderid, p.movieid
+  FROM orderdetail od JOIN products p ON od.prod_id = p.prod_id
+  WHERE od.quantity > 0 AND od.orderid IN (SELECT orderid FROM shoporders)
+    AND p.movieid IN (SELECT movieid FROM movies)),
+pairs AS (
+  SELECT x.movieid, y.movieid AS related_movieid, COUNT(*) AS together
+  FROM bought x JOIN bought y ON x.orderid = y.orderid AND x.movieid <> y.movieid
+  GROUP BY x.movieid, y.movieid),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY movieid ORDER BY together DESC, related_movieid) AS pos FROM pairs)
+SELECT r.movieid, CAST(r.pos AS INTEGER) AS pos, r.related_movieid, m.movietitle AS title,
+       CAST(r.together AS BIGINT) AS together
+FROM ranked r JOIN movies m ON m.movieid = r.related_movieid
+WHERE r.pos <= 10
+"""
+
+MOVIE_CREDITS_BY_COUNTRY_SQL = """
+WITH units AS (
+  SELECT p.movieid, SUM(od.quantity) AS sales
+  FROM orderdetail od JOIN shoporders o ON od.orderid = o.orderid
+  JOIN products p ON od.prod_id = p.prod_id
+  GROUP BY p.movieid),
+ranked AS (
+  SELECT c.country, m.movieid, m.movietitle,
+         ROW_NUMBER() OVER (PARTITION BY c.country ORDER BY u.sales DESC, m.movieid) AS pos
+  FROM (SELECT DISTINCT country, movieid FROM moviecountries WHERE country IS NOT NULL) c
+  JOIN movies m ON m.movieid = c.movieid JOIN units u ON u.movieid = m.movieid),
+people AS (SELECT DISTINCT movieid, role, personid, personname FROM credits)
+SELECT r.country, CAST(r.pos AS INTEGER) AS pos, r.movieid, r.movietitle, a.personid AS actorid,
+       a.personname AS actorname, d.personid AS directorid, d.personname AS directorname
+FROM ranked r
+LEFT JOIN people a ON a.movieid = r.movieid AND a.role = 'actor'
+LEFT JOIN people d ON d.movieid = r.movieid AND d.role = 'director'
+"""

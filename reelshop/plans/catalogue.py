@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelshop.operators import documents as D
 from reelshop.operators import graph as G
+from reelshop.operators.reports import movies_ranked_by_country
 from reelshop.operators.reports import top_movies_by_country as _top_movies
 from reelshop.session import run_dir
 from reelshop.sources.sinks import read_documents, read_graph, write_documents, write_graph
@@ -113,6 +114,15 @@ def movie_credits(spark: SparkSession, data_dir: str, country: str = "USA", k: i
     return G.movie_credits(top, t.credits)
 
 
+def movie_credits_by_country(spark: SparkSession, data_dir: str, country: str | None = None,
+                             k: int | None = None) -> DataFrame:
+    """Movie x actor x director rows for the selling movies of every country, or of one."""
+    t = ShopTables(spark, data_dir)
+    ranked = movies_ranked_by_country(t.orderdetail, t.orders, t.products, t.movies, t.moviecountries,
+                                      country, k)
+    return G.movie_credits(ranked, t.credits, "country", "pos")
+
+
 def write_movie_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the graph partitioned by label and relationship; read edges back with names."""
     out = run_dir(spark, "write_movie_graph", out_dir)

@@ -33,6 +33,12 @@ def top_movies_by_country(spark: SparkSession, data_dir: str, country: str = "US
                                    t.moviecountries, country, k)
 
 
+def movies_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each movie, the k movies most often bought in the same orders, to recommend next to it."""
+    t = ShopTables(spark, data_dir)
+    return R.movies_bought_together(t.orderdetail, t.orders, t.products, t.movies, k)
+
+
 def top_actors_by_genre(spark: SparkSession, data_dir: str, genre: str = "Drama",
                         more_than: int = 4) -> DataFrame:
     """Actors with more than ``more_than`` films in a genre, with their first such film."""

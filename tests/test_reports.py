@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from reelshop.operators import reports as R
 from reelshop.operators import reports_sql as S
+from reelshop.plans import catalogue as C
 from reelshop.plans import reports as P
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
 
@@ -32,6 +33,20 @@ def test_top_actors_and_rating_stats_match_sql(spark, out_dir):
                      duck_rows(S.MOVIE_RATING_STATS_SQL))
 
 
+def test_movies_bought_together_match_sql(spark):
+    got = P.movies_bought_together(spark, sf_dir()).collect()
+    assert_same_rows(got, duck_rows(S.MOVIES_BOUGHT_TOGETHER_SQL))
+    together = {(r.movieid, r.related_movieid): r.together for r in got}
+    assert all(together.get((b, a), n) == n for (a, b), n in together.items())
+
+
+def test_credits_by_country_match_sql_and_the_single_country_report(spark):
+    assert_same_rows(C.movie_credits_by_country(spark, sf_dir()).collect(),
+                     duck_rows(S.MOVIE_CREDITS_BY_COUNTRY_SQL))
+    assert_same_rows(C.movie_credits_by_country(spark, sf_dir(), "USA", 20).drop("country", "pos").collect(),
+                     C.movie_credits(spark, sf_dir()).collect())
+
+
 def test_approx_states_within_error(spark):
     exact = {(c, y): n for c, y, n in duck_rows("""
         SELECT c.country, CAST(year(o.orderdate) AS INT), COUNT(DISTINCT c.state)
