@@ -230,7 +230,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
                .join(roots, "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
     lowest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (prints.join(classes.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint")
+    # Written first, so that the join below can split a fingerprint that a third of all texts have.
+    known = classes.join(lowest, "root").select("fingerprint", "component_id").checkpoint()
+    return (prints.join(known, "fingerprint")
             .select("doc_id", "row_key", "fingerprint", "component_id"))
 
 
