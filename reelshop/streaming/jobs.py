@@ -18,8 +18,8 @@ from reelshop.operators.migrate import consolidate_order_lines
 from reelshop.operators.pricing import fill_order_amounts
 from reelshop.session import run_dir, shared_dir
 from reelshop.sources.tables import ShopTables
-from reelshop.streaming.feed import (log_new_rows, logged, newest_per_key, read_batches,
-                                     read_feed, run_stream, write_batch)
+from reelshop.streaming.feed import (comes_late, log_new_rows, logged, newest_per_key, read_batches,
+                                     read_current, read_feed, run_stream, write_batch, write_keyed)
 
 
 def _typed(changelog: DataFrame, source: str) -> DataFrame:
@@ -55,13 +55,13 @@ def stream_changelog_split(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _keyed_state(spark, path, batch_id, new_latest, keys, values):
     """Merge this batch's latest events with the stored latest events of the same keys."""
-    before = read_batches(spark, path, before=batch_id)
+    before = read_current(spark, path, keys, before=batch_id)
     merged = new_latest
     if before is not None:
-        stored = newest_per_key(before, keys).join(new_latest.select(*keys), keys, "left_semi")
+        stored = before.join(new_latest.select(*keys), keys, "left_semi")
         merged = C.reduce_row_events(stored.select(*new_latest.columns).unionByName(new_latest), keys, values)
-    write_batch(merged, path, batch_id)
-    return newest_per_key(read_batches(spark, path, upto=batch_id), keys)
+    write_keyed(merged, path, batch_id, keys)
+    return read_current(spark, path, keys, before=batch_id + 1)
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -85,16 +85,11 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None
                                state.join(hit, "orderid", "left_semi"), keys, values)
         totals = C.recompute_order_totals(t.orders.join(hit, "orderid", "left_semi"), lines, hit)
         write_batch(lines, f"{out}/lines", batch_id)
-        write_batch(totals, f"{out}/orders", batch_id)
+        write_keyed(totals, f"{out}/orders", batch_id, ["orderid"])
         new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
-    base = t.orders.select("orderid", "netamount", "totalamount")
-    changed = read_batches(spark, f"{out}/orders")
-    if changed is None:
-        return base
-    current = newest_per_key(changed, ["orderid"])
-    return base.join(current.select("orderid"), "orderid", "left_anti").unionByName(current)
+    return _current(spark, f"{out}/orders", ["orderid"], t.orders.select("orderid", "netamount", "totalamount"))
 
 
 def stream_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -112,25 +107,20 @@ def stream_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None
         ratings = C.apply_latest(t.ratings.join(hit, "movie_id", "left_semi"),
                                  state.join(hit, "movie_id", "left_semi"), keys, values)
         movies = t.movies.join(hit.withColumnRenamed("movie_id", "movieid"), "movieid", "left_semi")
-        write_batch(C.rating_stats_for(movies, ratings, hit), f"{out}/movies", batch_id)
+        write_keyed(C.rating_stats_for(movies, ratings, hit), f"{out}/movies", batch_id, ["movieid"])
         new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
     base = t.movies.select("movieid", F.lit(0.0).alias("ratingmean"), F.lit(0).cast("bigint").alias("ratingcount"))
-    changed = read_batches(spark, f"{out}/movies")
-    if changed is None:
-        return base
-    current = newest_per_key(changed, ["movieid"])
-    return base.join(current.select("movieid"), "movieid", "left_anti").unionByName(current)
+    return _current(spark, f"{out}/movies", ["movieid"], base)
 
 
-def _current(spark, path, keys, base, before):
-    """Newest row per key written by batches before ``before``, else the base row."""
-    changed = read_batches(spark, path, before=before)
+def _current(spark, path, keys, base, before=None):
+    """Newest row(s) per key written by batches before ``before``, else the base rows."""
+    changed = read_current(spark, path, keys, before)
     if changed is None:
         return base
-    current = newest_per_key(changed, keys).select(*base.columns)
-    return base.join(current.select(*keys), keys, "left_anti").unionByName(current)
+    return base.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*base.columns))
 
 
 def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -151,26 +141,20 @@ def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
         judged = C.judge_status_changes(filled, history).persist()
         pays = C.payments(judged)
         lines = consolidate_order_lines(t.orderdetail)
-        write_batch(judged.select("seq"), f"{out}/settled", batch_id)
-        write_batch(C.stamp_paid_orders(filled, judged), f"{out}/shoporders", batch_id)
-        write_batch(C.consume_inventory(t.products, lines, pays), f"{out}/inventory", batch_id)
+        write_keyed(C.stamp_paid_orders(filled, judged), f"{out}/shoporders", batch_id, ["orderid"])
+        write_keyed(C.consume_inventory(t.products, lines, pays), f"{out}/inventory", batch_id, ["prod_id"])
         write_batch(C.stockout_alerts(t.products, lines, pays), f"{out}/alerts", batch_id)
-        write_batch(C.charge_customers(t.customers, pays), f"{out}/customers", batch_id)
+        write_keyed(C.charge_customers(t.customers, pays), f"{out}/customers", batch_id, ["customerid"])
         write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
         write_batch(spark.createDataFrame([(batch_id,)], "restated int"), f"{out}/restated", batch_id)
         judged.unpersist()
 
     def on_batch(batch, batch_id):
-        new = _typed(log_new_rows(batch, log, batch_id), "orders")
-        new = new.persist()
-        settled = read_batches(spark, f"{out}/settled", before=batch_id)
-        if settled is not None:
-            last = settled.agg(F.max("seq")).first()[0]
-            first_new = new.agg(F.min("seq")).first()[0]
-            if last is not None and first_new is not None and first_new < last:
-                settle_all(batch_id)
-                new.unpersist()
-                return
+        new = _typed(log_new_rows(batch, log, batch_id), "orders").persist()
+        if comes_late(new, f"{out}/settled", batch_id):
+            settle_all(batch_id)
+            new.unpersist()
+            return
         named = (new.select(F.coalesce(F.col("after.orderid"), F.col("before.orderid")).alias("orderid"))
                  .distinct())
         filled = fill_order_amounts(t.orders.join(named, "orderid", "left_semi"),
@@ -190,11 +174,10 @@ def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
         customers_now = _current(spark, f"{out}/customers", ["customerid"],
                                  t.customers.select("customerid", "loyalty", "balance"), batch_id)
         customers_now = customers_now.join(hit_customers, "customerid", "left_semi")
-        write_batch(judged.select("seq"), f"{out}/settled", batch_id)
-        write_batch(C.stamp_paid_orders(orders_now, judged), f"{out}/shoporders", batch_id)
-        write_batch(C.consume_inventory(products_now, lines, pays), f"{out}/inventory", batch_id)
+        write_keyed(C.stamp_paid_orders(orders_now, judged), f"{out}/shoporders", batch_id, ["orderid"])
+        write_keyed(C.consume_inventory(products_now, lines, pays), f"{out}/inventory", batch_id, ["prod_id"])
         write_batch(C.stockout_alerts(products_now, lines, pays), f"{out}/alerts", batch_id)
-        write_batch(C.charge_customers(customers_now, pays), f"{out}/customers", batch_id)
+        write_keyed(C.charge_customers(customers_now, pays), f"{out}/customers", batch_id, ["customerid"])
         write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
         judged.unpersist()
         new.unpersist()
@@ -221,11 +204,11 @@ def payment_state(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     t = ShopTables(spark, data_dir)
     filled = fill_order_amounts(t.orders, t.orderdetail)
     return {
-        "shoporders": _current(spark, f"{out_dir}/shoporders", ["orderid"], filled, None),
+        "shoporders": _current(spark, f"{out_dir}/shoporders", ["orderid"], filled),
         "inventory": _current(spark, f"{out_dir}/inventory", ["prod_id"],
-                              t.products.select("prod_id", "stock", "sales"), None),
+                              t.products.select("prod_id", "stock", "sales")),
         "customers": _current(spark, f"{out_dir}/customers", ["customerid"],
-                              t.customers.select("customerid", "loyalty", "balance"), None),
+                              t.customers.select("customerid", "loyalty", "balance")),
         "alerts": _since_restatement(spark, out_dir, "alerts",
                                      spark.createDataFrame([], "seq bigint, prod_id bigint, alert_ts timestamp")),
     }
@@ -249,40 +232,23 @@ def stream_promos(spark: SparkSession, data_dir: str, out_dir: str | None = None
                  .select("orderid"))
         orders = t.orders.join(carts, "orderid", "left_semi")
         base_lines = t.orderdetail.join(carts, "orderid", "left_semi")
-        applied = read_batches(spark, f"{out}/applied", before=batch_id)
-        last = applied.agg(F.max("seq")).first()[0] if applied is not None else None
-        first_new = new.agg(F.min("seq")).first()[0]
-        if last is not None and first_new is not None and first_new < last:
+        if comes_late(new, f"{out}/applied", batch_id):
             promos = (C.promo_changes(_typed(logged(spark, log, batch_id), "customers"))
                       .join(hit, "customerid", "left_semi"))
             lines_now = base_lines
         else:
             promos = new
-            stored = read_batches(spark, f"{out}/lines", before=batch_id)
-            lines_now = base_lines
-            if stored is not None:
-                stored = stored.join(carts, "orderid", "left_semi")
-                newest = stored.groupBy("orderid").agg(F.max("batch").alias("batch"))
-                latest = stored.join(newest, ["orderid", "batch"], "left_semi").drop("batch")
-                lines_now = (base_lines.join(newest.select("orderid"), "orderid", "left_anti")
-                             .unionByName(latest.select(*base_lines.columns)))
+            lines_now = (_current(spark, f"{out}/lines", ["orderid"], t.orderdetail, batch_id)
+                         .join(carts, "orderid", "left_semi"))
         lines = C.apply_promos(orders, lines_now, promos)
-        write_batch(new.select("seq"), f"{out}/applied", batch_id)
-        write_batch(lines, f"{out}/lines", batch_id)
+        write_keyed(lines, f"{out}/lines", batch_id, ["orderid"])
         write_batch(C.promo_order_totals(orders, lines, promos), f"{out}/orders", batch_id)
         write_batch(C.latest_promos(t.customers.join(hit, "customerid", "left_semi"), promos),
                     f"{out}/customers", batch_id)
         new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
-    base = t.orderdetail
-    changed = read_batches(spark, f"{out}/lines")
-    if changed is None:
-        return base
-    newest = changed.groupBy("orderid").agg(F.max("batch").alias("batch"))
-    current = changed.join(newest, ["orderid", "batch"], "left_semi").drop("batch")
-    return (base.join(newest.select("orderid"), "orderid", "left_anti")
-            .unionByName(current.select(*base.columns)))
+    return _current(spark, f"{out}/lines", ["orderid"], t.orderdetail)
 
 
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -307,10 +273,10 @@ def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None
             F.coalesce(F.col("key"), F.concat(F.lit(K.KEY_PREFIX), F.col("email"))).alias("key"), "email",
             "name", "phone", (F.coalesce(F.col("added"), F.lit(0)) + new).cast("bigint").alias("added"),
             (F.coalesce(F.col("visits"), F.lit(0)) + new).cast("bigint").alias("visits"))
-        write_batch(updated.select(*base.columns), f"{out}/profiles", batch_id)
+        write_keyed(updated.select(*base.columns), f"{out}/profiles", batch_id, ["key"])
 
     run_stream(read_feed(spark, data_dir, "visits", feed_dir), ckpt, on_batch)
-    return _current(spark, f"{out}/profiles", ["key"], base, None)
+    return _current(spark, f"{out}/profiles", ["key"], base)
 
 
 def stream_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -327,26 +293,23 @@ def stream_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None
     def on_batch(batch, batch_id):
         new = log_new_rows(batch, log, batch_id).persist()
         hit = new.select("username").distinct()
-        done = read_batches(spark, f"{out}/outcomes", before=batch_id)
-        last = done.agg(F.max("seq")).first()[0] if done is not None else None
-        first_new = new.agg(F.min("seq")).first()[0]
-        if last is not None and first_new is not None and first_new < last:
+        if comes_late(new, f"{out}/replayed", batch_id):
             history = U.commands(logged(spark, log, batch_id).join(hit, "username", "left_semi"))
             users, outcomes = U.replay(history)
         else:
-            stored = read_batches(spark, f"{out}/users", before=batch_id)
-            current = (newest_per_key(stored, ["username"]).where(F.col("doc").isNotNull())
+            stored = read_current(spark, f"{out}/users", ["username"], batch_id)
+            current = (stored.where(F.col("doc").isNotNull())
                        .join(hit, "username", "left_semi")) if stored is not None else None
             users, outcomes = U.replay(U.commands(new), current)
-        write_batch(hit.join(users, "username", "left"), f"{out}/users", batch_id)
+        write_keyed(hit.join(users, "username", "left"), f"{out}/users", batch_id, ["username"])
         write_batch(outcomes, f"{out}/outcomes", batch_id)
         new.unpersist()
 
     run_stream(read_feed(spark, data_dir, "userrequests", feed_dir), ckpt, on_batch)
-    changed = read_batches(spark, f"{out}/users")
-    if changed is None:
+    current = read_current(spark, f"{out}/users", ["username"])
+    if current is None:
         return spark.createDataFrame([], "username string, doc string")
-    return newest_per_key(changed, ["username"]).where(F.col("doc").isNotNull())
+    return current.where(F.col("doc").isNotNull())
 
 
 def user_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:

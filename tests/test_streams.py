@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from reelshop.plans import changes, people
+from reelshop.streaming import feed as feed_module
 from reelshop.streaming import jobs as S
 from tests.conftest import assert_same_rows, sf_dir
 
@@ -85,6 +86,36 @@ def test_replayed_batch_changes_nothing(spark, stream_job, batch_job, table):
     assert_same_rows(replayed, expected)
 
 
+@pytest.mark.parametrize("stream_job, batch_job, table", [
+    (S.stream_order_totals, changes.refresh_order_totals, "changelog"),
+    (S.stream_payments, changes.settle_payments, "changelog"),
+    (S.stream_promos, changes.apply_promos, "changelog"),
+    (S.stream_user_commands, people.replay_user_commands, "userrequests"),
+])
+def test_snapshots_change_no_result(spark, monkeypatch, stream_job, batch_job, table):
+    monkeypatch.setattr(feed_module, "SNAPSHOT_EVERY", 2)
+    d = sf_dir("sf0.001")
+    paths, feed = _staged(table, 3)
+    out = tempfile.mkdtemp(prefix="reelshop-stream-out-")
+    for path in paths:
+        _arrive([path], feed)
+        got = stream_job(spark, d, feed_dir=feed, out_dir=out)
+    expected = batch_job(spark, d, out_dir=tempfile.mkdtemp(prefix="reelshop-batch-")).collect()
+    assert_same_rows(got.collect(), expected)
+
+
+def test_current_rows_are_read_from_the_last_snapshot_on(spark, monkeypatch):
+    monkeypatch.setattr(feed_module, "SNAPSHOT_EVERY", 4)
+    path = tempfile.mkdtemp(prefix="reelshop-keyed-") + "/rows"
+    for n in range(10):
+        rows = spark.createDataFrame([(n % 3, n), (100 + n, n)], "k int, v int")
+        feed_module.write_keyed(rows, path, n, ["k"])
+    current = feed_module.read_current(spark, path, ["k"])
+    assert {r.k: r.v for r in current.collect()} == {0: 9, 1: 7, 2: 8, **{100 + n: n for n in range(10)}}
+    folders = {"/".join(f.split("/")[-3:-1]) for f in current.inputFiles()}
+    assert folders == {"rows_snapshots/batch=7", "rows/batch=8", "rows/batch=9"}
+
+
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]], ids=["in_order", "late_file"])
 def test_stream_payments_keeps_all_four_tables(spark, order):
     d = sf_dir("sf0.001")
