@@ -42,13 +42,14 @@ def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     key = ["k1", "k2"]
     # Written first, so that the joins below can split a line that a third of all texts have.
     frequent = lines.groupBy(key).count().where(F.col("count") >= least_sites).select(key).checkpoint()
-    lines = lines.join(frequent, key, "left_semi").select(*key, "site", "family")
+    # Joined lines are written too, so that each task first reduces its own share of a line.
+    lines = lines.join(frequent, key, "left_semi").select(*key, "site", "family").checkpoint()
     spread = lines.groupBy(key).agg(*(
         F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))).alias(c)
         for c in ("site", "family"))).withColumn("reach", F.least("site", "family"))
     spread = spread.where(F.col("reach") >= least_sites * (1 - DOUBT) - 1).checkpoint()
     sure = F.col("reach") > least_sites * (1 + DOUBT) + 1
-    doubtful = lines.join(spread.where(~sure).select(key), key, "left_semi")
+    doubtful = lines.join(spread.where(~sure).select(key), key, "left_semi").checkpoint()
     exact = [doubtful.where(F.col(c).isNotNull()).select(*key, c).distinct().groupBy(key).count()
              .where(F.col("count") >= least_sites).select(key) for c in ("site", "family")]
     return spread.where(sure).select(key).union(exact[0].join(exact[1], key))
