@@ -156,6 +156,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert shared not in got[0]
 
 
+def test_boilerplate_that_ranks_lowest_in_every_page_goes(spark):
+    # With 40 templates, some rank below nearly all lines of their pages; blank lines do too.
+    templates = [f"Template line {words(i, 4)}" for i in range(40)]
+    pages = [f"{words(1000 + i, 12)}\n\n{templates[i // 20]}\nHome" for i in range(800)]
+    got = line_spread.remove_boilerplate(table(spark, pages), least_sites=7).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"{words(1000 + i, 12)}\n\nHome" for i in range(800)}
+
+
 def test_edited_items_are_found_and_measured(spark):
     rng = np.random.default_rng(1)
     items = [(i, words(i, 40)) for i in range(30)]
