@@ -8,6 +8,8 @@ shingles that the window holds decides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,33 @@ NOTICES = [
             "and associated documentation files, to deal in the Software without restriction."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+_BSD = NOTICES[2][1]
+NOTICES += [(name, _BSD) for name in ("BSD-2-Clause", "BSD-4-Clause", "BSD")]
+#: Licenses whose notices differ in name and version only: the words between GNU and General, and the version.
+_GNU = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"),
+        "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"),
+        "AGPL-3.0": ("Affero ", "3")}
+NOTICES += [(name, text.replace("GNU ", f"GNU {kind}").replace("version 3", f"version {version}"))
+            for name, (kind, version) in _GNU.items() if name != "GPL-3.0"
+            for text in (NOTICES[6][1], NOTICES[7][1])]
+
+
+def _gnu_words(kind: str, version: str) -> str:
+    """Matches if the first GNU license named is of this kind and the next version is this one."""
+    any_name, number = "gnu (?:\\S+ )?general public license", " v(?:ersion)? "
+    return (f"^(?>.*?(?={any_name}))gnu {kind.lower()}general public license(?>.*?(?={number}\\d))"
+            f"{number}{version.replace('.', ' ')}(?! [1-9](?: |$))")
+
+
+#: What the words from a notice on must match, for licenses with much the same notice. "BSD" is
+#: a notice that ends before its clauses.
+TELLING = {name: _gnu_words(*words) for name, words in _GNU.items()} | {
+    "BSD-2-Clause": "^(?!.*endorse or promote).*binary form must reproduce",
+    "BSD-3-Clause": "^(?!.*advertising materials mentioning).*endorse or promote",
+    "BSD-4-Clause": "advertising materials mentioning.*endorse or promote",
+    "BSD": "^(?!.*(?:endorse or promote|binary form must reproduce))"}
+#: Words after a notice's beginning in which its telling words stand.
+REACH = 180
 SHINGLE = 5
 #: 12 bands of 2 hashes: a window that holds 0.8 of a notice's shingles has a similarity of
 #: 0.67 or more and meets it in a band with probability 1 - (1 - 0.67^2)^12 = 0.999.
@@ -46,9 +75,13 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license_id string, text string")
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+
+
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of five words, in order; case and punctuation do not count."""
-    words = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    words = _words(text)
 
     def runs(words):
         hashes = F.transform(words, lambda w, i: F.xxhash64(
@@ -71,7 +104,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_share: float = 0.
 
     ``templates(license_id, text)`` are the notices; those with fewer than five words are
     left out. ``share`` is the largest share of a notice's shingles found in a window of its
-    length, ``least_share`` or more; ``first_shingle`` is the place of the first such window,
+    length, ``least_share`` or more; licenses in ``TELLING`` also need their telling words; ``first_shingle`` is the place of the first such window,
     counted in words. NULL and empty texts hold none; rows repeated under one id are one
     document; empty tables give no rows; other columns are ignored.
     """
@@ -93,15 +126,18 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_share: float = 0.
             .checkpoint())
     key = row_key(docs)
     windows = (docs.join(hits, key["id"].eqNullSafe(F.col("hit_id")) & (key["text"] == F.col("hit_text")))
-               .select("doc_id", _shingles(docs["text"]).alias("run"), "windows")
+               .select("doc_id", _shingles(docs["text"]).alias("run"), _words(docs["text"]).alias("words"), "windows")
                .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
                    w["start"].alias("start"),
-                   F.array_distinct(F.slice("run", w["start"] + 1, w["length"])).alias("held")))).alias("w"))
-               .select("doc_id", "w.start", "w.held"))
+                   F.array_distinct(F.slice("run", w["start"] + 1, w["length"])).alias("held"),
+                   F.array_join(F.slice("words", w["start"] + 1, REACH), " ").alias("near")))).alias("w"))
+               .select("doc_id", "w.start", "w.held", "w.near"))
     banded = windows.select("*", F.posexplode(_bands(F.col("held"))).alias("band", "value"))
     candidates = banded.join(F.broadcast(known.select(
         "license_id", "notice", F.posexplode(_bands(F.col("notice"))).alias("band", "value"))), ["band", "value"])
     share = F.size(F.array_intersect("notice", "held")) / F.size("notice")
-    return (candidates.withColumn("share", share).where(F.col("share") >= least_share)
+    told = reduce(lambda ok, x: ok.when(F.col("license_id") == x[0], F.col("near").rlike(x[1])),
+                  TELLING.items(), F.when(F.lit(False), F.lit(True))).otherwise(F.lit(True))
+    return (candidates.withColumn("share", share).where((F.col("share") >= least_share) & told)
             .groupBy("doc_id", "license_id")
             .agg(F.max("share").alias("share"), F.min("start").alias("first_shingle")))

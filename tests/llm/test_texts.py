@@ -211,6 +211,21 @@ def test_license_notices_are_found_with_their_share(spark):
     assert 0.8 <= rows[1, "MIT"].share < 1
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+           "{}General Public License as published by the Free Software Foundation; either version {} of the "
+           "License, or (at your option) any later version.")
+    bsd = licenses.NOTICES[2][1] + (" Redistributions in binary form must reproduce the above copyright notice. ")
+    third = "Neither the name of the owner may be used to endorse or promote products. "
+    texts = {"GPL-2.0": gnu.format("", 2), "GPL-3.0": gnu.format("", 3), "LGPL-2.1": gnu.format("Lesser ", "2.1"),
+             "LGPL-3.0": gnu.format("Lesser ", 3), "AGPL-3.0": gnu.format("Affero ", 3),
+             "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + third, "BSD": licenses.NOTICES[2][1]}
+    short = "This work is licensed under the GNU General Public License, version 2."
+    docs = table(spark, [f"{words(i, 30)} {t} {words(i + 50, 30)}" for i, t in enumerate([*texts.values(), short])])
+    rows = licenses.find_licenses(docs, licenses.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license_id) for r in rows) == list(enumerate([*texts, "GPL-2.0"]))
+
+
 def test_flow_keeps_as_many_bytes_as_any_flow_can():
     sizes, room, home = [50, 10, 30, 7], [30, 30, 37], [0, 1, 2, None]
     flow = resharding.cheapest_flow(sizes, room, home)
