@@ -3,13 +3,15 @@
 Natural text of one language needs a steady number of tokens per character. Symbol noise,
 shouted or garbled text and endless repetition do not, so each document's characters per
 token, share of byte-fallback tokens and token entropy are held against the bands that the
-corpus itself shows for the document's language.
+corpus itself shows for the document's language, or for its script if the language is rare.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,31 @@ REPEAT_WINDOW = 5
 
 _SCHEMA = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
            "n_repeat_words bigint, n_tokens bigint, chars_per_token double, byte_share double, "
-           "token_entropy double")
+           "token_entropy double, script bigint")
 _NAMES = [c.split()[0] for c in _SCHEMA.split(", ")]
 _KINDS = [pa.int64() if c.endswith("bigint") else pa.float64() for c in _SCHEMA.split(", ")]
 
 
+@cache
+def _scripts() -> np.ndarray:
+    """A number for the script of each code point; 0 for all that are not letters."""
+    numbers: dict[str, int] = {}
+    found = np.zeros(0x110000, np.int64)
+    for c in range(0x20000):
+        if chr(c).isalpha():
+            script = unicodedata.name(chr(c), "").split(" ")[0].split("-")[0]
+            found[c] = numbers.setdefault(script, len(numbers) + 1)
+    found[0x20000:0x40000] = numbers["CJK"]
+    return found
+
+
+def main_script(text: str) -> int:
+    """The number of the script that most letters of the text have; 0 without letters."""
+    count = np.bincount(_scripts()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")], minlength=1)
+    count[0] = 0
+    return int(count.argmax())
+
+
 class _Words(dict):
     """Numbers words in the order in which they appear."""
 
@@ -83,7 +105,7 @@ class TokenMeter:
         tokens = self.tokens[np.repeat(self.first[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(n)]
         return (len(words), chars, symbols, len(lines) - len(set(lines)), repeated_words(words), n,
                 chars / n if n else None, float(self.is_byte[tokens].mean()) if n else None,
-                window_entropy(tokens))
+                window_entropy(tokens), main_script(text))
 
 
 def repeated_words(words: np.ndarray, window: int = REPEAT_WINDOW) -> int:
@@ -137,23 +159,16 @@ def measure_texts(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.mapInArrow(run, ", ".join([*(f"{c} {kinds[c]}" for c in others), _SCHEMA]))
 
 
-def bands(measured: DataFrame, by: str, width: float, least_docs: int) -> DataFrame:
-    """Per value of ``by``: for each measure the bounds that texts of the corpus keep to.
+def bands(measured: DataFrame, by: str, least_docs: int) -> DataFrame:
+    """``(band, <measure>...)``: quartiles of each measure for the values of ``by`` that have
+    ``least_docs`` documents or more."""
+    return (measured.groupBy(F.col(by).alias("band")).agg(F.count(F.lit(1)).alias("n"), *_quartiles())
+            .where(F.col("n") >= least_docs).drop("n"))
 
-    Bounds lie ``width`` interquartile ranges outside the quartiles over all documents. A
-    value with fewer than ``least_docs`` documents takes the bounds of the whole corpus.
-    """
-    def spread(name):
-        q = F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000))
-        return q.alias(name)
 
-    quartiles = [spread(c) for c in MEASURES]
-    every = measured.agg(*quartiles)
-    own = measured.groupBy(by).agg(F.count(F.lit(1)).alias("n"), *quartiles)
-    return own.crossJoin(F.broadcast(every.select(*(F.col(c).alias(f"all_{c}") for c in MEASURES)))).select(
-        F.col(by).alias("_by"),
-        *(F.when(F.col("n") >= least_docs, F.col(c)).otherwise(F.col(f"all_{c}")).alias(f"q_{c}")
-          for c in MEASURES))
+def _quartiles() -> list:
+    return [F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(c)
+            for c in MEASURES]
 
 
 def judge(docs: DataFrame, model_path: str, by: str = "lang", width: float = 2.0,
@@ -164,36 +179,42 @@ def judge(docs: DataFrame, model_path: str, by: str = "lang", width: float = 2.0
     base_failed, kept, n_tokens`` and the three tokeniser measures. ``base_failed``: fewer
     than ``least_words`` words, or more than ``most_repeated`` percent of the words in
     repeated runs. ``kept``: not so, and every measure within the band of the document's
-    ``by`` value (NULL is a value of its own). Short texts vary more, so their bands are
-    wider. NULL and empty texts have no words and fail; other columns are ignored; repeated
+    ``by`` value (NULL is a value of its own): ``width`` interquartile ranges outside the
+    quartiles. A value with fewer than ``least_docs`` documents takes the band of the text's
+    script; where the script is as rare, only ``base_failed`` counts. Texts without letters
+    take the band of the whole corpus then. Short texts vary more, so their bands are wider. NULL and empty texts have no words and fail; other columns are ignored; repeated
     rows are judged alike; an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
     measured = measure_texts(
         docs.select("doc_id", row_key(docs).alias("row_key"), F.col(by).alias("_by"), "text"), model_path
     ).checkpoint()
-    limits = bands(measured.where(F.col("n_words") >= least_words), "_by", width, least_docs)
+    enough = measured.where(F.col("n_words") >= least_words)
+    own = bands(enough, "_by", least_docs)
+    script = bands(enough.where("script <> 0"), "script", least_docs).union(
+        enough.agg(F.lit(0).cast("bigint").alias("band"), *_quartiles()))
     slack = F.lit(width) * F.sqrt(1 + F.lit(50) / F.greatest("n_words", F.lit(1)))
 
     def inside(name, below=True, above=True, floor=0.0):
-        q = F.col(f"q_{name}")
+        q = F.coalesce(F.col(f"own.{name}"), F.col(f"script.{name}"))
         room = slack * F.greatest(q[2] - q[0], F.lit(floor))
         ok = F.lit(True)
         if below:
-            ok = ok & (F.col(name) >= q[0] - room)
+            ok = ok & (F.col(f"m.{name}") >= q[0] - room)
         if above:
-            ok = ok & (F.col(name) <= q[2] + room)
+            ok = ok & (F.col(f"m.{name}") <= q[2] + room)
         return F.coalesce(ok, F.lit(True))
 
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     fits = (inside("chars_per_token", floor=0.05) & inside("byte_share", below=False, floor=0.01)
             & inside("token_entropy", above=False, floor=0.01))
-    limits = limits.withColumnRenamed("_by", "_band")
-    return (measured.join(F.broadcast(limits), F.col("_by").eqNullSafe(F.col("_band")), "left")
+    return (measured.alias("m")
+            .join(F.broadcast(own.alias("own")), F.col("m._by").eqNullSafe(F.col("own.band")), "left")
+            .join(F.broadcast(script.alias("script")), F.col("m.script") == F.col("script.band"), "left")
             .select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", failed.alias("base_failed"), (~failed & fits).alias("kept"),
-                    "n_tokens", *MEASURES))
+                    "n_tokens", *(f"m.{c}" for c in MEASURES)))
 
 
 def keep_good(docs: DataFrame, model_path: str, **rules) -> DataFrame:

@@ -142,6 +142,17 @@ def test_noise_falls_outside_the_band_of_its_language(spark):
     assert not any(kept[i] for i in range(150, 156))
 
 
+@needs_tokenizers
+def test_rare_languages_are_not_held_to_the_band_of_others(spark):
+    # Georgian letters in made-up words; the symbols stand for junk of no script.
+    georgian = [words(900 + i, 120).translate({c: c - ord("a") + 0x10D0 for c in range(97, 123)}) for i in range(5)]
+    junk = " ".join("#*$%"[i % 4] * (1 + i * i % 9) for i in range(120))
+    docs = table(spark, [words(i, 120) for i in range(150)] + georgian + [junk]).selectExpr(
+        "doc_id", "text", "CASE WHEN doc_id < 150 THEN 'en' ELSE 'xx' END AS lang")
+    kept = {r.doc_id: r.kept for r in fertility.judge(docs, f"{TOKENIZERS}/piece_bpe_32k.model").collect()}
+    assert all(kept[i] for i in range(150, 155)) and not kept[155]
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     shared, copied = "Sign up for our weekly letter", "\n".join(words(900 + i, 9) for i in range(5))
     texts = [f"{words(i, 12)}\n{shared}\n{words(i + 500, 12)}" for i in range(40)] + [copied] * 20
