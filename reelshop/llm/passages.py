@@ -1,12 +1,14 @@
 """Repeated passages: text that an earlier document already has, with its place in the original.
 
-Texts are cut into units at line ends and capitalised words. The digests of normalised units
+Texts are cut into units at line ends, sentence marks and capitalised words, and long units
+where their own words say so, whatever stands around them. The digests of normalised units
 are grouped over all documents, and every unit but the earliest is marked. Runs of marked
 units that are long enough to be a passage, not a common phrase, are what to remove.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +23,46 @@ from pyspark.sql.types import StringType
 from reelshop.llm.rows import row_key, text_parts
 from reelshop.session import shared_dir
 
-_unit = regex.compile(r"\S+(?:[^\S\n]+(?!\p{Lu})\S+)*")
+_unit = regex.compile(r"\S+(?:(?<![.!?…؟۔।॥።])[^\S\n]+(?!\p{Lu})\S+)*")
+#: Scripts that put no blanks between words: each letter is a token, and two count as a word.
+_DENSE = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_STOPS = "。！？｡"
+_dense = regex.compile(f"[{_DENSE}{_STOPS}]")
+_token = regex.compile(f"[{_DENSE}{_STOPS}]|[^\\s{_DENSE}{_STOPS}]+")
+#: Units of more tokens are cut before each token that ranks lowest among its neighbours.
+LONG_UNIT = 12
+NEIGHBOURS = 3
+
+
+def _pieces(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the parts of a unit that is long or has no blanks."""
+    tokens = list(_token.finditer(text))
+    names = [t.group().lower() for t in tokens]
+    ranks = [zlib.crc32(f"{a} {b}".encode("utf-8", "surrogatepass")) for a, b in zip(names, [*names[1:], ""])]
+    begin = 0
+    for i in range(1, len(tokens)):
+        if (names[i - 1] in _STOPS and names[i] not in _STOPS
+                or len(tokens) > LONG_UNIT and NEIGHBOURS < i < len(tokens) - NEIGHBOURS
+                and ranks[i] < min(ranks[i - NEIGHBOURS:i]) and ranks[i] <= min(ranks[i:i + NEIGHBOURS + 1])):
+            yield tokens[begin].start(), tokens[i - 1].end()
+            begin = i
+    yield tokens[begin].start(), tokens[-1].end()
 
 
 def units(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
     """``(start, end, words, digest)`` of each unit; case and blanks do not change the digest."""
     for found in _unit.finditer(text or ""):
-        words = found.group().lower().split()
-        yield found.start(), found.end(), len(words), xxhash.xxh3_128_digest(
-            " ".join(words).encode("utf-8", "surrogatepass"))
+        unit = found.group()
+        dense = not unit.isascii() and _dense.search(unit)
+        cut = dense or len(unit.split()) > LONG_UNIT
+        for start, end in _pieces(unit) if cut else [(0, len(unit))]:
+            words = unit[start:end].lower().split()
+            n = len(words)
+            if dense:
+                letters = len(_dense.findall(unit, start, end))
+                n = len(_token.findall(unit, start, end)) - letters // 2
+            yield found.start() + start, found.start() + end, n, xxhash.xxh3_128_digest(
+                " ".join(words).encode("utf-8", "surrogatepass"))
 
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -211,6 +211,18 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert cut == {i: t if i in (0, 3) else t.replace(passage, "") for i, t in enumerate(texts)}
 
 
+def test_passages_without_capitals_or_blanks_are_found(spark):
+    rng = np.random.default_rng(5)
+    # Random letters made up for the test stand for Chinese text.
+    han = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 150))) for _ in range(3)]
+    low = words(70, 60)
+    texts = [f"{words(71, 20)} {low} {words(72, 20)}", f"{words(73, 20)} {low} {words(74, 20)}",
+             han[0] + han[1], han[2] + han[1]]
+    found = {r.doc_id: texts[r.doc_id][r.start:r.end] for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert set(found) == {1, 3}
+    assert found[1] in low and len(found[1].split()) > 35 and found[3] in han[1] and len(found[3]) > 120
+
+
 def test_license_notices_are_found_with_their_share(spark):
     (_, apache), mit = licenses.NOTICES[0], licenses.NOTICES[9][1]
     nearly = mit.replace("restriction", "limit")
