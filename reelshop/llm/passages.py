@@ -3,7 +3,8 @@
 Texts are cut into units at line ends, sentence marks and capitalised words, and long units
 where their own words say so, whatever stands around them. The digests of normalised units
 are grouped over all documents, and every unit but the earliest is marked. Runs of marked
-units that are long enough to be a passage, not a common phrase, are what to remove.
+units that are long enough to be a passage, not a common phrase, are what to remove. Units
+belong to one run only if they stood side by side before.
 """
 
 from __future__ import annotations
@@ -67,9 +68,9 @@ def units(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_parts(batches, most=1 << 20):
-        row, at, again, start, end, words, digests = [], [], [], [], [], [], []
+        row, at, again, start, end, words, digests, pairs, pair_again = ([] for _ in range(9))
         for n, text in enumerate(batch["text"]):
-            seen = set()
+            seen, last = set(), b""
             for i, (s, e, w, digest) in enumerate(units(text.as_py())):
                 row.append(n)
                 at.append(i)
@@ -78,14 +79,20 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 end.append(e)
                 words.append(w)
                 digests.append(digest)
-                seen.add(digest)
+                pair = xxhash.xxh3_64_intdigest(last + digest) - (1 << 63)
+                pairs.append(pair)
+                pair_again.append(pair in seen)
+                seen |= {digest, pair}
+                last = digest
         halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
         rows = pa.array(row, pa.int64())
         yield pa.record_batch([
             batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(halves[:, 0]),
-            pa.array(halves[:, 1]), pa.array(again, pa.bool_()), *(
+            pa.array(halves[:, 1]), pa.array(again, pa.bool_()),
+            pa.array(pairs, pa.int64()), pa.array(pair_again, pa.bool_()), *(
                 pa.array(x, pa.int32()) for x in (at, start, end, words))],
-            names=["doc_id", "text_hash", "h1", "h2", "again", "at", "start", "end", "words"])
+            names=["doc_id", "text_hash", "h1", "h2", "again", "pair", "pair_again", "at", "start", "end",
+                   "words"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
@@ -94,23 +101,32 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     ``start`` and ``end`` are character offsets in the text; ``first_doc_id`` is the smallest
     id that has a part of the passage. Documents rank by ``doc_id`` (NULL last), their units
     by place; the earliest occurrence of a unit stays. A passage is a run of repeated units
-    with ``least_words`` words or more. Rows repeated under one id count as one document.
+    with ``least_words`` words or more, each next to the same unit as in an earlier place; two
+    letters of a script without blanks count as a word. Rows repeated under one id count as one document.
     NULL and empty texts have no passages; other columns are ignored.
     """
     source = docs.select("doc_id", row_key(docs)["text"].alias("text_hash"), "text")
     kind = source.schema["doc_id"].dataType.simpleString()
     found = source.mapInArrow(_explode, f"doc_id {kind}, text_hash bigint, h1 bigint, h2 bigint, "
-                                        "again boolean, at int, start int, end int, words int")
+                                        "again boolean, pair bigint, pair_again boolean, at int, start int, end int, words int")
     # Written first, so that the join below can split a unit that a third of all texts have.
     shared_dir(docs.sparkSession)
     repeated = (found.groupBy("h1", "h2")
                 .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n").checkpoint())
+    pairs = (found.groupBy("pair").agg(F.min("doc_id").alias("pair_first"),
+                                       F.count(F.lit(1)).alias("n_pair"))
+             .where("n_pair > 1").checkpoint())
     later = (found.join(repeated, ["h1", "h2"])
-             .where("again OR NOT doc_id <=> first").drop("h1", "h2", "again"))
+             .where("again OR NOT doc_id <=> first").drop("h1", "h2", "again")
+             .join(pairs, "pair", "left")
+             .withColumn("joined", F.expr("n_pair IS NOT NULL AND (pair_again OR NOT doc_id <=> pair_first)"))
+             .drop("pair", "pair_again", "pair_first", "n_pair"))
     document = Window.partitionBy("doc_id", "text_hash").orderBy("at")
-    # Repeated rows bring each place more than once: dense_rank counts it once.
-    return (later.withColumn("run", F.col("at") - F.dense_rank().over(document))
+    # Repeated rows bring each place more than once: they do not end a run.
+    step = F.col("at") - F.lag("at").over(document)
+    ends = F.when((step == 0) | (step == 1) & F.col("joined"), 0).otherwise(1)
+    return (later.withColumn("ends", ends).withColumn("run", F.sum("ends").over(document))
             .dropDuplicates(["doc_id", "text_hash", "at"])
             .groupBy("doc_id", "text_hash", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),

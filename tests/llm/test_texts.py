@@ -223,6 +223,13 @@ def test_passages_without_capitals_or_blanks_are_found(spark):
     assert found[1] in low and len(found[1].split()) > 35 and found[3] in han[1] and len(found[3]) > 120
 
 
+def test_known_words_in_a_new_order_are_no_passage(spark):
+    names = words(80, 60).title().split()
+    texts = [" ".join(names), " ".join(names[::-1]), " ".join(names)]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.start, r.end) for r in found] == [(2, 0, len(texts[0]))]
+
+
 def test_license_notices_are_found_with_their_share(spark):
     (_, apache), mit = licenses.NOTICES[0], licenses.NOTICES[9][1]
     nearly = mit.replace("restriction", "limit")
