@@ -53,7 +53,8 @@ def _distinct(words: list[bytes], window: int = 200) -> float:
     """Share of distinct words, averaged over windows so that long texts compare with short ones."""
     if len(words) <= window:
         return len(set(words)) / len(words)
-    shares = [len(set(words[i:i + window])) / window for i in range(0, len(words) - window + 1, window)]
+    starts = [*range(0, len(words) - window, window), len(words) - window]  # the last window ends with the text
+    shares = [len(set(words[i:i + window])) / window for i in starts]
     return sum(shares) / len(shares)
 
 

@@ -278,6 +278,12 @@ def test_shards_are_even_gapless_and_rewritten(spark, tmp_path):
     assert sorted((r.doc_id, r.shard) for r in out.collect()) == sorted((r.doc_id, r.shard) for r in rows)
 
 
+def test_distinct_words_are_counted_to_the_end_of_the_text():
+    text = " ".join([*map(str, range(200)), *["same"] * 150])
+    at = quality_gam.FEATURES.index("distinct_words")
+    assert quality_gam.features(text)[at] == pytest.approx((1 + 51 / 200) / 2)
+
+
 def test_quality_model_learns_single_and_paired_features():
     rng = np.random.default_rng(2)
     values = rng.random((4000, 4))
