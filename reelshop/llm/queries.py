@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelshop.llm import (bpe, decontaminate, fertility, language, licenses, line_spread, passages,
-                          quality_gam, resharding, simhash)
+from reelshop.llm import (bpe, decontaminate, fertility, filter_audit, language, licenses, line_spread,
+                          passages, quality_gam, resharding, simhash, vector_codes)
 from reelshop.llm.labelled import bounded_sample
 
 
@@ -112,3 +113,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: SimHash fingerprints at most two bits apart."""
     return simhash.near_duplicates(_documents(spark, data_dir)).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove at each step of every order in which they could run, by
+    language, so that redundant and costly filters show."""
+    return filter_audit.interactions(filter_audit.failure_counts(
+        _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the error of each and of its label, and a digest of
+    the codebooks that restore them."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    entries = ",".join(str(x) for book in books for x in book.ravel())
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
