@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelshop.llm import (bpe, decontaminate, fertility, filter_audit, language, licenses, line_spread,
-                          passages, quality_gam, resharding, simhash, vector_codes)
+                          ngram_join, passages, quality_gam, resharding, simhash, vector_codes)
 from reelshop.llm.labelled import bounded_sample
 
 
@@ -130,3 +130,8 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_codes.with_label_errors(codes).select(
         "vec_id", "code", "error", "label_error",
         F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share four fifths of their five-word runs, however each was edited."""
+    return ngram_join.similar_groups(_documents(spark, data_dir))
