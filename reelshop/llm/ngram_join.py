@@ -12,7 +12,6 @@ not lead to all their pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -31,10 +30,11 @@ SKETCH_BITS = 20
 PIECE = 1 << 14
 #: Members of a group that are compared with one of them before all pairs are.
 STAR_ROWS = 1000
-#: All pairs are compared at once when they are fewer than this many times the rows they come from.
-MOST_PAIRS = 8
-#: Rows (of at most five numbers) that may be sent to every task; larger tables are joined by shuffle.
-MOST_BROADCAST = 500_000
+#: All pairs are compared at once when they are no more than this many times the rows they come from,
+#: or when comparing with chosen documents has not halved them.
+MOST_PAIRS = 1
+#: Numbers that a table sent to every task may hold; larger tables are joined by shuffle.
+MOST_BROADCAST = 2_500_000
 
 
 def ngrams(text: str | None, n: int) -> np.ndarray:
@@ -55,7 +55,7 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
 
 def _shuffled(hashes: np.ndarray, order: int) -> np.ndarray:
     """The hashes' ranks in one of many random orders."""
-    x = hashes + np.uint64(order + 1) * np.uint64(0x9E3779B97F4A7C15)
+    x = hashes + np.uint64((order + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -95,27 +95,37 @@ def _frequencies(source: DataFrame, n: int) -> np.ndarray:
     return np.where(over > 1, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8)
 
 
-def _sets(n: int, least: int, classes: np.ndarray):
-    """Per document the size and digest of its set and its prefixes in three orders."""
+def _sized(texts: pa.Array, n: int) -> tuple[list[np.ndarray], list[pa.Array]]:
+    """The texts' sets, and columns with the two halves of each set's digest and its size."""
+    members = [ngrams(text.as_py(), n) for text in texts]
+    h1, h2 = np.frombuffer(b"".join(xxhash.xxh3_128_digest(m.tobytes()) for m in members), "<i8").reshape(-1, 2).T
+    return members, [pa.array(h1), pa.array(h2), pa.array([len(m) for m in members], pa.int64())]
+
+
+def _digests(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
-            sizes, digests, prefixes = [], [], ([], [], [])
-            for text in batch["text"]:
-                members = ngrams(text.as_py(), n)
-                sizes.append(len(members))
-                digests.append(xxhash.xxh3_128_digest(members.tobytes()))
-                length = len(members) + (-len(members) * least // 100) + (len(members) > 0)
-                frequent = classes[members >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)
+            yield pa.record_batch([batch["doc_id"], *_sized(batch["text"], n)[1]], names=["doc_id", "h1", "h2", "n"])
+    return run
+
+
+def _prefixes(n: int, least: int, classes: np.ndarray):
+    """Each set with its prefixes in three orders; of the last two, 16 bits a member are enough to filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_parts(batches):
+            members, columns = _sized(batch["text"], n)
+            prefixes = ([], [], [])
+            for held in members:
+                length = len(held) + (-len(held) * least // 100) + (len(held) > 0)
+                frequent = classes[held >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)
                 for order, found in enumerate(prefixes):
-                    rank = frequent | _shuffled(members, order) >> np.uint64(8)
-                    found.append(members[np.argsort(rank)[:length]])
-            h1, h2 = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+                    rank = frequent | _shuffled(held, order) >> np.uint64(8)
+                    found.append(held[np.argsort(rank)[:length]])
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes[0]])]).astype(np.int32)
             flat = [np.concatenate(p) for p in prefixes]
             yield pa.record_batch([
-                batch["doc_id"], batch["text_hash"], pa.array(h1), pa.array(h2), pa.array(sizes, pa.int64()),
-                pa.ListArray.from_arrays(ends, flat[0].view(np.int64)),
-                *(pa.ListArray.from_arrays(ends, (p >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                batch["doc_id"], batch["text_hash"], *columns, pa.ListArray.from_arrays(ends, flat[0].view(np.int64)),
+                *(pa.ListArray.from_arrays(ends, (p >> np.uint64(48)).astype(np.uint16).view(np.int16))
                   for p in flat[1:])],
                 names=["doc_id", "text_hash", "h1", "h2", "n", "first", "second", "third"])
     return run
@@ -123,7 +133,7 @@ def _sets(n: int, least: int, classes: np.ndarray):
 
 def _sent(table: DataFrame) -> DataFrame:
     """A written table, marked to be sent to every task if it is small."""
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
+    return F.broadcast(table) if table.count() * len(table.columns) <= MOST_BROADCAST else table
 
 
 def _may_link(least: int) -> Column:
@@ -167,7 +177,7 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
     held = nodes.select("node", "n", F.posexplode("first").alias("at", "member"))
     shared = held.groupBy("member").agg(F.count(F.lit(1)).alias("m")).where("m > 1").drop("m").checkpoint()
     live = held.join(_sent(shared), "member").withColumn("root", F.col("node")).checkpoint()
-    links, merged = None, True
+    links, before = None, float("inf")
     for turn in count():
         # Only members held by documents that are not linked yet can lead to new links.
         groups = (live.groupBy("member", "root").agg(F.count(F.lit(1)).alias("c"))
@@ -178,7 +188,8 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
         if not pairs:
             return links
         live = live.join(_sent(groups.select("member", "m").checkpoint()), "member").checkpoint()
-        everything = pairs <= most_pairs * rows or not merged
+        everything = pairs <= most_pairs * rows or 2 * pairs > before
+        before = pairs
         if everything:
             x, y = live.alias("x"), live.alias("y")
             candidates = (x.join(y, F.col("x.member") == F.col("y.member"))
@@ -188,7 +199,6 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
         else:
             candidates = _stars(live, least, turn)
         found = _verify(docs, nodes, candidates, n, least)
-        merged = not found.isEmpty()
         links = found if links is None else links.union(found)
         if everything:
             return links
@@ -226,10 +236,9 @@ def similar_groups(docs: DataFrame, n: int = 5, least: int = 80, most_pairs: flo
     shared_dir(docs.sparkSession)
     source = docs.select("doc_id", row_key(docs)["text"].alias("text_hash"), "text")
     kind = dict(source.dtypes)["doc_id"]
-    sets = source.mapInArrow(_sets(n, least, _frequencies(source, n)), (
+    nodes = (source.mapInArrow(_prefixes(n, least, _frequencies(source, n)), (
         f"doc_id {kind}, text_hash bigint, h1 bigint, h2 bigint, n bigint, first array<bigint>, "
-        "second array<int>, third array<int>")).checkpoint()
-    nodes = (sets.where("n > 0").groupBy("h1", "h2")
+        "second array<smallint>, third array<smallint>")).where("n > 0").groupBy("h1", "h2")
              .agg(F.min("doc_id").alias("lowest"), F.first(F.struct(
                  F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("text")).alias("key"),
                  "n", "first", "second", "third")).alias("s"))
@@ -243,5 +252,7 @@ def similar_groups(docs: DataFrame, n: int = 5, least: int = 80, most_pairs: flo
     lowest = found.groupBy("root").agg(F.min("lowest").alias("component_id"))
     # Written first, so that the join below can split a set that a third of all documents have.
     known = found.join(lowest, "root").select("h1", "h2", "component_id").checkpoint()
-    return (sets.select("doc_id", "n", "h1", "h2").join(known, ["h1", "h2"], "left")
+    # Digests are computed again: that costs less than to keep a row of every document on disk.
+    return (source.select("doc_id", "text").mapInArrow(_digests(n), f"doc_id {kind}, h1 bigint, h2 bigint, n bigint")
+            .join(known, ["h1", "h2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
