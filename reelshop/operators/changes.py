@@ -222,20 +222,26 @@ def _paid_lines(pays: DataFrame, consolidated_lines: DataFrame, products: DataFr
 def consume_inventory(products: DataFrame, consolidated_lines: DataFrame, pays: DataFrame) -> DataFrame:
     """Products' stock and sales after every payment took its lines' quantities."""
     per_order = pays.groupBy("orderid").agg(F.count(F.lit(1)).alias("_times"))
-    used = (consolidated_lines.select("orderid", "prod_id", "quantity")
-            .join(per_order, "orderid")
-            .groupBy("prod_id").agg(F.sum(F.col("quantity") * F.col("_times")).cast("bigint").alias("_used")))
-    j = products.join(used, "prod_id", "left")
+    return take_units(products, consolidated_lines.select("orderid", "prod_id", "quantity")
+                      .join(per_order, "orderid")
+                      .select("prod_id", (F.col("quantity") * F.col("_times")).alias("qty")))
+
+
+def take_units(products: DataFrame, units: DataFrame) -> DataFrame:
+    """Products' stock and sales after ``units(prod_id, qty)`` were sold; a NULL one stays NULL."""
+    used = units.groupBy("prod_id").agg(F.sum("qty").cast("bigint").alias("_used"))
     used_or_0 = F.coalesce(F.col("_used"), F.lit(0))
-    return j.select("prod_id",
-                    F.when(F.col("stock").isNotNull(), F.col("stock") - used_or_0).alias("stock"),
-                    F.when(F.col("stock").isNotNull(), F.col("sales") + used_or_0)
-                    .otherwise(F.col("sales")).alias("sales"))
+    return products.join(used, "prod_id", "left").select(
+        "prod_id", (F.col("stock") - used_or_0).alias("stock"), (F.col("sales") + used_or_0).alias("sales"))
 
 
 def stockout_alerts(products: DataFrame, consolidated_lines: DataFrame, pays: DataFrame) -> DataFrame:
     """(seq, prod_id, alert_ts) whenever a payment leaves a product's stock at exactly 0."""
-    taken = _paid_lines(pays, consolidated_lines, products)
+    return alerts_of(products, _paid_lines(pays, consolidated_lines, products))
+
+
+def alerts_of(products: DataFrame, taken: DataFrame) -> DataFrame:
+    """Stock alerts of payments that took ``taken(seq, ts, prod_id, qty)``, a row per payment and product."""
     running = running_sum(taken, ["prod_id"], "seq", "qty", "_taken")
     start = products.where(F.col("stock").isNotNull()).select("prod_id", "stock")
     return (running.join(start, "prod_id")

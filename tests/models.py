@@ -168,9 +168,10 @@ def settle(customers, orders, lines, products, changes):
         date[oid] = c["ts"].date()
         hit = set()
         for (pid, _), q in merged[oid].items():
+            if sales.get(pid) is not None:
+                sales[pid] += q
             if stock.get(pid) is not None:
                 stock[pid] -= q
-                sales[pid] = None if sales[pid] is None else sales[pid] + q
                 hit.add(pid)
         for pid in hit:
             if stock[pid] == 0:
@@ -252,3 +253,69 @@ def replay_users(requests, start=None, methods=None):
             ok = name in users
         outcomes[r["seq"]] = "OK" if ok else "KO"
     return outcomes, users
+
+
+def replay_shop(t, changes):
+    """All valid changes in seq order, each on what the earlier ones left: orders, lines and the rest by key."""
+    orders = {o["orderid"]: dict(o, charged=Decimal(0)) for o in t["shoporders"]}
+    totals = filled_totals(t["shoporders"], t["orderdetail"])
+    lines = defaultdict(list)
+    for r in t["orderdetail"]:
+        price = None if r["price"] is None else Decimal(str(r["price"]))
+        lines[r["orderid"]].append([r["prod_id"], price, r["quantity"]])
+    for oid, o in orders.items():
+        if o["netamount"] is None:
+            priced = [p * q for _, p, q in lines[oid] if p is not None]
+            o["netamount"] = sum(priced) if priced else None
+        o["totalamount"] = totals[oid]
+    products = {p["prod_id"]: [p["stock"], p["sales"]] for p in t["products"]}
+    customers = {c["customerid"]: [c["loyalty"], Decimal(str(c["balance"])), c["promo"]] for c in t["customers"]}
+    alerts, rejected = [], []
+
+    def amounts(oid, empty):
+        o = orders[oid]
+        priced = [p * q for _, p, q in lines[oid] if p is not None]
+        s = sum(priced) if priced else empty
+        o["netamount"] = None if s is None else rnd(Decimal(s), 2)
+        o["totalamount"] = None if s is None or o["tax"] is None else rnd(s * (1 + Decimal(str(o["tax"])) / 100), 2)
+
+    for c in changes:
+        before, after = c["before"], c["after"]
+        if c["source"] == "orderdetail":
+            if c["op"] in "ud":
+                lines[before["orderid"]] = [r for r in lines[before["orderid"]] if r[0] != before["prod_id"]]
+            if c["op"] in "cu":
+                price = None if after.get("price") is None else rnd(Decimal(after["price"]), 6)
+                lines[after["orderid"]] = [r for r in lines[after["orderid"]] if r[0] != after["prod_id"]] + [
+                    [after["prod_id"], price, after["quantity"]]]
+            for oid in {i["orderid"] for i in (before, after) if i is not None} & orders.keys():
+                amounts(oid, 0)
+        elif c["source"] == "customers" and after is not None:
+            cid, promo = after["customerid"], after.get("promo")
+            if cid in customers:
+                customers[cid][2] = promo
+            for oid, o in orders.items():
+                if o["customerid"] == cid and o["status"] is None and lines[oid]:
+                    for r in lines[oid]:
+                        r[1] = None if r[1] is None or promo is None else rnd(r[1] * (1 - Decimal(promo) / 100), 2)
+                    amounts(oid, None)
+        elif c["source"] == "orders":
+            oid, status = (after or before)["orderid"], (after or {}).get("status")
+            if status == "Paid" and (oid not in orders or orders[oid]["totalamount"] is None):
+                rejected.append((c["seq"], oid, "null total" if oid in orders else "missing order"))
+            elif oid in orders:
+                o = orders[oid]
+                o["status"] = status
+                if status == "Paid":
+                    o["orderdate"] = c["ts"].date()
+                    o["charged"] += Decimal(str(o["totalamount"]))
+                    for pid, _, q in lines[oid]:
+                        if pid in products:
+                            stock, sales = products[pid]
+                            products[pid] = [None if stock is None else stock - q, None if sales is None else sales + q]
+                    alerts += [(c["seq"], pid) for pid in {r[0] for r in lines[oid]} if products.get(pid, [1])[0] == 0]
+                    if o["customerid"] in customers:
+                        cust, total = customers[o["customerid"]], Decimal(str(o["totalamount"]))
+                        cust[0] += int((total * Decimal("0.05")).to_integral_value(rounding=ROUND_FLOOR))
+                        cust[1] = rnd(cust[1] - total, 3)
+    return orders, lines, products, customers, sorted(alerts), sorted(rejected)

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from reelshop.operators import changes as C
 from reelshop.plans import changes as P
 from reelshop.plans import people
 from tests import models
@@ -84,3 +85,37 @@ def test_user_replay_matches_sequential_model(spark, shop, out_dir):
     assert final == users
     stored = {r.seq: r.outcome for r in spark.read.parquet(out_dir + "/outcomes").collect()}
     assert stored == outcomes
+
+
+def test_null_stock_and_null_sales_change_separately(spark):
+    products = spark.createDataFrame([(1, 5, None), (2, None, 7), (3, None, None), (4, 1, 1)],
+                                     "prod_id bigint, stock bigint, sales bigint")
+    units = spark.createDataFrame([(1, 2), (2, 2), (3, 2), (9, 2)], "prod_id bigint, qty bigint")
+    assert sorted(tuple(r) for r in C.take_units(products, units).collect()) == [
+        (1, 3, None), (2, None, 9), (3, None, None), (4, 1, 1)]
+
+
+def test_replay_of_all_sources_matches_sequential_model(spark, shop, out_dir):
+    d, t, valid, _ = shop
+    orders, lines, products, customers, alerts, rejected = models.replay_shop(t, valid)
+    got = {r.orderid: r[1:] for r in P.replay_shop_changes(spark, d, out_dir).collect()}
+    assert {k: (s, day, dec(net), dec(total), dec(paid)) for k, (s, day, net, total, paid) in got.items()} == {
+        k: (o["status"], o["orderdate"], dec(o["netamount"]), dec(o["totalamount"]), o["charged"])
+        for k, o in orders.items()}
+
+    def stored(table):
+        return spark.read.parquet(f"{out_dir}/{table}").collect()
+
+    def key(row):
+        return tuple((x is None, x or 0) for x in row)
+
+    assert sorted(((r.orderid, r.prod_id, dec(r.price), r.quantity) for r in stored("orderdetail")), key=key) == sorted(
+        ((o, *r) for o, held in lines.items() for r in held), key=key)
+    assert {r.prod_id: [r.stock, r.sales] for r in stored("inventory")} == products
+    assert {r.customerid: [r.loyalty, r.balance, dec(r.promo)] for r in stored("customers")} == {
+        k: [a, b, dec(c)] for k, (a, b, c) in customers.items()}
+    assert sorted((r.seq, r.prod_id) for r in stored("alerts")) == alerts
+    assert sorted((r.seq, r.orderid, r.reason) for r in stored("rejected_payments")) == rejected
+    stats = models.rating_stats(t["movies"], t["ratings"], valid)
+    assert {r.movieid: r.ratingcount for r in stored("movies")} == {k: n for k, (_, n) in stats.items()}
+    assert stored("quarantined") and stored("ratings")

@@ -6,7 +6,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from reelshop.operators import changes as C
+from reelshop.operators import replay as R
 from reelshop.operators import users as U
+from reelshop.operators.pricing import fill_order_amounts
 from tests import models
 
 LINE = "struct<orderid:bigint,prod_id:bigint,price:decimal(18,6),quantity:int>"
@@ -61,3 +63,46 @@ def test_user_replay_equals_one_at_a_time(spark, log):
     final, got = U.replay(U.commands(df))
     assert {r.seq: r.outcome for r in got.collect()} == outcomes
     assert {r.username: json.loads(r.doc) for r in final.collect()} == users
+
+
+money = st.integers(0, 5000).map(lambda c: Decimal(c) / 1000)
+event = st.one_of(
+    st.tuples(st.just("orderdetail"), st.sampled_from("cud"), st.tuples(orders_ids, products), st.fixed_dictionaries(
+        {"orderid": orders_ids, "prod_id": products, "price": st.one_of(st.none(), money.map(float)),
+         "quantity": st.integers(0, 4)})),
+    st.tuples(st.just("orders"), st.sampled_from("ud"), st.none(), st.fixed_dictionaries(
+        {"orderid": st.integers(1, 4), "status": st.sampled_from([None, "Paid", "Shipped"])})),
+    st.tuples(st.just("customers"), st.just("u"), st.none(), st.fixed_dictionaries(
+        {"customerid": st.integers(1, 2), "promo": st.sampled_from([None, 0, 10, 33.33])})))
+
+
+@settings(slow, max_examples=10)
+@given(base=st.lists(line, max_size=6), feed=st.lists(event, min_size=10, max_size=40))
+def test_replay_of_all_sources_equals_one_at_a_time(spark, base, feed):
+    orders = [(o, 1 + o // 3, dt.date(2020, 1, 1), None if o == 1 else "Paid", None if o == 3 else Decimal(21), None, None)
+              for o in (1, 2, 3)]
+    log = []
+    for seq, (source, op, old, new) in enumerate(feed, 1):
+        before = {"orderid": old[0], "prod_id": old[1]} if old else new
+        log.append({"seq": seq, "ts": dt.datetime(2024, 1, 1 + seq % 28), "source": source, "op": op,
+                    "before": None if op == "c" else json.dumps(before), "after": None if op == "d" else json.dumps(new)})
+    names = ("orderid", "customerid", "orderdate", "status", "tax", "netamount", "totalamount")
+    lines = [dict(zip(("orderid", "prod_id", "price", "quantity"), r)) for r in base]
+    valid, _ = models.split(log)
+    want, want_lines, *_, rejected = models.replay_shop(
+        {"shoporders": [dict(zip(names, o)) for o in orders], "orderdetail": lines, "products": [], "customers": []}, valid)
+
+    feed_df = C.classify_changes(spark.createDataFrame(
+        [tuple(c.values()) for c in log], "seq bigint, ts timestamp, source string, op string, before string, after string"))
+    lines_df = spark.createDataFrame(base, "orderid bigint, prod_id bigint, price decimal(18,6), quantity int")
+    filled = fill_order_amounts(spark.createDataFrame(orders, ORDERS), lines_df)
+    steps = R.order_steps(filled, *(C.typed_changes(feed_df, s) for s in ("orderdetail", "orders")),
+                          C.promo_changes(C.typed_changes(feed_df, "customers")))
+    replayed = R.replay_orders(filled, lines_df, steps).cache()
+    got = {r.orderid: (r.status, r.orderdate, r.netamount, r.totalamount, r.charged)
+           for r in R.replayed_orders(filled, replayed).collect()}
+    assert got == {k: (o["status"], o["orderdate"], o["netamount"], o["totalamount"], o["charged"]) for k, o in want.items()}
+    assert sorted(map(repr, ((r.orderid, r.prod_id, None if r.price is None else float(r.price), r.quantity)
+                             for r in R.replayed_lines(lines_df, steps, replayed).collect()))) == sorted(
+        map(repr, ((o, p, None if c is None else float(c), q) for o, held in want_lines.items() for p, c, q in held)))
+    assert sorted((r.seq, r.orderid, r.status) for r in replayed.where("kind = 'rejected'").collect()) == sorted(rejected)
