@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ import regex
 import tiktoken
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: A block is closed at this many distinct pieces or characters, which bounds a task's memory.
 BLOCK_PIECES = 200_000
 BLOCK_CHARS = 8 << 20
+BLOCK_ROWS = 50_000
 #: Distinct pieces whose ids a task remembers before it starts afresh.
 REMEMBERED = 300_000
 
@@ -72,7 +75,8 @@ class _Numbers(dict):
 class Block:
     """Documents whose pieces are numbered together."""
 
-    def __init__(self):
+    def __init__(self, place: int):
+        self.place = place
         self.pieces = _Numbers()
         self.doc_ids: list = []
         self.numbers: list[bytes] = []
@@ -85,9 +89,12 @@ class Block:
         self.size += len(text)
 
     def key(self) -> int:
-        """A hash of the pieces in order: blocks with equal keys number pieces alike."""
+        """A hash of the block's place in the table and of its pieces in order.
+
+        Blocks of equal texts have keys of their own, so that they spread over tasks.
+        """
         text = "\1".join(self.pieces).encode("utf-8", "surrogatepass")
-        return int(np.uint64(xxhash.xxh64_intdigest(text, len(self.pieces))).astype(np.int64))
+        return int(np.uint64(xxhash.xxh64_intdigest(text, self.place)).astype(np.int64))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -109,13 +116,16 @@ def gather(values: np.ndarray, first: np.ndarray, size: np.ndarray, chosen: np.n
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    block = Block()
+    context = TaskContext.get()
+    places = count((context.partitionId() if context else 0) << 32)
+    block = Block(next(places))
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             block.add(doc_id, text.as_py() or "")
-            if len(block.pieces) >= BLOCK_PIECES or block.size >= BLOCK_CHARS:
+            if (len(block.pieces) >= BLOCK_PIECES or block.size >= BLOCK_CHARS
+                    or len(block.doc_ids) >= BLOCK_ROWS):
                 yield block
-                block = Block()
+                block = Block(next(places))
     if block.doc_ids:
         yield block
 

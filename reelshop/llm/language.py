@@ -7,13 +7,13 @@ is left to machines that saw nothing else.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from reelshop.llm.rows import text_parts
@@ -31,7 +31,7 @@ FAMILIES = {
 WIDTH = 2048
 EPOCHS = 12
 PENALTY = 1e-4
-_letter = re.compile(r"[^\W\d_]")
+_letter = regex.compile(r"\p{L}")
 
 
 def family_of(lang: str) -> str:

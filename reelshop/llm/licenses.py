@@ -44,6 +44,23 @@ _GNU = {"GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"),
 NOTICES += [(name, text.replace("GNU ", f"GNU {kind}").replace("version 3", f"version {version}"))
             for name, (kind, version) in _GNU.items() if name != "GPL-3.0"
             for text in (NOTICES[6][1], NOTICES[7][1])]
+#: What verbatim license texts begin with or grant.
+NOTICES += [
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+            "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+            "and/or sell copies of the Software"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+]
 
 
 def _gnu_words(kind: str, version: str) -> str:
@@ -60,6 +77,8 @@ TELLING = {name: _gnu_words(*words) for name, words in _GNU.items()} | {
     "BSD-3-Clause": "^(?!.*advertising materials mentioning).*endorse or promote",
     "BSD-4-Clause": "advertising materials mentioning.*endorse or promote",
     "BSD": "^(?!.*(?:endorse or promote|binary form must reproduce))"}
+#: Windows of one document that are cut out at a time.
+WINDOWS = 64
 #: Words after a notice's beginning in which its telling words stand.
 REACH = 180
 SHINGLE = 5
@@ -117,16 +136,19 @@ def find_licenses(docs: DataFrame, templates: DataFrame, least_share: float = 0.
     if total > MOST_SHINGLES:
         raise ValueError(f"{total} template shingles; search at most {MOST_SHINGLES} at a time")
     places = known.select(F.size("run").alias("length"), F.posexplode("run").alias("offset", "shingle"))
-    shingled = docs.select("doc_id", row_key(docs).alias("row_key"), _shingles(F.col("text")).alias("run"))
-    hits = (shingled.select("row_key", F.posexplode("run").alias("at", "shingle"))
+    source = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
+    hits = (source.select("row_key", F.posexplode(_shingles(F.col("text"))).alias("at", "shingle"))
             .join(F.broadcast(places), "shingle")
             .groupBy("row_key").agg(F.collect_set(F.struct(
                 F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")).alias("windows"))
             .select(F.col("row_key.id").alias("hit_id"), F.col("row_key.text").alias("hit_text"), "windows")
             .checkpoint())
-    key = row_key(docs)
-    windows = (docs.join(hits, key["id"].eqNullSafe(F.col("hit_id")) & (key["text"] == F.col("hit_text")))
-               .select("doc_id", _shingles(docs["text"]).alias("run"), _words(docs["text"]).alias("words"), "windows")
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("windows") - 1) / WINDOWS)),
+                        lambda i: F.slice("windows", (i * WINDOWS + 1).cast("int"), WINDOWS))
+    windows = (source.join(hits, F.col("row_key.id").eqNullSafe(F.col("hit_id"))
+                           & (F.col("row_key.text") == F.col("hit_text")))
+               .select("doc_id", _shingles(F.col("text")).alias("run"), _words(F.col("text")).alias("words"), "windows")
+               .select("doc_id", "run", "words", F.explode(parts).alias("windows"))
                .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
                    w["start"].alias("start"),
                    F.array_distinct(F.slice("run", w["start"] + 1, w["length"])).alias("held"),

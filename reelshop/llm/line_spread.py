@@ -105,11 +105,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
     found = (lines.join(boilerplate_lines(lines, least_sites), ["k1", "k2"], "left_semi")
              .groupBy("row_key").agg(F.sort_array(F.collect_set("at")).alias("_drop"))
              .select(F.col("row_key.id").alias("_drop_id"), F.col("row_key.text").alias("_drop_text"), "_drop"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_drop_id")) & (
-        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_drop_text")), "left")
-    hit = F.col("_drop").isNotNull()
-    cleaned = F.when(hit, _without_lines(F.when(hit, docs["text"]), F.col("_drop"))).otherwise(docs["text"])
-    order = [cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns]
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_drop_id"]) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["_drop_text"]), "left")
+    hit = found["_drop"].isNotNull()
+    cleaned = F.when(hit, _without_lines(F.when(hit, docs["text"]), found["_drop"])).otherwise(docs["text"])
+    order = [cleaned.alias("text") if c == "text" else docs[f"`{c}`"] for c in docs.columns]
     if removed:
-        order.append(F.coalesce("_drop", F.array().cast("array<int>")).alias(removed))
+        order.append(F.coalesce(found["_drop"], F.array().cast("array<int>")).alias(removed))
     return joined.select(*order)

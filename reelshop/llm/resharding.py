@@ -7,6 +7,9 @@ to each new one; documents then follow it in blocks of their order within the ol
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,12 +133,16 @@ def rewrite(docs: DataFrame, old_shard: str, placed: DataFrame, out_dir: str | N
     changed = (placed.join(whole.withColumn("_whole", F.lit(True)), "old_shard", "left").groupBy("shard")
                .agg(F.countDistinct("old_shard").alias("n"), F.count("_whole").alias("w"),
                     F.count(F.lit(1)).alias("rows")).where("n > 1 OR w < rows").select("shard"))
-    moved = placed.join(changed, "shard", "left_semi").select(
-        F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), F.col("old_shard").alias("_old"),
-        "shard").distinct()
-    crc = F.crc32(F.coalesce(docs["text"], F.lit("")).cast("binary"))
-    (docs.join(moved, docs["doc_id"].eqNullSafe(F.col("_id")) & (crc == F.col("_crc"))
-               & (F.coalesce(docs[old_shard].cast("string"), F.lit("")) == F.col("_old")))
-     .select(*(docs[c] for c in docs.columns if c != "shard"), "shard")
-     .write.partitionBy("shard").parquet(out))
+    key = ["_id", "_crc", "_old"]
+    # Equal rows of one old shard are numbered on both sides, so that each is written once.
+    same = Window.partitionBy(*key).orderBy(F.lit(0))
+    moved = placed.select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), F.col("old_shard").alias("_old"),
+                          F.col("shard").alias("_new")).withColumn("_copy", F.row_number().over(same))
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "shard")).alias("_row"),
+                       docs["doc_id"].alias("_id"), F.crc32(F.coalesce(docs["text"], F.lit("")).cast("binary")).alias("_crc"),
+                       F.coalesce(docs[old_shard].cast("string"), F.lit("")).alias("_old")).withColumn(
+        "_copy", F.row_number().over(same))
+    on = reduce(and_, (rows[c].eqNullSafe(moved[c]) for c in [*key, "_copy"]))
+    (rows.join(moved, on).join(changed.withColumnRenamed("shard", "_new"), "_new", "left_semi")
+     .select("_row.*", F.col("_new").alias("shard")).write.partitionBy("shard").parquet(out))
     return out

@@ -3,11 +3,15 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelshop.llm import (bpe, decontaminate, fertility, language, licenses, line_spread, passages,
                           quality_gam, resharding, simhash)
@@ -256,6 +260,66 @@ def test_sibling_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license_id) for r in rows) == list(enumerate([*texts, "GPL-2.0"]))
 
 
+def test_verbatim_licenses_are_found(spark):
+    # The openings of the published license texts.
+    texts = {
+        "MIT": "MIT License\n\nCopyright (c) 2020 A. Nyone\n\nPermission is hereby granted, free of charge, to any person "
+               "obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the "
+               "Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, "
+               "distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is "
+               "furnished to do so, subject to the following conditions:",
+        "ISC": "ISC License\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without "
+               "fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. "
+                   "<https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies",
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n This version of the GNU Lesser General "
+                    "Public License incorporates the terms and conditions of version 3 of the GNU General Public License",
+        "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright (C) 2007",
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation",
+        "Apache-2.0": "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n--------------",
+    }
+    many = "\n".join([texts["ISC"], words(5, 20)] * 700)
+    docs = (table(spark, [*texts.values(), many]).withColumn("windows", F.lit(1)).withColumn("a.b", F.lit(2)))
+    rows = licenses.find_licenses(docs, licenses.notices(spark)).collect()
+    assert sorted((r.doc_id, r.license_id) for r in rows) == list(enumerate([*texts, "ISC"]))
+
+
+def test_cleaned_texts_keep_columns_of_any_name(spark):
+    page = "\n".join([words(3, 12), "Sign up for our weekly letter"])
+    docs = table(spark, [page] * 30).withColumn("_drop", F.lit(1)).withColumn("_spans", F.lit(1)).withColumn("a.b", F.lit(2))
+    assert line_spread.remove_boilerplate(docs, least_sites=5).columns == docs.columns
+    cut = passages.remove_passages(docs, passages.repeated_passages(docs, 5))
+    assert cut.columns == docs.columns and {r["a.b"] for r in cut.collect()} == {2}
+
+
+def test_flow_moves_no_more_than_any_other():
+    def least_moved(sizes, room, home):
+        """The fewest units moved by any way to send all of ``sizes`` into ``room``."""
+        if not sizes:
+            return 0
+        shares = [x for x in product(*(range(min(sizes[0], r) + 1) for r in room)) if sum(x) == sizes[0]]
+        return min(sum(n for new, n in enumerate(x) if new != home[0])
+                   + least_moved(sizes[1:], [r - n for r, n in zip(room, x)], home[1:]) for x in shares)
+
+    rng = np.random.default_rng(12)
+    for _ in range(40):
+        sizes = [int(x) for x in rng.integers(0, 5, 4)]
+        room = np.bincount(rng.integers(0, 3, sum(sizes)), minlength=3).tolist()
+        home = [int(x) for x in rng.permutation(3)] + [None]
+        flow = resharding.cheapest_flow(sizes, room, home)
+        assert [sum(b for o, _, b in flow if o == i) for i in range(4)] == sizes
+        assert sum(b for o, n, b in flow if n != home[o]) == least_moved(sizes, room, home)
+
+
+def test_repeated_rows_are_rewritten_once_each(spark, tmp_path):
+    docs = table(spark, ["same text"] * 3).drop("shard").withColumn("doc_id", F.lit(1)).withColumn("source", F.lit("x"))
+    docs = reduce(DataFrame.union, [docs] * 10).union(docs.withColumn("doc_id", F.lit(None).cast("int")))
+    placed = resharding.place(docs, "source", 4).cache()
+    out = spark.read.parquet(resharding.rewrite(docs, "source", placed, str(tmp_path / "out")))
+    assert Counter((r.doc_id, r.shard) for r in out.collect()) == Counter((r.doc_id, r.shard) for r in placed.collect())
+
+
 def test_flow_keeps_as_many_bytes_as_any_flow_can():
     sizes, room, home = [50, 10, 30, 7], [30, 30, 37], [0, 1, 2, None]
     flow = resharding.cheapest_flow(sizes, room, home)
@@ -306,10 +370,46 @@ def test_languages_are_told_apart_on_held_out_texts():
     model = language.fit(np.array([language.trigrams(t) for _, t in train]), [lang for lang, _ in train])
     assert model.families.classes == ["germanic", "romance"]
     assert np.mean([model.predict(text(lang))[0] == lang for lang in stems for _ in range(40)]) > 0.97
-    assert model.predict("12 %") == ("und", 0.0)
+    assert model.predict("12 % ² ½") == ("und", 0.0)
 
 
 def test_digests_are_those_of_the_decimal_ids(spark):
     from reelshop.llm.queries import token_digests
     row = token_digests(spark.createDataFrame([(1, [5, 12], b"ab")], "doc_id int, ids array<int>, decoded binary")).first()
     assert row.ids_sha256 == hashlib.sha256(b"5,12").hexdigest() and row.n_tokens == 2
+
+
+def test_passages_equal_a_search_of_all_word_runs(spark):
+    """Every long run that an earlier text has is found, and nothing that no earlier text has."""
+    rng = np.random.default_rng(9)
+    texts = []
+    for i in range(60):
+        parts = [words(3000 + i, int(rng.integers(5, 80)))]
+        for _ in range(int(rng.integers(0, 3)) if texts else 0):
+            source = texts[int(rng.integers(len(texts)))].split()
+            at = int(rng.integers(0, max(1, len(source) - 60)))
+            parts += [" ".join(source[at:at + int(rng.integers(10, 90))]), words(4000 + 10 * i + len(parts), 12)]
+        if i % 9 == 0:
+            parts.append(parts[0])  # a repeat inside one text
+        texts.append("\n".join(parts) if i % 4 == 0 else " ".join(parts))
+    found = defaultdict(set)
+    for r in passages.repeated_passages(table(spark, texts)).collect():
+        before, inside = len(texts[r.doc_id][:r.start].split()), len(texts[r.doc_id][r.start:r.end].split())
+        found[r.doc_id] |= set(range(before, before + inside))
+    seen, couples = set(), set()
+    for i, text in enumerate(texts):
+        tokens = text.split()
+        old = np.zeros(len(tokens), bool)  # words of runs of 50 that stood together before
+        for at in range(len(tokens) - 49):
+            run = tuple(tokens[at:at + 50])
+            if run in seen:
+                old[at:at + 50] = True
+            seen.add(run)
+        for at in found[i]:
+            assert tuple(tokens[at:at + 2]) in couples or at + 1 not in found[i] or tokens.index(tokens[at]) < at
+        couples |= set(zip(tokens, tokens[1:]))
+        begins = np.flatnonzero(old & ~np.append(False, old[:-1]))
+        ends = np.flatnonzero(old & ~np.append(old[1:], False)) + 1
+        for b, e in zip(begins, ends):  # up to a unit at either end may be cut off
+            assert len(found[i] & set(range(b, e))) >= max(25, e - b - 45), (i, b, e)
+    assert sum(map(len, found.values())) > 500
