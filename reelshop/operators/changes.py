@@ -342,3 +342,19 @@ def promo_order_totals(orders: DataFrame, repriced_lines: DataFrame, promos: Dat
     return j.select("orderid",
                     F.when(F.col("_hit"), net).otherwise(F.col("netamount")).alias("netamount"),
                     F.when(F.col("_hit"), total).otherwise(F.col("totalamount")).alias("totalamount"))
+
+
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row that two versions of a table hold in different numbers, with ``delta``, new minus old.
+
+    Rows need no key and may repeat; NULLs are equal. One aggregation compares the versions.
+    """
+    both = old.withColumn("delta", F.lit(-1)).unionByName(new.select(*old.columns).withColumn("delta", F.lit(1)))
+    return both.groupBy(*old.columns).agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+
+def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
+    """The new version of a table: ``old`` with each row added or removed ``delta`` times."""
+    counted = old.withColumn("delta", F.lit(1).cast("bigint")).unionByName(differences)
+    return (counted.groupBy(*old.columns).agg(F.sum("delta").alias("_n")).where("_n > 0")
+            .select(*old.columns, F.explode(F.sequence(F.lit(1), "_n")).alias("_n")).drop("_n"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelshop.functions.columns import year_from_text, year_range
+from reelshop.functions.columns import line_amount, year_from_text, year_range
 
 DEFAULT_STATUSES = (None, "Shipped", "Paid", "Processed")
 
@@ -195,3 +195,39 @@ def movie_rating_stats(movies, ratings) -> DataFrame:
             .select("movieid",
                     F.coalesce(F.col("_sum") / F.col("ratingcount"), F.lit(0.0)).alias("ratingmean"),
                     F.coalesce(F.col("ratingcount"), F.lit(0)).cast("bigint").alias("ratingcount")))
+
+
+def sales_by_country_genre_year(orderdetail, orders, products, movies, moviecountries, moviegenres) -> DataFrame:
+    """Units and revenue per production country, genre and order year, with all subtotals.
+
+    ``all_countries``, ``all_genres`` and ``all_years`` tell a sum over all values from the sales of
+    movies without a country or genre; both have NULL there. Lines are first summed per movie and
+    year; each movie's sum then goes to every row that it belongs to, once.
+    """
+    lines = (orderdetail.join(products.select("prod_id", "movieid"), "prod_id")
+             .join(orders.select("orderid", F.year("orderdate").alias("year")), "orderid"))
+    yearly = (lines.groupBy("movieid", "year")
+              .agg(F.sum("quantity").alias("units"),
+                   F.sum(F.coalesce(line_amount(F.col("price"), F.col("quantity")), F.lit(0))).alias("revenue"))
+              .join(movies.select("movieid"), "movieid", "left_semi"))
+
+    def values(bridge, name):
+        return bridge.groupBy("movieid").agg(F.collect_set(name).alias(f"_{name}"))
+
+    def choices(column):
+        """A struct per value (one NULL if there are none) and one for the sum over all."""
+        some = F.when(F.size(column) > 0, column).otherwise(F.array(F.lit(None).cast("string")))
+        each = F.transform(some, lambda x: F.struct(x.alias("value"), F.lit(False).alias("all")))
+        return F.concat(each, F.array(F.struct(F.lit(None).cast("string").alias("value"), F.lit(True).alias("all"))))
+
+    years = F.array(F.struct(F.col("year").alias("value"), F.lit(False).alias("all")),
+                    F.struct(F.lit(None).cast("int").alias("value"), F.lit(True).alias("all")))
+    empty = F.array().cast("array<string>")
+    rows = (yearly.join(values(moviecountries, "country"), "movieid", "left")
+            .join(values(moviegenres, "genre"), "movieid", "left")
+            .withColumn("c", F.explode(choices(F.coalesce("_country", empty))))
+            .withColumn("g", F.explode(choices(F.coalesce("_genre", empty))))
+            .withColumn("y", F.explode(years)))
+    return (rows.groupBy(F.col("c.value").alias("country"), F.col("g.value").alias("genre"), F.col("y.value").alias("year"),
+                         F.col("c.all").alias("all_countries"), F.col("g.all").alias("all_genres"), F.col("y.all").alias("all_years"))
+            .agg(F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast("decimal(38,6)").alias("revenue")))

@@ -114,3 +114,23 @@ FROM ranked r
 LEFT JOIN people a ON a.movieid = r.movieid AND a.role = 'actor'
 LEFT JOIN people d ON d.movieid = r.movieid AND d.role = 'director'
 """
+
+SALES_BY_COUNTRY_GENRE_YEAR_SQL = """
+WITH sale AS (
+  SELECT ROW_NUMBER() OVER () AS id, p.movieid, CAST(YEAR(o.orderdate) AS INTEGER) AS year, od.quantity AS units,
+         COALESCE(od.price * od.quantity, 0) AS revenue
+  FROM orderdetail od JOIN shoporders o ON o.orderid = od.orderid JOIN products p ON p.prod_id = od.prod_id
+  WHERE p.movieid IN (SELECT movieid FROM movies)),
+placed AS (
+  SELECT s.*, c.country, g.genre
+  FROM sale s LEFT JOIN moviecountries c ON c.movieid = s.movieid LEFT JOIN moviegenres g ON g.movieid = s.movieid),
+flag AS (SELECT * FROM (VALUES (TRUE), (FALSE)) f(v)),
+counted AS (
+  SELECT DISTINCT id, units, revenue, CASE WHEN NOT a.v THEN country END AS country,
+         CASE WHEN NOT b.v THEN genre END AS genre, CASE WHEN NOT c.v THEN year END AS year,
+         a.v AS all_countries, b.v AS all_genres, c.v AS all_years
+  FROM placed, flag a, flag b, flag c)
+SELECT country, genre, year, all_countries, all_genres, all_years, CAST(SUM(units) AS BIGINT) AS units,
+       SUM(revenue) AS revenue
+FROM counted GROUP BY ALL
+"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshop.operators import accounts as A
 from reelshop.operators import profiles as K
 from reelshop.operators import users as U
 from reelshop.session import run_dir, shared_dir
-from reelshop.sources.sinks import read_keyed, write_keyed, write_table
+from reelshop.sources.sinks import read_keyed, write_keyed, write_table, write_version
 from reelshop.sources.tables import ShopTables
 
 
@@ -133,3 +134,26 @@ def get_user_emails(spark: SparkSession, data_dir: str, out_dir: str | None = No
     items = upsert_user_emails(spark, data_dir, out_dir)
     keys = cmds.where(F.col("method") == "GET").select("username")
     return U.get_user_emails(items, keys)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts that share an email and move their orders and ratings to the one that stays.
+
+    Writes the customers, orders, ratings and which account went into which, published together
+    (``sources.sinks.read_version``); returns the customers with their numbers of orders and ratings.
+    """
+    t = ShopTables(spark, data_dir)
+    out = run_dir(spark, "merge_duplicate_customers", out_dir)
+    merges = A.account_merges(t.customers)
+    merged = A.merge_accounts(t.customers, merges)
+    tables = write_version(spark, out, {
+        "customers": merged.drop("accounts"), "merged": merges, "accounts": merged.select("customerid", "accounts"),
+        "shoporders": A.move_rows(t.orders, merges, "customerid"), "ratings": A.move_rows(t.ratings, merges, "user_id")})
+
+    def count(table, key, name):
+        return tables[table].groupBy(F.col(key).alias("customerid")).agg(F.count(F.lit(1)).alias(name))
+
+    return (tables["customers"].join(tables["accounts"], "customerid")
+            .join(count("shoporders", "customerid", "orders"), "customerid", "left")
+            .join(count("ratings", "user_id", "ratings"), "customerid", "left").fillna(0, ["orders", "ratings"])
+            .select("customerid", "accounts", "balance", "loyalty", "orders", "ratings"))

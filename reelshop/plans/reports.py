@@ -72,3 +72,9 @@ def movie_rating_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
     stats = R.movie_rating_stats(t.movies, t.ratings)
     written = write_table(t.movies.join(stats, "movieid", "left"), f"{out}/movies")
     return written.select("movieid", "ratingmean", "ratingcount")
+
+
+def sales_by_country_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue by production country, genre and order year, with all subtotals."""
+    t = ShopTables(spark, data_dir)
+    return R.sales_by_country_genre_year(t.orderdetail, t.orders, t.products, t.movies, t.moviecountries, t.moviegenres)

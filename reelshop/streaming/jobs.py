@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelshop.operators import carts
 from reelshop.operators import changes as C
 from reelshop.operators import profiles as K
 from reelshop.operators import users as U
+from reelshop.operators import visits as V
 from reelshop.operators.migrate import consolidate_order_lines
 from reelshop.operators.pricing import fill_order_amounts
 from reelshop.session import run_dir, shared_dir
@@ -279,6 +281,61 @@ def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _current(spark, f"{out}/profiles", ["key"], base)
 
 
+def visit_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   feed_dir: str | None = None, gap_seconds: int = 1800) -> DataFrame:
+    """Group each visitor's visits into sessions as they arrive; a gap of ``gap_seconds`` ends one.
+
+    A batch joins its visits with the sessions so far of the same visitors, so a late visit may
+    lengthen a session or join two, and no visit is dropped.
+    """
+    out, log, ckpt = _setup(spark, "visit_sessions", out_dir)
+
+    def on_batch(batch, batch_id):
+        new = V.single_visits(log_new_rows(batch, log, batch_id))
+        known = read_current(spark, f"{out}/sessions", ["email"], before=batch_id)
+        if known is not None:
+            new = new.unionByName(known.join(new.select("email").distinct(), "email", "left_semi"))
+        write_keyed(V.merge_sessions(new, gap_seconds), f"{out}/sessions", batch_id, ["email"])
+
+    run_stream(read_feed(spark, data_dir, "visits", feed_dir), ckpt, on_batch)
+    sessions = read_current(spark, f"{out}/sessions", ["email"])
+    if sessions is None:
+        return spark.createDataFrame([], "email string, started timestamp, ended timestamp, n_visits bigint")
+    return sessions.select("email", "started", "ended", "n_visits")
+
+
+def abandoned_cart_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          feed_dir: str | None = None, wait_seconds: int = 7 * 86_400) -> DataFrame:
+    """Alerts for carts that nobody touched for ``wait_seconds`` after something was put in.
+
+    The events of each order are kept. A batch judges the orders that it names again, so late
+    changes may add or withdraw alerts. An alert is due once the feed has passed its time.
+    """
+    out, log, ckpt = _setup(spark, "abandoned_cart_alerts", out_dir)
+    t = ShopTables(spark, data_dir)
+
+    def on_batch(batch, batch_id):
+        events = carts.cart_events(C.classify_changes(log_new_rows(batch, log, batch_id))).persist()
+        hit = events.select("orderid").distinct()
+        known = read_current(spark, f"{out}/events", ["orderid"], before=batch_id)
+        if known is not None:
+            events = events.unionByName(known.join(hit, "orderid", "left_semi"))
+        write_keyed(events, f"{out}/events", batch_id, ["orderid"])
+        now = spark.read.parquet(f"{out}/events/batch={batch_id}")
+        alerts = carts.possible_alerts(t.orders, now, wait_seconds)
+        # An order without alerts has a row of NULLs, which withdraws its earlier ones.
+        write_keyed(hit.join(alerts, "orderid", "left"), f"{out}/alerts", batch_id, ["orderid"])
+        write_batch(events.agg(F.max("ts").alias("ts")), f"{out}/clock", batch_id)
+
+    run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
+    alerts = read_current(spark, f"{out}/alerts", ["orderid"])
+    if alerts is None:
+        return spark.createDataFrame([], "orderid bigint, customerid bigint, last_change timestamp, alert_ts timestamp")
+    now = read_batches(spark, f"{out}/clock").agg(F.max("ts").alias("_now"))
+    return (alerts.join(F.broadcast(now), F.col("alert_ts") < F.col("_now"))
+            .select("orderid", "customerid", "last_change", "alert_ts"))
+
+
 def stream_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          feed_dir: str | None = None) -> DataFrame:
     """Keep user records current as requests arrive; one outcome per request.

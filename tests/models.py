@@ -319,3 +319,57 @@ def replay_shop(t, changes):
                         cust[0] += int((total * Decimal("0.05")).to_integral_value(rounding=ROUND_FLOOR))
                         cust[1] = rnd(cust[1] - total, 3)
     return orders, lines, products, customers, sorted(alerts), sorted(rejected)
+
+
+def sessions(visits, gap):
+    """(email, first, last, n) of each run of visits less than ``gap`` apart."""
+    times = defaultdict(list)
+    for seq, email, ts in sorted({(v["seq"], v["email"], v["ts"]) for v in visits if v["email"] is not None}):
+        times[email].append(ts)
+    found = []
+    for email, seen in times.items():
+        for ts in sorted(seen):
+            if found and found[-1][0] == email and ts - found[-1][2] < gap:
+                found[-1] = (email, found[-1][1], ts, found[-1][3] + 1)
+            else:
+                found.append((email, ts, ts, 1))
+    return found
+
+
+def abandoned_carts(orders, changes, wait):
+    """Alerts (orderid, customerid, last change, alert time), reading every order's changes in time order."""
+    changes = sorted((c for c in changes if c["source"] in ("orders", "orderdetail")), key=lambda c: (c["ts"], c["seq"]))
+    named = defaultdict(list)
+    for c in changes:
+        for oid in {i["orderid"] for i in (c["before"], c["after"]) if i is not None}:
+            named[oid].append(c)
+    found = []
+    for o in orders:
+        status, seen = o["status"], named[o["orderid"]]
+        for c, later in zip(seen, [*seen[1:], None]):
+            if c["source"] == "orders":
+                status = "deleted" if c["op"] == "d" else c["after"].get("status")
+            elif c["op"] in "cu" and c["after"]["orderid"] == o["orderid"] and status is None:
+                due = c["ts"] + wait
+                if (later is None or later["ts"] > due) and changes[-1]["ts"] > due:
+                    found.append((o["orderid"], o["customerid"], c["ts"], due))
+    return found
+
+
+def promotion_sales(orders, totals, changes):
+    """Per promotion: seq, customer, promo, seq of the next one, payments and their sum."""
+    customer = {o["orderid"]: o["customerid"] for o in orders}
+    current, found = {}, []
+    for c in changes:
+        if c["source"] == "customers" and c["op"] in "cu":
+            cid = c["after"]["customerid"]
+            if cid in current:
+                current[cid][3] = c["seq"]
+            current[cid] = [c["seq"], cid, c["after"].get("promo"), None, 0, Decimal(0)]
+            found.append(current[cid])
+        elif c["source"] == "orders" and (c["after"] or {}).get("status") == "Paid":
+            oid = c["after"]["orderid"]
+            if totals.get(oid) is not None and customer[oid] in current:
+                current[customer[oid]][4] += 1
+                current[customer[oid]][5] += Decimal(str(totals[oid]))
+    return found

@@ -1,11 +1,15 @@
 import json
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelshop.operators import accounts as A
 from reelshop.operators import changes as C
 from reelshop.plans import changes as P
 from reelshop.plans import people
+from reelshop.sources.sinks import read_version
 from tests import models
 from tests.conftest import sf_dir
 
@@ -119,3 +123,44 @@ def test_replay_of_all_sources_matches_sequential_model(spark, shop, out_dir):
     stats = models.rating_stats(t["movies"], t["ratings"], valid)
     assert {r.movieid: r.ratingcount for r in stored("movies")} == {k: n for k, (_, n) in stats.items()}
     assert stored("quarantined") and stored("ratings")
+
+
+def test_promotion_sales_match_sequential_model(spark, shop):
+    d, t, valid, _ = shop
+    totals = models.filled_totals(t["shoporders"], t["orderdetail"])
+    want = models.promotion_sales(t["shoporders"], totals, valid)
+    got = [(r.seq, r.customerid, dec(r.promo), r.until_seq, r.payments, r.amount) for r in P.promotion_sales(spark, d).collect()]
+    assert sorted(got) == sorted((a, b, dec(c), *rest) for a, b, c, *rest in want)
+
+
+def test_differences_turn_the_old_lines_into_the_new(spark, shop, out_dir):
+    d, _, _, _ = shop
+    old = spark.read.parquet(f"{d}/orderdetail.parquet")
+    found = P.order_line_differences(spark, d, out_dir=out_dir)
+    changes = C.typed_changes(C.classify_changes(spark.read.parquet(f"{d}/changelog.parquet")), "orderdetail")
+    new, _ = C.apply_row_changes(old, changes, ["orderid", "prod_id"], ["price", "quantity"])
+    applied = C.apply_differences(old, found)
+    assert found.count() and found.where("delta = 0").isEmpty()
+    assert applied.exceptAll(new).isEmpty() and new.exceptAll(applied).isEmpty()
+    assert C.row_differences(new, new).isEmpty()
+    back = C.row_differences(new, old).withColumn("delta", -F.col("delta"))
+    assert back.exceptAll(found).isEmpty() and found.exceptAll(back).isEmpty()
+
+
+def test_merged_accounts_keep_all_orders_ratings_and_money(spark, shop, out_dir):
+    d, t, _, _ = shop
+    groups = defaultdict(list)
+    for c in t["customers"]:
+        email = (c["email"] or "").strip(" ").lower()
+        groups[email or c["customerid"]].append(c)
+    into = {c["customerid"]: max(x["customerid"] for x in group) for group in groups.values() for c in group}
+    want = {max(x["customerid"] for x in group): [len(group), sum(x["balance"] for x in group), sum(x["loyalty"] for x in group), 0, 0]
+            for group in groups.values()}
+    for table, key, at in (("shoporders", "customerid", 3), ("ratings", "user_id", 4)):
+        for r in t[table]:
+            if r[key] in into:
+                want[into[r[key]]][at] += 1
+    got = {r.customerid: list(r[1:]) for r in people.merge_duplicate_customers(spark, d, out_dir).collect()}
+    assert got == want and any(v[0] > 1 for v in got.values())
+    assert A.account_merges(read_version(spark, out_dir, "customers")).isEmpty()
+    assert read_version(spark, out_dir, "shoporders").count() == len(t["shoporders"])

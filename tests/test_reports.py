@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from reelshop.operators import reports as R
 from reelshop.operators import reports_sql as S
 from reelshop.plans import catalogue as C
@@ -122,3 +124,10 @@ def test_integrity_reports_match_sql(spark):
     for sf in ("sf0.01", "odd"):
         assert_same_rows(M.amount_mismatches(spark, sf_dir(sf)).collect(), duck_rows(IS.AMOUNT_MISMATCHES_SQL, sf))
         assert_same_rows(M.status_variants(spark, sf_dir(sf)).collect(), duck_rows(IS.STATUS_VARIANTS_SQL, sf))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_sales_with_subtotals_match_sql(spark, sf):
+    got = P.sales_by_country_genre_year(spark, sf_dir(sf)).collect()
+    assert_same_rows(got, duck_rows(S.SALES_BY_COUNTRY_GENRE_YEAR_SQL, sf))
+    assert len({r[:6] for r in got}) == len(got)

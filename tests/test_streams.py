@@ -1,12 +1,15 @@
+import datetime as dt
 import os
 import tempfile
 
 import pandas as pd
 import pytest
 
+from reelshop.operators import visits as V
 from reelshop.plans import changes, people
 from reelshop.streaming import feed as feed_module
 from reelshop.streaming import jobs as S
+from tests import models
 from tests.conftest import assert_same_rows, sf_dir
 
 
@@ -156,3 +159,32 @@ def test_stream_promos_with_a_late_file(spark):
         got = S.stream_promos(spark, d, feed_dir=feed, out_dir=out)
     expected = changes.apply_promos(spark, d, out_dir=tempfile.mkdtemp(prefix="reelshop-batch-")).collect()
     assert_same_rows(got.collect(), expected)
+
+
+def _aware(rows):
+    """Sorted rows with their times in UTC, however they were read."""
+    return sorted(tuple(x.astimezone(dt.timezone.utc) if isinstance(x, dt.datetime) else x for x in r) for r in rows)
+
+
+def test_sessions_do_not_depend_on_the_order_of_arrival(spark):
+    d = sf_dir("sf0.001")
+    want = models.sessions(models.rows(f"{d}/visits.parquet"), dt.timedelta(minutes=600))
+    after_restart, rerun = _run_in_two_sessions_of_batches(
+        lambda **kw: S.visit_sessions(spark, d, gap_seconds=36_000, **kw), "visits")
+    assert _aware(after_restart) == _aware(rerun) == _aware(want)
+    assert any(n > 1 for *_, n in want)
+    times = [(1, 0), (2, 50), (3, 29), (4, 59), (5, 90)]  # minutes: the third visit joins the first two
+    visits = spark.createDataFrame([("a", dt.datetime(2024, 1, 1, m // 60, m % 60), i) for i, m in times], "email string, ts timestamp, seq int")
+    sessions = V.single_visits(visits.where("seq < 3"))
+    assert V.merge_sessions(sessions, 1800).count() == 2
+    late = V.merge_sessions(V.merge_sessions(sessions, 1800).unionByName(V.single_visits(visits.where("seq > 2"))), 1800)
+    assert sorted((r.ended.minute, r.n_visits) for r in late.collect()) == [(30, 1), (59, 4)]
+
+
+def test_abandoned_carts_match_the_model_across_restart(spark):
+    d = sf_dir("sf0.001")
+    valid, _ = models.split(models.rows(f"{d}/changelog.parquet"))
+    want = models.abandoned_carts(models.rows(f"{d}/shoporders.parquet"), valid, dt.timedelta(days=7))
+    after_restart, rerun = _run_in_two_sessions_of_batches(
+        lambda **kw: S.abandoned_cart_alerts(spark, d, **kw), "changelog")
+    assert _aware(after_restart) == _aware(rerun) == _aware(want) != []
