@@ -30,9 +30,13 @@ SKETCH_BITS = 20
 PIECE = 1 << 14
 #: Members of a group that are compared with one of them before all pairs are.
 STAR_ROWS = 1000
+#: Chosen documents that each is compared with at a time.
+STARS = 4
 #: All pairs are compared at once when they are no more than this many times the rows they come from,
-#: or when comparing with chosen documents has not halved them.
+#: or when comparing with chosen documents has hardly lessened them.
 MOST_PAIRS = 1
+#: Documents of one side of a block of comparisons.
+BLOCK_ROWS = 256
 #: Numbers that a table sent to every task may hold; larger tables are joined by shuffle.
 MOST_BROADCAST = 2_500_000
 
@@ -145,13 +149,20 @@ def _may_link(least: int) -> Column:
 def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, least: int) -> DataFrame:
     """Those of ``pairs(a, b)`` that are similar: their other prefixes meet, and so do enough n-grams."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, members = None, {}
         for batch in batches:
             linked = []
-            for one, other in zip(batch["text_a"], batch["text_b"]):
-                one, other = ngrams(one.as_py(), n), ngrams(other.as_py(), n)
+            for row, (key, a, b) in enumerate(zip(*(batch[c].to_pylist() for c in ("block", "a", "b")))):
+                if key != block:
+                    block, members = key, {}
+                if b is None:
+                    members[a] = ngrams(batch["text"][row].as_py(), n)
+                    continue
+                one, other = members[a], members[b]
                 common = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * common >= least * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                if 100 * common >= least * (len(one) + len(other) - common):
+                    linked.append(row)
+            yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
     def ends(pairs, *columns):
         return pairs.select("a", "b", F.explode(F.array(*(F.struct(F.col(c).alias("node"), *(
@@ -166,10 +177,30 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, least:
     met = (both(nodes.join(_sent(ends(pairs).checkpoint()), "node"), "key", "second", "third")
            .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
            .select("a", "b", "key_a", "key_b").checkpoint())
-    wanted = _sent(ends(met, "key").select("a", "b", "node", F.col("key.id").alias("id"),
-                                           F.col("key.text").alias("hash")).checkpoint())
+    blocks = _blocks(ends(met, "key")).checkpoint()
+    wanted = _sent(blocks.select("block", "node", F.col("key.id").alias("id"), F.col("key.text").alias("hash"))
+                   .distinct().checkpoint())
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("id")) & (docs["text_hash"] == F.col("hash")))
-    return both(texts, "text").mapInArrow(compare, "a bigint, b bigint").checkpoint()
+    rows = texts.select("block", F.col("node").alias("a"), F.lit(None).cast("bigint").alias("b"), "text").union(
+        blocks.where("node = a").select("block", "a", "b", F.lit(None).cast("string")))
+    return (rows.repartition("block").sortWithinPartitions("block", F.asc_nulls_first("b"))
+            .mapInArrow(compare, "a bigint, b bigint").checkpoint())
+
+
+def _blocks(ends: DataFrame) -> DataFrame:
+    """``ends(a, b, node, ...)`` of pairs with the ``block`` in which each pair is compared.
+
+    Documents near each other in the graph of pairs are put together, ``BLOCK_ROWS`` at a time, and a
+    block holds the pairs between two such sets: its texts are sent once, not once per pair.
+    """
+    near = ends.groupBy("node").agg(F.min("a").alias("label"))
+    parts = near.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
+    place = (near.join(parts, "label")
+             .select("node", F.xxhash64("label", F.pmod(F.xxhash64("node"), "parts")).alias("place")).checkpoint())
+    joined = ends
+    for end in "ab":
+        joined = joined.join(_sent(place.withColumnsRenamed({"node": end, "place": f"place_{end}"})), end)
+    return joined.withColumn("block", F.xxhash64(F.least("place_a", "place_b"), F.greatest("place_a", "place_b")))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: float) -> DataFrame | None:
@@ -188,7 +219,7 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
         if not pairs:
             return links
         live = live.join(_sent(groups.select("member", "m").checkpoint()), "member").checkpoint()
-        everything = pairs <= most_pairs * rows or 2 * pairs > before
+        everything = pairs <= most_pairs * rows or pairs > 0.8 * before
         before = pairs
         if everything:
             x, y = live.alias("x"), live.alias("y")
@@ -208,20 +239,21 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
 
 
 def _stars(live: DataFrame, least: int, turn: int) -> DataFrame:
-    """For each document, the one of its groups' chosen documents that it shares the most members with.
+    """For each document a few chosen ones of its groups, those that it shares the most members with.
 
-    Groups are cut into parts of about ``STAR_ROWS``, in a new way each turn, so that no document is
-    compared with an unbounded number of others at once.
+    Groups are cut into parts of about ``STAR_ROWS``, in new ways each turn, and one document of each
+    part is chosen, so that none is compared with an unbounded number of others at once.
     """
-    draw = F.xxhash64("node", F.lit(turn))
-    cut = live.withColumn("part", F.pmod(draw, F.ceil(F.col("m") / STAR_ROWS)))
-    chosen = cut.groupBy("member", "part").agg(F.min(F.struct(draw.alias("draw"), "node", "n", "at", "root")).alias("s"))
-    y = chosen.select("member", "part", "s.*").alias("y")
-    x = cut.alias("x")
-    return (x.join(y, (F.col("x.member") == F.col("y.member")) & (F.col("x.part") == F.col("y.part")))
+    drawn = live.withColumn("cut", F.explode(F.array(*map(F.lit, range(STARS)))))
+    draw = F.xxhash64("node", "cut", F.lit(turn))
+    drawn = drawn.withColumn("part", F.pmod(draw, F.ceil(F.col("m") / STAR_ROWS)))
+    group = ["member", "part", "cut"]
+    chosen = drawn.groupBy(*group).agg(F.min(F.struct(draw.alias("draw"), "node", "n", "at", "root")).alias("s"))
+    x, y = drawn.alias("x"), chosen.select(*group, "s.*").alias("y")
+    return (x.join(y, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in group])
             .where((F.col("x.root") != F.col("y.root")) & _may_link(least))
-            .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("common"))
-            .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")))
+            .groupBy(F.col("x.node").alias("a"), "x.cut", F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("common"))
+            .groupBy("a", "cut").agg(F.max_by("b", F.struct("common", "b")).alias("b")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, n: int = 5, least: int = 80, most_pairs: float = MOST_PAIRS) -> DataFrame:
