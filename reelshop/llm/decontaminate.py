@@ -8,10 +8,14 @@ samples find such windows with a chosen recall, and the exact edit distance deci
 
 Windows are only placed where the document has several of the item's rarest words at about
 the right distances. A passage within the edit budget keeps enough of its words for that.
+In scripts without blanks, pairs of neighbouring letters stand for words. Long items are
+searched for in parts, since their leaked passages are seldom whole.
 """
 
 from __future__ import annotations
 
+import re
+import warnings
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -25,20 +29,41 @@ from reelshop.llm.rows import drop_rows, row_key, text_parts
 
 #: Letters sampled from a walk; more make chance matches rarer and need more repeats.
 SAMPLED = 6
-#: Repeats tried at most when looking for the number that reaches the recall.
-MOST_REPEATS = 96
+#: Numbers of repeats among which the search looks for the recall, fewest first.
+REPEATS = (96, 192, 384)
 #: Of the words that the allowed edits must leave whole, the share that has to be found near
-#: their places before a window is embedded.
-NEEDED_SHARE = 0.5
+#: their places before a window is embedded. The first that reaches the recall is taken.
+NEEDED_SHARES = (0.5, 0.25, 0.0)
+#: Items of more bytes are searched for in parts of at most about this size.
+PART_BYTES = 512
+#: Longer words are cut from their start on, so that a text without any blanks has words too.
+LONGEST_WORD = 64
 _SPOTS = 1 << 15
-#: Benchmark items held by a task at a time; larger benchmarks take several passes.
-ITEMS_PER_PASS = 20_000
-#: Edited copies per item from which recall is measured (fewer for large benchmarks).
+#: Parts of benchmark items held by a task at a time; larger benchmarks take several passes.
+PARTS_PER_PASS = 20_000
+#: Edited copies of items from which recall is measured (fewer for small benchmarks).
 TRIALS = 600
+#: Letters of scripts without blanks (Thai, Lao, Tibetan, Burmese, Khmer, kana and Han), for Spark and as UTF-8 bytes.
+DENSE = r"[\x{0E00}-\x{0FFF}\x{1000}-\x{10BF}\x{1780}-\x{17FF}\x{3000}-\x{9FFF}\x{20000}-\x{3FFFF}]"
+_DENSE = (rb"(?:\xE0[\xB8-\xBF]|\xE1[\x80-\x82\x9E\x9F]|[\xE3-\xE9][\x80-\xBF]|\xF0[\xA0-\xBF][\x80-\xBF])"
+          rb"[\x80-\xBF]")
+_PIECES = re.compile(rb"(?=(%b(?:%b)?))%b|(?:(?!%b)[^ ]){1,%d}" % (_DENSE, _DENSE, _DENSE, _DENSE, LONGEST_WORD))
+_MAYBE_DENSE = re.compile(rb"[\xE0\xE1\xE3-\xE9\xF0]")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").split()
+def plain(text: str | None) -> bytes:
+    """The text in lower case, with single blanks for white space."""
+    return b" ".join((text or "").lower().encode("utf-8", "surrogatepass").split())
+
+
+def words_of(text: bytes) -> tuple[list[bytes], np.ndarray]:
+    """The words of a plain text and where they begin; in scripts without blanks, all pairs of neighbours."""
+    words = text.split()
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    if sizes.max(initial=0) <= LONGEST_WORD and not _MAYBE_DENSE.search(text):
+        return words, np.cumsum(sizes + 1) - sizes - 1
+    found = [(m[1] or m[0], m.start()) for m in _PIECES.finditer(text)]
+    return [w for w, _ in found], np.array([at for _, at in found], np.int64)
 
 
 def edited(text: bytes, edits: int, rng: np.random.Generator) -> bytes:
@@ -76,9 +101,15 @@ class Walks:
 
     def __init__(self, longest: int, repeats: int, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.steps, self.repeats = 3 * longest, repeats
-        self.moves = rng.integers(0, 2, (MOST_REPEATS, 256, self.steps), np.uint8)[:repeats]
-        self.share = np.sort(rng.random((MOST_REPEATS, SAMPLED)), axis=1)[:repeats]
+        self.repeats = repeats
+        self.moves = rng.integers(0, 2, (repeats, 256, 3 * longest), np.uint8)
+        self.share = np.sort(rng.random((repeats, SAMPLED)), axis=1)
+
+    def first(self, repeats: int) -> Walks:
+        """The first of these walks."""
+        fewer = object.__new__(Walks)
+        fewer.repeats, fewer.moves, fewer.share = repeats, self.moves[:repeats].copy(), self.share[:repeats]
+        return fewer
 
     def sample(self, texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
         """``(text, repeat, letter)``: the letters at sampled steps of each text's walks.
@@ -101,53 +132,95 @@ class Walks:
 
 
 class Benchmark:
-    """The items of one pass with their rare words and walk samples."""
+    """The items of one pass, in parts, with the parts' rare words and walk samples."""
 
     def __init__(self, items: list[tuple], max_edits: float, recall: float):
-        rng = np.random.default_rng(11)
         self.ids = [i for i, _ in items]
-        words = [words_of(t) for _, t in items]
-        self.texts = [b" ".join(w) for w in words]
+        self.texts: list[bytes] = []
+        owners, words, places = [], [], []
+        for owner, (_, text) in enumerate(items):
+            text = plain(text)
+            found, at = words_of(text)
+            parts = max(1, -(-len(text) // PART_BYTES))
+            cuts = np.unique(np.searchsorted(at, np.arange(parts) * len(text) / parts)).tolist()
+            known = set()
+            for begin, end in zip(cuts, [*cuts[1:], len(found)]):
+                part = text[at[begin]:at[end] if end < len(found) else None].rstrip() if end > begin else b""
+                if part and part not in known:
+                    known.add(part)
+                    owners.append(owner)
+                    self.texts.append(part)
+                    words.append(found[begin:end])
+                    places.append(at[begin:end] - at[begin])
+        self.owner = np.array(owners, np.int64)
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum((max_edits * self.sizes).astype(np.int64),
-                                [max(0, len(w) - 1) for w in words])
-        self.needed = np.array([max(1, int(NEEDED_SHARE * (len(w) - int(k))))
-                                for w, k in zip(words, self.edits)], np.int64)
+        self.edits = np.minimum((max_edits * self.sizes).astype(np.int64), [max(0, len(w) - 1) for w in words])
+        self._prepare(words, places, recall)
+
+    def _index(self, words: list[list[bytes]], places: list[np.ndarray], share: float) -> None:
+        """Where the rarest words of each part stand, and how many of them a window needs."""
+        self.needed = np.array([max(1, int(share * (len(w) - int(k)))) for w, k in zip(words, self.edits)], np.int64)
         common = Counter(w for ws in words for w in ws)
-        places = defaultdict(list)
-        for item, ws in enumerate(words):
-            starts = np.cumsum([0] + [len(w) + 1 for w in ws])
+        found = defaultdict(list)
+        for part, ws in enumerate(words):
             rare = sorted(range(len(ws)), key=lambda i: (common[ws[i]], -len(ws[i]), i))
-            for i in rare[:int(self.edits[item] + self.needed[item])]:
-                places[ws[i]].append((item, int(starts[i])))
-        self.words = {w: i for i, w in enumerate(places)}
-        flat = [p for ps in places.values() for p in ps]
-        self.first = np.cumsum([0] + [len(p) for p in places.values()])
-        self.place_item, self.place_at = np.array(flat, np.int64).reshape(-1, 2).T
-        self._choose_repeats(recall, rng)
-
-    def _choose_repeats(self, recall: float, rng: np.random.Generator) -> None:
-        """The fewest repeats that find the wanted share of copies edited as much as allowed."""
-        chosen = np.resize(np.arange(len(self.ids)), min(TRIALS, 3 * len(self.ids)))
-        walks = Walks(int(self.sizes.max(initial=1)), MOST_REPEATS)
-        copies = [edited(self.texts[i], int(self.edits[i]), rng)[:self.sizes[i]] for i in chosen]
-        equal = (walks.sample(copies, self.sizes[chosen])
-                 == walks.sample([self.texts[i] for i in chosen], self.sizes[chosen])).all(axis=2)
-        reached = np.maximum.accumulate(equal, axis=1).mean(axis=0) >= recall
-        self.repeats = int(np.argmax(reached)) + 1 if reached.any() else MOST_REPEATS
-        self.walks = Walks(int(self.sizes.max(initial=1)), self.repeats)
-        self.samples = np.concatenate([np.zeros((0, self.repeats, SAMPLED), np.uint8), *(
-            self.walks.sample(self.texts[i:i + 1000], self.sizes[i:i + 1000])
-            for i in range(0, len(self.ids), 1000))])
-
-    def windows(self, words: list[bytes]) -> list[tuple[int, int]]:
-        """Items and the places in the joined words where a window of each may begin."""
+            for i in rare[:int(self.edits[part] + self.needed[part])]:
+                found[ws[i]].append((part, int(places[part][i])))
+        self.words = {w: i for i, w in enumerate(found)}
+        self.first = np.cumsum([0] + [len(p) for p in found.values()])
+        self.place_item, self.place_at = np.array([p for ps in found.values() for p in ps], np.int64).reshape(-1, 2).T
+
+    def _prepare(self, words: list[list[bytes]], places: list[np.ndarray], recall: float) -> None:
+        """Choose the strictest word filter and the fewest repeats that reach the recall.
+
+        It is measured through the whole search: on copies with as many edits as allowed, between
+        other items' texts.
+        """
+        rng = np.random.default_rng(11)
+        chosen = np.resize(np.arange(len(self.texts)), min(TRIALS, 3 * len(self.texts)))
+        around = rng.permutation(chosen)
+        trials = [b" ".join((self.texts[o], edited(self.texts[i], int(self.edits[i]), rng), self.texts[o]))
+                  for i, o in zip(chosen, around)]
+        reached = 0.0
+        for share in NEEDED_SHARES:
+            self._index(words, places, share)
+            found = [(n, start) for n, text in enumerate(trials)
+                     for item, start in self.windows(*words_of(text)) if item == chosen[n]]
+            if len({n for n, _ in found}) < recall * len(trials):
+                continue
+            trial = np.array([n for n, _ in found])
+            item = chosen[trial]
+            texts = [trials[n][s:s + int(self.sizes[i])] for (n, s), i in zip(found, item)]
+            for repeats in REPEATS:
+                walks = Walks(int(self.sizes.max()), repeats)
+                equal = self._near(walks, texts, item)
+                hit = np.zeros((len(trials), repeats), bool)
+                np.logical_or.at(hit, trial, equal)
+                share_found = np.logical_or.accumulate(hit, axis=1).mean(axis=0)
+                reached = max(reached, float(share_found[-1]))
+                if share_found[-1] >= recall:
+                    self.walks = walks.first(int(np.argmax(share_found >= recall)) + 1)
+                    self.samples = np.concatenate([
+                        self.walks.sample(self.texts[i:i + 1000], self.sizes[i:i + 1000])
+                        for i in range(0, len(self.texts), 1000)])
+                    return
+        raise ValueError(f"the search finds {reached:.3f} of the edited copies at most, not {recall}: "
+                         "allow fewer edits or a lower recall")
+
+    def _near(self, walks: Walks, texts: list[bytes], item: np.ndarray) -> np.ndarray:
+        """``(text, repeat)``: whether a text's samples equal those of its item."""
+        return np.concatenate([
+            (walks.sample(texts[i:i + 500], self.sizes[item[i:i + 500]])
+             == walks.sample([self.texts[j] for j in item[i:i + 500]], self.sizes[item[i:i + 500]])).all(axis=2)
+            for i in range(0, len(texts), 500)])
+
+    def windows(self, words: list[bytes], places: np.ndarray) -> list[tuple[int, int]]:
+        """Parts of items and the places in a text where a window of each may begin."""
         number = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         known = np.flatnonzero(number >= 0)
         if len(known) < self.needed.min(initial=1):
             return []
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        at = (np.cumsum(sizes + 1) - sizes - 1)[known]
+        at = places[known]
         number = number[known]
         n = self.first[number + 1] - self.first[number]
         place = np.repeat(self.first[number] - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -185,10 +258,10 @@ class Benchmark:
         place: list[tuple[int, int, int]] = []
         joined: dict[int, bytes] = {}
         for n, text in enumerate(texts):
-            words = words_of(text)
-            windows = self.windows(words)
+            text = plain(text)
+            windows = self.windows(*words_of(text))
             if windows:
-                joined[n] = b" ".join(words)
+                joined[n] = text
                 place += ((n, item, start) for item, start in windows)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for at in range(0, len(place), 2000):
@@ -197,14 +270,15 @@ class Benchmark:
             windows = [joined[n][s:s + int(self.sizes[i])] for n, i, s in part]
             near = (self.walks.sample(windows, self.sizes[item]) == self.samples[item]).all(axis=2).any(axis=1)
             for (n, i, s), close in zip(part, near):
-                known = best.get((n, i))
+                owner = int(self.owner[i])
+                known = best.get((n, owner))
                 if not close or known and known[0] == 0:
                     continue
                 room = int(self.edits[i]) + 1
                 edits = edit_distance_within(
                     self.texts[i], joined[n][max(0, s - room):s + int(self.sizes[i]) + 2 * room])
                 if edits <= self.edits[i] and (not known or edits < known[0]):
-                    best[n, i] = (edits, joined[n].count(b" ", 0, s))
+                    best[n, owner] = (edits, joined[n].count(b" ", 0, s))
         return [(n, i, edits, word) for (n, i), (edits, word) in best.items()]
 
 
@@ -213,16 +287,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.1, re
     """``(doc_id, row_key, item_id, edits, first_word)``: a row per document and leaked item.
 
     ``edits`` single-byte changes, at most ``max_edits`` of the item's length, turn the item
-    into a part of the document. Case and the kind of white space do not count.
+    into a part of the document. Case and the kind of white space do not count. An item of more
+    than ``PART_BYTES`` is cut into even parts, and leaks where a document holds any of them.
     ``recall`` is the share of copies edited that much which the search must find; copies
-    with fewer edits are found more often. Items with fewer than ``least_words`` words cannot
-    be told from chance and are left out. NULL and empty texts hold nothing; repeated rows
-    each get their rows; empty tables give none; other columns are ignored.
+    with fewer edits are found more often. A recall out of reach is an error. Items with fewer
+    than ``least_words`` words cannot be told from chance: they are left out with a warning; in
+    scripts without blanks, four letters count as a word. NULL and empty texts hold nothing;
+    repeated rows each get their rows; empty tables give none; other columns are ignored.
     """
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
-    items = benchmark.select("item_id", "text").where(
-        F.size(F.split(F.trim("text"), "\\s+")) >= least_words).distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    known = benchmark.select("item_id", "text").where(F.trim("text") != "").distinct().withColumn(
+        "long_enough", F.size(F.split(F.trim("text"), "\\s+")) + F.regexp_count("text", F.lit(DENSE)) / 4 >= least_words)
+    parts, short = known.agg(
+        F.sum(F.when(F.col("long_enough"), F.ceil(F.octet_length("text") / PART_BYTES))),
+        F.count_if(~F.col("long_enough"))).first()
+    if short:
+        warnings.warn(f"{short} benchmark items have fewer than {least_words} words and are not searched for")
+    items = known.where("long_enough").drop("long_enough")
+    passes = max(1, -(-(parts or 0) // PARTS_PER_PASS))
     source = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
     kinds = dict(source.dtypes)
     schema = (f"doc_id {kinds['doc_id']}, row_key {kinds['row_key']}, item_id {item_kind}, "

@@ -190,6 +190,39 @@ def test_edited_items_are_found_and_measured(spark):
     assert len(rows) >= 29
 
 
+def test_items_without_blanks_and_long_items_are_found(spark):
+    rng = np.random.default_rng(9)
+    # Random letters made up for the test stand for Chinese, Thai and Japanese text.
+    scripts = [(0x4E00, 0x9000, 50), (0xE01, 0xE2E, 120), (0x3041, 0x3096, 60)]
+    dense = ["".join(map(chr, rng.integers(*limits))) for limits in scripts for _ in range(2)]
+    changed = [text[:20] + "x" + text[21:] for text in dense]
+    book = words(90, 18_000)
+    items = [*enumerate([*dense, book]), (99, "too short")]
+    clean = ["".join(map(chr, rng.integers(low, high, 3000))) for low, high, _ in scripts]
+    docs = table(spark, [f"{clean[i // 2]}{text}{clean[i // 2][:90]}" for i, text in enumerate(changed)]
+                 + [f"{words(91, 40)} {book}", book[5000:9000], *clean, words(92, 3000), "too short"])
+    with pytest.warns(UserWarning, match="1 benchmark items"):
+        found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(7)} | {(7, 6)}
+    assert all(0 < r.edits <= 3 for r in found if r.item_id < 6)
+
+
+def test_recall_holds_through_the_whole_search():
+    rng = np.random.default_rng(12)
+    for n in (8, 40):
+        items = [(i, words(1000 * n + i, n)) for i in range(150)]
+        known = decontaminate.Benchmark(items, 0.1, 0.99)
+        copies = [words(i, 30).encode() + b" " + decontaminate.edited(t, int(k), rng) + b" " + words(i + 500, 30).encode()
+                  for i, (t, k) in enumerate(zip(known.texts, known.edits))]
+        found = known.leaks([c.decode() for c in copies])
+        assert len({i for i, item, *_ in found if i == item}) >= 0.95 * len(items)
+
+
+def test_recall_out_of_reach_is_an_error():
+    with pytest.raises(ValueError, match="lower recall"):
+        decontaminate.Benchmark([(i, words(i, 10)) for i in range(5)], 0.1, 1.01)
+
+
 def test_edit_distance_against_the_plain_recurrence():
     def plain(item, text):
         row = [0] * (len(text) + 1)
