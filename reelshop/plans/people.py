@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelshop.operators import accounts as A
 from reelshop.operators import profiles as K
+from reelshop.operators import recommend as R
 from reelshop.operators import users as U
 from reelshop.session import run_dir, shared_dir
 from reelshop.sources.sinks import read_keyed, write_keyed, write_table, write_version
@@ -157,3 +158,21 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str |
             .join(count("shoporders", "customerid", "orders"), "customerid", "left")
             .join(count("ratings", "user_id", "ratings"), "customerid", "left").fillna(0, ["orders", "ratings"])
             .select("customerid", "accounts", "balance", "loyalty", "orders", "ratings"))
+
+
+def recommend_movies(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 0,
+                     out_dir: str | None = None) -> DataFrame:
+    """Recommend ``k`` movies that they have not rated to every customer who has rated some.
+
+    The model's errors on held-out ratings are written next to the recommendations, as ``errors``.
+    """
+    shared_dir(spark)
+    t = ShopTables(spark, data_dir)
+    out = run_dir(spark, "recommend_movies", out_dir)
+    pairs = R.rating_pairs(t.ratings, t.movies, t.customers)
+    errors = R.held_out_errors(pairs, seed)
+    write_table(spark.createDataFrame(errors, "strength double, error double, plain_error double"), f"{out}/errors")
+    if pairs.isEmpty():
+        return spark.createDataFrame([], "customerid bigint, pos int, movieid bigint, predicted double")
+    strength = min(errors, key=lambda e: e[1])[0] if errors else max(R.STRENGTHS)
+    return write_table(R.recommend(pairs, t.ratings, strength, k, seed), f"{out}/recommendations")
