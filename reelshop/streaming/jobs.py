@@ -16,7 +16,6 @@ from reelshop.operators import changes as C
 from reelshop.operators import profiles as K
 from reelshop.operators import users as U
 from reelshop.operators import visits as V
-from reelshop.operators.migrate import consolidate_order_lines
 from reelshop.operators.pricing import fill_order_amounts
 from reelshop.session import run_dir, shared_dir
 from reelshop.sources.tables import ShopTables
@@ -129,76 +128,75 @@ def stream_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     feed_dir: str | None = None) -> DataFrame:
     """Settle payments as status changes arrive; return the rejected payments.
 
-    When every change of a batch comes after all changes settled so far (file order),
-    the batch continues from the current stock, balances and order states of the keys it
-    touches and writes only those rows. A batch holding an earlier seq than one already
-    settled re-settles the whole logged history and is marked as a full restatement.
+    A batch continues from the current orders, stock and balances of the keys it touches and
+    writes only those rows. If it holds an earlier seq than one already settled, the orders,
+    customers and stock alerts that it touches are settled again from all their changes so
+    far; those of other keys stay as they are. Stock and sales are sums, which a late change
+    adds to like any other.
     """
     out, log, ckpt = _setup(spark, "stream_payments", out_dir)
     t = ShopTables(spark, data_dir)
-
-    def settle_all(batch_id):
-        filled = fill_order_amounts(t.orders, t.orderdetail)
-        history = _typed(logged(spark, log, batch_id), "orders")
-        judged = C.judge_status_changes(filled, history).persist()
-        pays = C.payments(judged)
-        lines = consolidate_order_lines(t.orderdetail)
-        write_keyed(C.stamp_paid_orders(filled, judged), f"{out}/shoporders", batch_id, ["orderid"])
-        write_keyed(C.consume_inventory(t.products, lines, pays), f"{out}/inventory", batch_id, ["prod_id"])
-        write_batch(C.stockout_alerts(t.products, lines, pays), f"{out}/alerts", batch_id)
-        write_keyed(C.charge_customers(t.customers, pays), f"{out}/customers", batch_id, ["customerid"])
-        write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
-        write_batch(spark.createDataFrame([(batch_id,)], "restated int"), f"{out}/restated", batch_id)
-        judged.unpersist()
+    base_products = t.products.select("prod_id", "stock", "sales")
+    base_customers = t.customers.select("customerid", "loyalty", "balance")
+    lines = t.orderdetail.select("orderid", "prod_id", "quantity")
 
     def on_batch(batch, batch_id):
         new = _typed(log_new_rows(batch, log, batch_id), "orders").persist()
-        if comes_late(new, f"{out}/settled", batch_id):
-            settle_all(batch_id)
-            new.unpersist()
-            return
+        late = comes_late(new, f"{out}/settled", batch_id)
         named = (new.select(F.coalesce(F.col("after.orderid"), F.col("before.orderid")).alias("orderid"))
                  .distinct())
         filled = fill_order_amounts(t.orders.join(named, "orderid", "left_semi"),
                                     t.orderdetail.join(named, "orderid", "left_semi"))
-        judged = C.judge_status_changes(filled, new).persist()
+        write_batch(C.judge_status_changes(filled, new), f"{out}/status_changes", batch_id)
+        new.unpersist()
+        # Whether a change applies does not depend on other changes, so it is judged only once.
+        judged = spark.read.parquet(f"{out}/status_changes/batch={batch_id}")
         pays = C.payments(judged)
-        paid = pays.select("orderid").distinct()
-        lines = consolidate_order_lines(t.orderdetail.join(paid, "orderid", "left_semi"))
+        write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
+
         hit_orders = judged.where("applied").select("orderid").distinct()
-        orders_now = _current(spark, f"{out}/shoporders", ["orderid"],
-                              filled.join(hit_orders, "orderid", "left_semi"), batch_id)
-        hit_products = lines.select("prod_id").distinct()
-        products_now = _current(spark, f"{out}/inventory", ["prod_id"],
-                                t.products.select("prod_id", "stock", "sales"), batch_id)
-        products_now = products_now.join(hit_products, "prod_id", "left_semi")
         hit_customers = pays.select("customerid").distinct()
-        customers_now = _current(spark, f"{out}/customers", ["customerid"],
-                                 t.customers.select("customerid", "loyalty", "balance"), batch_id)
-        customers_now = customers_now.join(hit_customers, "customerid", "left_semi")
-        write_keyed(C.stamp_paid_orders(orders_now, judged), f"{out}/shoporders", batch_id, ["orderid"])
-        write_keyed(C.consume_inventory(products_now, lines, pays), f"{out}/inventory", batch_id, ["prod_id"])
-        write_batch(C.stockout_alerts(products_now, lines, pays), f"{out}/alerts", batch_id)
-        write_keyed(C.charge_customers(customers_now, pays), f"{out}/customers", batch_id, ["customerid"])
-        write_batch(C.rejected_payments(judged), f"{out}/rejected", batch_id)
-        judged.unpersist()
-        new.unpersist()
+        hit_products = lines.join(pays, "orderid", "left_semi").select("prod_id").distinct()
+        inventory = (_current(spark, f"{out}/inventory", ["prod_id"], base_products, batch_id)
+                     .join(hit_products, "prod_id", "left_semi"))
+        write_keyed(C.consume_inventory(inventory, lines, pays), f"{out}/inventory", batch_id, ["prod_id"])
+
+        orders, customers, stocked = filled, base_customers, inventory
+        order_changes, charges, sales = judged, pays, pays
+        if late:
+            history = read_batches(spark, f"{out}/status_changes", upto=batch_id).drop("batch")
+            order_changes = history.join(hit_orders, "orderid", "left_semi")
+            charges = C.payments(history).join(hit_customers, "customerid", "left_semi")
+            sales = C.payments(history)
+            stocked = base_products.join(hit_products, "prod_id", "left_semi")
+            write_batch(hit_products, f"{out}/alerts_restated", batch_id)
+        else:
+            orders = _current(spark, f"{out}/shoporders", ["orderid"], filled, batch_id)
+            customers = _current(spark, f"{out}/customers", ["customerid"], base_customers, batch_id)
+        write_keyed(C.stamp_paid_orders(orders.join(hit_orders, "orderid", "left_semi"), order_changes),
+                    f"{out}/shoporders", batch_id, ["orderid"])
+        write_keyed(C.charge_customers(customers.join(hit_customers, "customerid", "left_semi"), charges),
+                    f"{out}/customers", batch_id, ["customerid"])
+        write_batch(C.stockout_alerts(stocked, lines.join(hit_products, "prod_id", "left_semi"), sales),
+                    f"{out}/alerts", batch_id)
 
     run_stream(read_feed(spark, data_dir, "changelog", feed_dir), ckpt, on_batch)
-    return _since_restatement(spark, out, "rejected",
-                              spark.createDataFrame([], "seq bigint, orderid bigint, reason string"))
+    rejected = read_batches(spark, f"{out}/rejected")
+    if rejected is None:
+        return spark.createDataFrame([], "seq bigint, orderid bigint, reason string")
+    return rejected.drop("batch")
 
 
-def _since_restatement(spark, out, name, empty):
-    """Rows of an appended output from the latest full restatement on."""
-    rows = read_batches(spark, f"{out}/{name}")
-    if rows is None:
-        return empty
-    restated = read_batches(spark, f"{out}/restated")
-    start = restated.agg(F.max("batch")).first()[0] if restated is not None else None
-    if start is not None:
-        rows = rows.where(F.col("batch") >= start)
-    return rows.drop("batch").select(*empty.columns)
+def _current_alerts(spark, out):
+    """Stock alerts, without those of batches before their product's alerts were last restated."""
+    alerts = read_batches(spark, f"{out}/alerts")
+    if alerts is None:
+        return spark.createDataFrame([], "seq bigint, prod_id bigint, alert_ts timestamp")
+    restated = read_batches(spark, f"{out}/alerts_restated")
+    if restated is not None:
+        since = restated.groupBy("prod_id").agg(F.max("batch").alias("since"))
+        alerts = alerts.join(since, "prod_id", "left").where("since IS NULL OR batch >= since")
+    return alerts.select("seq", "prod_id", "alert_ts")
 
 
 def payment_state(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
@@ -211,8 +209,7 @@ def payment_state(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
                               t.products.select("prod_id", "stock", "sales")),
         "customers": _current(spark, f"{out_dir}/customers", ["customerid"],
                               t.customers.select("customerid", "loyalty", "balance")),
-        "alerts": _since_restatement(spark, out_dir, "alerts",
-                                     spark.createDataFrame([], "seq bigint, prod_id bigint, alert_ts timestamp")),
+        "alerts": _current_alerts(spark, out_dir),
     }
 
 

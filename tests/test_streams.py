@@ -7,6 +7,7 @@ import pytest
 
 from reelshop.operators import visits as V
 from reelshop.plans import changes, people
+from reelshop.sources.schemas import schema_of
 from reelshop.streaming import feed as feed_module
 from reelshop.streaming import jobs as S
 from tests import models
@@ -135,6 +136,30 @@ def test_stream_payments_keeps_all_four_tables(spark, order):
         assert_same_rows(state[name].collect(), expected)
 
 
+def test_late_payment_settles_only_what_it_touches(spark):
+    """The feed is made up: an early payment of one order arrives after later ones of two orders."""
+    d = sf_dir("sf0.001")
+    read = lambda table: pd.read_parquet(f"{d}/{table}.parquet")
+    known = read("orderdetail").merge(read("products")[["prod_id"]], on="prod_id")
+    units = known.groupby("orderid")["prod_id"].agg(set)
+    orders = read("shoporders").dropna(subset=["totalamount"]).merge(read("customers")[["customerid"]], on="customerid")
+    customer = {o: c for o, c in zip(orders.orderid, orders.customerid) if o in units.index}
+    one = next(iter(customer))
+    other = next(o for o in customer if customer[o] != customer[one] and not units[o] & units[one])
+
+    feed, out = tempfile.mkdtemp(prefix="reelshop-feed-"), tempfile.mkdtemp(prefix="reelshop-stream-out-")
+    for payments in ([(5, one), (6, other)], [(2, one)]):
+        rows = [(seq, dt.datetime(2024, 1, seq, 12), "orders", "u", f'{{"orderid":{order},"status":"Processed"}}',
+                 f'{{"orderid":{order},"status":"Paid"}}') for seq, order in payments]
+        spark.createDataFrame(rows, schema_of("changelog")).coalesce(1).write.mode("append").parquet(feed)
+        S.stream_payments(spark, d, feed_dir=feed, out_dir=out)
+    stamped, stock, charged = (spark.read.parquet(f"{out}/{name}/batch=1").collect()
+                               for name in ("shoporders", "inventory", "customers"))
+    assert [(r.orderid, r.orderdate) for r in stamped] == [(one, dt.date(2024, 1, 5))]
+    assert {r.prod_id for r in stock} == units[one]
+    assert [r.customerid for r in charged] == [customer[one]]
+
+
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 0, 1]], ids=["in_order", "late_file"])
 def test_stream_user_commands_outcomes(spark, order):
     from tests import models
