@@ -98,11 +98,12 @@ def movies_ranked_by_country(orderdetail, orders, products, movies, moviecountri
     return ranked.select("country", "pos", "movieid", "movietitle", "sales")
 
 
-def movies_bought_together(orderdetail, orders, products, movies, k: int = 10) -> DataFrame:
+def movies_bought_together(orderdetail, orders, products, movies, k: int = 10, stretch: int = 500) -> DataFrame:
     """For each movie, the k other movies found in most of the orders that contain it.
 
-    Lines are reduced to distinct (order, movie) rows, which stay partitioned by order for
-    the self-join. Each pair is counted once, the lower id first, and mirrored afterwards.
+    Lines are gathered into one sorted list of distinct movies per order, which the catalogue
+    bounds. Each pair is counted once, the lower id first, and mirrored afterwards. The pairs of
+    an order with over ``stretch`` movies are spread over tasks, so many of its movies at a time.
     """
     titles = movies.select("movieid", "movietitle").dropDuplicates(["movieid"])
     editions = (products.select("prod_id", "movieid").distinct()
@@ -110,9 +111,14 @@ def movies_bought_together(orderdetail, orders, products, movies, k: int = 10) -
     bought = (orderdetail.where(F.col("quantity") > 0).select("orderid", "prod_id")
               .join(editions, "prod_id")
               .join(orders.select("orderid"), "orderid", "left_semi")
-              .select("orderid", "movieid").distinct())
-    pairs = (bought.withColumnRenamed("movieid", "a")
-             .join(bought.withColumnRenamed("movieid", "b"), "orderid").where("a < b")
+              .groupBy("orderid").agg(F.array_sort(F.collect_set("movieid")).alias("ids")))
+    small = bought.where(F.size("ids").between(2, stretch)).select("ids", F.lit(1).alias("start"))
+    large = (bought.where(F.size("ids") > stretch)
+             .select("orderid", "ids", F.explode(F.sequence(F.lit(1), F.size("ids"), F.lit(stretch))).alias("start"))
+             .repartition("orderid", "start").select("ids", "start"))
+    firsts = small.unionByName(large).select(
+        "ids", "start", F.posexplode(F.slice("ids", F.col("start"), stretch)).alias("at", "a"))
+    pairs = (firsts.select("a", F.explode(F.slice("ids", F.col("start") + F.col("at") + 1, F.size("ids"))).alias("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")))
     both = pairs.select("together", F.explode(F.array(
         F.struct(F.col("a").alias("movieid"), F.col("b").alias("related_movieid")),

@@ -7,6 +7,7 @@ from reelshop.operators import reports as R
 from reelshop.operators import reports_sql as S
 from reelshop.plans import catalogue as C
 from reelshop.plans import reports as P
+from reelshop.sources.tables import ShopTables
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
 
 
@@ -42,6 +43,12 @@ def test_movies_bought_together_match_sql(spark):
     assert all(together.get((b, a), n) == n for (a, b), n in together.items())
 
 
+def test_pairs_of_large_orders_are_all_counted(spark):
+    t = ShopTables(spark, sf_dir("sf0.001"))
+    tables = t.orderdetail, t.orders, t.products, t.movies
+    assert_same_rows(R.movies_bought_together(*tables, stretch=2).collect(), R.movies_bought_together(*tables).collect())
+
+
 def test_credits_by_country_match_sql_and_the_single_country_report(spark):
     assert_same_rows(C.movie_credits_by_country(spark, sf_dir()).collect(),
                      duck_rows(S.MOVIE_CREDITS_BY_COUNTRY_SQL))
