@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelshop.functions.spread import spread_rows
 from reelshop.operators.migrate import consolidate_order_lines
 
 # Foreign keys of the shop schema that are checked for orphans: child table and column,
@@ -44,7 +45,8 @@ def duplicate_line_keys(orderdetail: DataFrame) -> DataFrame:
     Rows are hash-partitioned on (orderid, prod_id) once; both aggregations then run
     on that partitioning without a second shuffle.
     """
-    merged = consolidate_order_lines(orderdetail.repartition("orderid", "prod_id"))
+    lines = spread_rows(orderdetail, orderdetail.count(), "orderid", "prod_id")
+    merged = consolidate_order_lines(lines)
     return check_unique(merged, ["orderid", "prod_id"])
 
 

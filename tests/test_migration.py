@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from reelshop.functions import spread
 from reelshop.functions.numbering import number_rows
 from reelshop.operators import changes as C
 from reelshop.operators import integrity as I
@@ -205,3 +206,11 @@ def test_promotions_compound_in_order_across_chunks(spark):
     for chunk in (1, 2, 1000):
         got = sorted(((r.orderid, r.prod_id), r.price) for r in C.apply_promos(orders, lines, promos, chunk).collect())
         assert got == [((1, 5), expected), ((1, 6), None), ((2, 5), Decimal("100.000000"))]
+
+
+def test_line_keys_are_checked_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    lines = spark.range(500).selectExpr("id DIV 2 AS orderid", "id DIV 500 AS prod_id", "CAST(id AS decimal(18,6)) AS price",
+                                        "1 AS quantity")
+    found = I.duplicate_line_keys(lines)
+    assert found.count() == 250 and found.rdd.getNumPartitions() == 50
