@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelshop.functions import spread
 from reelshop.operators import accounts as A
 from reelshop.operators import changes as C
 from reelshop.plans import changes as P
@@ -164,3 +165,11 @@ def test_merged_accounts_keep_all_orders_ratings_and_money(spark, shop, out_dir)
     assert got == want and any(v[0] > 1 for v in got.values())
     assert A.account_merges(read_version(spark, out_dir, "customers")).isEmpty()
     assert read_version(spark, out_dir, "shoporders").count() == len(t["shoporders"])
+
+
+def test_versions_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    old, new = spark.range(300).toDF("orderid"), spark.range(100, 300).toDF("orderid")
+    found = C.row_differences(old, new)
+    assert {tuple(r) for r in found.collect()} == {(i, -1) for i in range(100)}
+    assert found.rdd.getNumPartitions() == 50
