@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelshop.functions.columns import line_amount, year_from_text, year_range
+from reelshop.functions.spread import spread_rows
 
 DEFAULT_STATUSES = (None, "Shipped", "Paid", "Processed")
 
@@ -108,10 +109,11 @@ def movies_bought_together(orderdetail, orders, products, movies, k: int = 10, s
     titles = movies.select("movieid", "movietitle").dropDuplicates(["movieid"])
     editions = (products.select("prod_id", "movieid").distinct()
                 .join(titles.select("movieid"), "movieid", "left_semi"))
-    bought = (orderdetail.where(F.col("quantity") > 0).select("orderid", "prod_id")
-              .join(editions, "prod_id")
-              .join(orders.select("orderid"), "orderid", "left_semi")
-              .groupBy("orderid").agg(F.array_sort(F.collect_set("movieid")).alias("ids")))
+    lines = orderdetail.count()
+    sold = (orderdetail.where(F.col("quantity") > 0).select("orderid", "prod_id")
+            .join(editions, "prod_id")
+            .join(orders.select("orderid"), "orderid", "left_semi"))
+    bought = (spread_rows(sold, lines, "orderid").groupBy("orderid").agg(F.array_sort(F.collect_set("movieid")).alias("ids")))
     small = bought.where(F.size("ids").between(2, stretch)).select("ids", F.lit(1).alias("start"))
     large = (bought.where(F.size("ids") > stretch)
              .select("orderid", "ids", F.explode(F.sequence(F.lit(1), F.size("ids"), F.lit(stretch))).alias("start"))
@@ -124,7 +126,7 @@ def movies_bought_together(orderdetail, orders, products, movies, k: int = 10, s
         F.struct(F.col("a").alias("movieid"), F.col("b").alias("related_movieid")),
         F.struct(F.col("b").alias("movieid"), F.col("a").alias("related_movieid")))).alias("p"))
     order = Window.partitionBy("movieid").orderBy(F.desc("together"), F.asc("related_movieid"))
-    best = (both.select("p.*", "together").withColumn("pos", F.row_number().over(order).cast("int"))
+    best = (spread_rows(both.select("p.*", "together"), lines, "movieid").withColumn("pos", F.row_number().over(order).cast("int"))
             .where(F.col("pos") <= k))
     return (best.join(titles.select(F.col("movieid").alias("related_movieid"),
                                     F.col("movietitle").alias("title")), "related_movieid")

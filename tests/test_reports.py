@@ -1,8 +1,11 @@
+import re
+
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
+from reelshop.functions import spread
 from reelshop.operators import reports as R
 from reelshop.operators import reports_sql as S
 from reelshop.plans import catalogue as C
@@ -138,3 +141,17 @@ def test_sales_with_subtotals_match_sql(spark, sf):
     got = P.sales_by_country_genre_year(spark, sf_dir(sf)).collect()
     assert_same_rows(got, duck_rows(S.SALES_BY_COUNTRY_GENRE_YEAR_SQL, sf))
     assert len({r[:6] for r in got}) == len(got)
+
+
+def test_orders_and_pairs_are_counted_in_parts_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    lines = spark.range(500).selectExpr("id DIV 2 AS orderid", "id % 2 AS prod_id", "1 AS quantity")
+    orders = spark.range(250).toDF("orderid")
+    products = spark.range(2).selectExpr("id AS prod_id", "id AS movieid")
+    movies = spark.range(2).selectExpr("id AS movieid", "'Up' AS movietitle")
+    found = R.movies_bought_together(lines, orders, products, movies)
+    assert [tuple(r) for r in found.orderBy("movieid").collect()] == [(0, 1, 1, "Up", 250), (1, 1, 0, "Up", 250)]
+    found.explain()
+    plan = capsys.readouterr().out
+    for key in ("orderid", "movieid"):
+        assert re.search(rf"hashpartitioning\({key}#\d+L, 50\), REPARTITION_BY_NUM", plan)
