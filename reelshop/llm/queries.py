@@ -56,10 +56,10 @@ def language_predictions(spark: SparkSession, data_dir: str, most_labelled: int
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """A shard of nearly equal bytes for every document, moving as little as possible out of
-    the files in which the documents lie now."""
+    """Documents written to shards of nearly equal bytes, moving as little as possible out of
+    the files in which they lie now; returns where each document went."""
     docs = _documents(spark, data_dir).withColumn("file", F.input_file_name())
-    return resharding.place(docs, "file", shards).select(
+    return resharding.reshard(docs, "file", shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

@@ -7,11 +7,9 @@ to each new one; documents then follow it in blocks of their order within the ol
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from reelshop.session import run_dir, shared_dir
 
@@ -25,28 +23,65 @@ BUCKET_ROWS = 100_000
 def cheapest_flow(sizes: list[int], room: list[int], home: list[int | None]) -> list[tuple[int, int, int]]:
     """``(old, new, bytes)``: the flow from old shards into the new shards' room that moves least.
 
-    All bytes that fit stay in the new shard ``home[old]``. No flow can keep more, and moves
-    all cost the same, so any way to place the rest is cheapest.
+    Bytes that stay in the new shard ``home[old]`` cost nothing, all others one each; there must be room
+    for all. Each old shard's bytes take the cheapest way to free room, which may lead through shards
+    whose bytes then move on. Old shards without a home cost the same everywhere and flow as one.
     """
-    room, flow, rest = list(room), [], []
-    for old, (size, new) in enumerate(zip(sizes, home)):
-        stays = min(size, room[new]) if new is not None else 0
-        if stays:
-            room[new] -= stays
-            flow.append((old, new, stays))
-        rest.append(size - stays)
-    new = 0
-    for old, size in enumerate(rest):
-        while size:
-            while new < len(room) - 1 and not room[new]:
+    named = [old for old, new in enumerate(home) if new is not None]
+    others = [old for old, new in enumerate(home) if new is None]
+    supply = [sizes[old] for old in named] + [sum(sizes[old] for old in others)]
+    cost = [[int(new != home[old]) for new in range(len(room))] for old in named] + [[1] * len(room)]
+    sent, free = [[0] * len(room) for _ in supply], list(room)
+    for source, left in enumerate(supply):
+        while left:
+            path = _cheapest_path(source, cost, sent, free)
+            part = min([left, free[path[-1][1]], *(sent[old][came] for old, _, came in path if came is not None)])
+            for old, new, came in path:
+                sent[old][new] += part
+                if came is not None:
+                    sent[old][came] -= part
+            free[path[-1][1]] -= part
+            left -= part
+    flow = [(old, new, part) for old, parts in zip(named, sent) for new, part in enumerate(parts) if part]
+    shared, new = sent[-1], 0
+    for old in others:
+        left = sizes[old]
+        while left:
+            while not shared[new]:
                 new += 1
-            part = min(size, room[new]) if new < len(room) - 1 else size
+            part = min(left, shared[new])
             flow.append((old, new, part))
-            room[new] -= part
-            size -= part
+            shared[new] -= part
+            left -= part
     return flow
 
 
+def _cheapest_path(source: int, cost: list[list[int]], sent: list[list[int]],
+                   free: list[int]) -> list[tuple[int, int, int | None]]:
+    """Steps ``(old, new, came)`` that bring bytes of ``source`` to free room at the least cost.
+
+    A step sends bytes of ``old`` to ``new``, taking them out of the new shard ``came`` (None: not sent yet).
+    """
+    news = range(len(free))
+    price, step = list(cost[source]), [(source, new, None) for new in news]
+    moves = {}  # the cheapest old shard to move on between two new ones
+    for came in news:
+        holders = [old for old, parts in enumerate(sent) if parts[came]]
+        for new in news:
+            if holders and new != came:
+                moves[came, new] = min((cost[old][new] - cost[old][came], old) for old in holders)
+    changed = True
+    while changed:
+        changed = False
+        for (came, new), (more, old) in moves.items():
+            if price[came] + more < price[new]:
+                price[new], step[new], changed = price[came] + more, (old, new, came), True
+    path = [step[min((new for new in news if free[new]), key=price.__getitem__)]]
+    while path[0][2] is not None:
+        path.insert(0, step[path[0][2]])
+    return path
+
+
 def _before(rows: DataFrame, key: str, value, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``key`` that come before.
 
@@ -124,8 +159,8 @@ def place(docs: DataFrame, old_shard: str, shards: int) -> DataFrame:
 def rewrite(docs: DataFrame, old_shard: str, placed: DataFrame, out_dir: str | None = None) -> str:
     """Write the new shards that differ from their old files; return the folder.
 
-    Each goes to ``shard=<n>`` with its documents. A shard whose rows all lie in one old file
-    that holds nothing else keeps that file and is not written.
+    Each goes to ``shard=<n>`` with its documents and their ``slot``. A shard whose rows all lie in one
+    old file that holds nothing else keeps that file and is not written.
     """
     out = run_dir(docs.sparkSession, "reshard", out_dir)
     whole = (placed.groupBy("old_shard").agg(F.countDistinct("shard").alias("n")).where("n = 1")
@@ -133,16 +168,37 @@ def rewrite(docs: DataFrame, old_shard: str, placed: DataFrame, out_dir: str | N
     changed = (placed.join(whole.withColumn("_whole", F.lit(True)), "old_shard", "left").groupBy("shard")
                .agg(F.countDistinct("old_shard").alias("n"), F.count("_whole").alias("w"),
                     F.count(F.lit(1)).alias("rows")).where("n > 1 OR w < rows").select("shard"))
-    key = ["_id", "_crc", "_old"]
-    # Equal rows of one old shard are numbered on both sides, so that each is written once.
-    same = Window.partitionBy(*key).orderBy(F.lit(0))
-    moved = placed.select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), F.col("old_shard").alias("_old"),
-                          F.col("shard").alias("_new")).withColumn("_copy", F.row_number().over(same))
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "shard")).alias("_row"),
-                       docs["doc_id"].alias("_id"), F.crc32(F.coalesce(docs["text"], F.lit("")).cast("binary")).alias("_crc"),
+    # Keys without NULLs, so that the texts are shuffled once for the numbering and the join.
+    key = ["_id", "_no_id", "_crc", "_old"]
+    doc_id = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.isnull("doc_id").alias("_no_id")]
+    # Equal rows of one old shard are numbered, and each takes one of their places.
+    moved = (placed.join(changed.withColumn("_changed", F.lit(True)), "shard", "left")
+             .select(*doc_id, F.col("text_crc32").alias("_crc"), F.col("old_shard").alias("_old"),
+                     F.struct("shard", "slot", "_changed").alias("_place"))
+             .groupBy(*key).agg(F.collect_list("_place").alias("_places")))
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns if c not in ("shard", "slot"))).alias("_row"),
+                       *doc_id, F.crc32(F.coalesce(docs["text"], F.lit("")).cast("binary")).alias("_crc"),
                        F.coalesce(docs[old_shard].cast("string"), F.lit("")).alias("_old")).withColumn(
-        "_copy", F.row_number().over(same))
-    on = reduce(and_, (rows[c].eqNullSafe(moved[c]) for c in [*key, "_copy"]))
-    (rows.join(moved, on).join(changed.withColumnRenamed("shard", "_new"), "_new", "left_semi")
-     .select("_row.*", F.col("_new").alias("shard")).write.partitionBy("shard").parquet(out))
+        "_copy", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
+    (rows.join(moved, key).withColumn("_place", F.element_at("_places", F.col("_copy"))).where("_place._changed")
+     .select("_row.*", "_place.slot", "_place.shard").write.partitionBy("shard").parquet(out))
     return out
+
+
+def reshard(docs: DataFrame, old_shard: str, shards: int, out_dir: str | None = None) -> DataFrame:
+    """Place ``docs``, write the shards that change, and return the rows of ``place`` as they now lie.
+
+    Sizes and checksums of rewritten shards are those of the stored texts.
+    """
+    placed = place(docs, old_shard, shards).checkpoint()
+    if placed.isEmpty():
+        return placed
+    out = rewrite(docs, old_shard, placed, out_dir)
+    text = F.coalesce("text", F.lit(""))
+    kind = docs.select("doc_id", "text").schema.add("slot", LongType()).add("shard", IntegerType())
+    stored = docs.sparkSession.read.schema(kind).parquet(out).select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), "shard", "slot").checkpoint()
+    kept = placed.join(F.broadcast(stored.select("shard").distinct()), "shard", "left_anti")
+    return (stored.join(placed.select("shard", "slot", "old_shard"), ["shard", "slot"]).select(*placed.columns)
+            .unionByName(kept))

@@ -353,6 +353,15 @@ def test_repeated_rows_are_rewritten_once_each(spark, tmp_path):
     assert Counter((r.doc_id, r.shard) for r in out.collect()) == Counter((r.doc_id, r.shard) for r in placed.collect())
 
 
+def test_resharding_stores_every_document_where_it_says(spark, tmp_path):
+    docs = table(spark, [None, "", *(words(i, 5 + i % 90) for i in range(300))]).drop("shard")
+    found = resharding.reshard(docs, "source", 4, str(tmp_path / "out")).collect()
+    stored = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len(found) == 302 and {r.shard for r in stored} == {0, 1, 2, 3}
+    assert {(r.doc_id, r.shard, r.slot, r["size"]) for r in found} == {
+        (r.doc_id, r.shard, r.slot, len((r.text or "").encode()) + 1) for r in stored}
+
+
 def test_flow_keeps_as_many_bytes_as_any_flow_can():
     sizes, room, home = [50, 10, 30, 7], [30, 30, 37], [0, 1, 2, None]
     flow = resharding.cheapest_flow(sizes, room, home)
