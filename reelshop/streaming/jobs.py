@@ -65,6 +65,12 @@ def _keyed_state(spark, path, batch_id, new_latest, keys, values):
     return read_current(spark, path, keys, before=batch_id + 1)
 
 
+def _stored(df, path, batch_id):
+    """Write a batch of ``df`` and return it as stored, so that later steps do not compute it again."""
+    write_batch(df, path, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch={batch_id}")
+
+
 def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         feed_dir: str | None = None) -> DataFrame:
     """Keep order totals current as order-line changes arrive.
@@ -82,10 +88,10 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None
         hit = C.touched(new, "orderid")
         state = _keyed_state(spark, f"{out}/line_state", batch_id,
                              C.latest_row_events(new, keys, values), keys, values)
-        lines = C.apply_latest(t.orderdetail.join(hit, "orderid", "left_semi"),
-                               state.join(hit, "orderid", "left_semi"), keys, values)
+        lines = _stored(C.apply_latest(t.orderdetail.join(hit, "orderid", "left_semi"),
+                                       state.join(hit, "orderid", "left_semi"), keys, values),
+                        f"{out}/lines", batch_id)
         totals = C.recompute_order_totals(t.orders.join(hit, "orderid", "left_semi"), lines, hit)
-        write_batch(lines, f"{out}/lines", batch_id)
         write_keyed(totals, f"{out}/orders", batch_id, ["orderid"])
         new.unpersist()
 
