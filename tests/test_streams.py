@@ -213,3 +213,17 @@ def test_abandoned_carts_match_the_model_across_restart(spark):
     after_restart, rerun = _run_in_two_sessions_of_batches(
         lambda **kw: S.abandoned_cart_alerts(spark, d, **kw), "changelog")
     assert _aware(after_restart) == _aware(rerun) == _aware(want) != []
+
+
+def test_a_batch_looks_up_the_lines_of_its_orders_once(spark, out_dir, monkeypatch):
+    read = []
+
+    def spy(name, at):
+        real = getattr(S.C, name)
+        monkeypatch.setattr(S.C, name, lambda *args: read.extend(args[at].inputFiles()) or real(*args))
+
+    spy("recompute_order_totals", 1)
+    spy("consume_inventory", 1)
+    S.stream_order_totals(spark, sf_dir("sf0.001"), out_dir=f"{out_dir}/totals")
+    S.stream_payments(spark, sf_dir("sf0.001"), out_dir=f"{out_dir}/payments")
+    assert {file.rsplit("/", 3)[1] for file in read} == {"lines", "named_lines"}
