@@ -11,6 +11,7 @@ not lead to all their pairs.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import count
 
@@ -28,6 +29,8 @@ from reelshop.session import shared_dir
 SKETCH_BITS = 20
 #: The sketch travels in pieces of so many counters.
 PIECE = 1 << 14
+#: Columns of the rows' digests and of the sketch's pieces, which are computed together.
+COUNTED = ["doc_id", "h1", "h2", "n", "piece", "counts"]
 #: Members of a group that are compared with one of them before all pairs are.
 STAR_ROWS = 1000
 #: Chosen documents that each is compared with at a time.
@@ -54,7 +57,8 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
     runs = np.zeros(len(words) - n + 1, np.uint64)
     for i in range(n):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(runs)]
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
 
 
 def _shuffled(hashes: np.ndarray, order: int) -> np.ndarray:
@@ -65,34 +69,42 @@ def _shuffled(hashes: np.ndarray, order: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _frequencies(source: DataFrame, n: int) -> np.ndarray:
+def _tally(n: int):
+    """Every row's digest and set size, and after them the task's counters of the sketch, packed in pieces."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, kind = np.zeros(1 << SKETCH_BITS, np.int32), None
+        for batch in text_parts(batches):
+            members, columns = _sized(batch["text"], n)
+            np.add.at(total, np.concatenate(members) >> np.uint64(64 - SKETCH_BITS), 1)
+            kind = batch["doc_id"].type
+            yield pa.record_batch([batch["doc_id"], *columns, pa.nulls(len(members), pa.int64()),
+                                   pa.nulls(len(members), pa.binary())], names=COUNTED)
+        pieces = total.reshape(-1, PIECE)
+        used = np.flatnonzero(pieces.any(axis=1))
+        if len(used):
+            packed = pa.array([zlib.compress(pieces[i].tobytes(), 1) for i in used], pa.binary())
+            yield pa.record_batch([pa.nulls(len(used), kind), *[pa.nulls(len(used), pa.int64())] * 3, pa.array(used),
+                                   packed], names=COUNTED)
+    return run
+
+
+def _frequencies(counters: DataFrame) -> np.ndarray:
     """A class per counter of the sketch: 0 for usual n-grams, more for ones that stand out as frequent.
 
     Every document counts. The usual number of a counter grows with the table, and so does what
     stands out from it: by its square root.
     """
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in text_parts(batches):
-            for text in batch["text"]:
-                np.add.at(total, ngrams(text.as_py(), n) >> np.uint64(64 - SKETCH_BITS), 1)
-        pieces = total.reshape(-1, PIECE)
-        used = np.flatnonzero(pieces.any(axis=1))
-        yield pa.record_batch([pa.array(used), pa.array([pieces[i].tobytes() for i in used], pa.binary())],
-                              names=["piece", "counts"])
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-                total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_py(), np.int64)
+                total[piece] = total.get(piece, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.int32).astype(np.int64)
         yield pa.record_batch([pa.array(list(total), pa.int64()),
                                pa.array([c.tobytes() for c in total.values()], pa.binary())],
                               names=["piece", "counts"])
 
-    kind = "piece bigint, counts binary"
     counts = np.zeros((1 << SKETCH_BITS) // PIECE * PIECE, np.int64).reshape(-1, PIECE)
-    for piece, found in source.select("text").mapInArrow(tally, kind).repartition("piece").mapInArrow(add, kind).collect():
+    for piece, found in counters.repartition("piece").mapInArrow(add, "piece bigint, counts binary").collect():
         counts[piece] = np.frombuffer(found, np.int64)
     usual = np.median(counts)
     over = (counts.ravel() - usual) / (4 * np.sqrt(max(usual, 1)))
@@ -106,15 +118,8 @@ def _sized(texts: pa.Array, n: int) -> tuple[list[np.ndarray], list[pa.Array]]:
     return members, [pa.array(h1), pa.array(h2), pa.array([len(m) for m in members], pa.int64())]
 
 
-def _digests(n: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_parts(batches):
-            yield pa.record_batch([batch["doc_id"], *_sized(batch["text"], n)[1]], names=["doc_id", "h1", "h2", "n"])
-    return run
-
-
 def _prefixes(n: int, least: int, classes: np.ndarray):
-    """Each set with its prefixes in three orders; of the last two, 16 bits a member are enough to filter."""
+    """Each set with its prefixes in three orders, as ranks; of the last two, 16 bits a member are enough to filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
             members, columns = _sized(batch["text"], n)
@@ -123,13 +128,12 @@ def _prefixes(n: int, least: int, classes: np.ndarray):
                 length = len(held) + (-len(held) * least // 100) + (len(held) > 0)
                 frequent = classes[held >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)
                 for order, found in enumerate(prefixes):
-                    rank = frequent | _shuffled(held, order) >> np.uint64(8)
-                    found.append(held[np.argsort(rank)[:length]])
+                    found.append(np.sort(frequent | _shuffled(held, order) >> np.uint64(8))[:length])
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes[0]])]).astype(np.int32)
             flat = [np.concatenate(p) for p in prefixes]
             yield pa.record_batch([
                 batch["doc_id"], batch["text_hash"], *columns, pa.ListArray.from_arrays(ends, flat[0].view(np.int64)),
-                *(pa.ListArray.from_arrays(ends, (p >> np.uint64(48)).astype(np.uint16).view(np.int16))
+                *(pa.ListArray.from_arrays(ends, p.astype(np.uint16).view(np.int16))
                   for p in flat[1:])],
                 names=["doc_id", "text_hash", "h1", "h2", "n", "first", "second", "third"])
     return run
@@ -211,14 +215,17 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
     links, before = None, float("inf")
     for turn in count():
         # Only members held by documents that are not linked yet can lead to new links.
-        groups = (live.groupBy("member", "root").agg(F.count(F.lit(1)).alias("c"))
-                  .groupBy("member").agg(F.sum("c").alias("m"),
+        groups = (live.groupBy("member", "root").agg(F.count(F.lit(1)).alias("c"), F.min("n").alias("least_n"))
+                  .groupBy("member").agg(F.sum("c").alias("m"), F.min("least_n").alias("least_n"),
                                          ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"))
                   .where("pairs > 0").checkpoint())
         rows, pairs = groups.agg(F.sum("m"), F.sum("pairs")).first()
         if not pairs:
             return links
-        live = live.join(_sent(groups.select("member", "m").checkpoint()), "member").checkpoint()
+        # A document whose member comes too late for the group's smallest set cannot meet a new link there.
+        live = (live.join(_sent(groups.select("member", "m", "least_n").checkpoint()), "member")
+                .where((100 + least) * (F.col("n") - F.col("at")) >= least * (F.col("n") + F.col("least_n")))
+                .drop("least_n").checkpoint())
         everything = pairs <= most_pairs * rows or pairs > 0.8 * before
         before = pairs
         if everything:
@@ -242,13 +249,16 @@ def _stars(live: DataFrame, least: int, turn: int) -> DataFrame:
     """For each document a few chosen ones of its groups, those that it shares the most members with.
 
     Groups are cut into parts of about ``STAR_ROWS``, in new ways each turn, and one document of each
-    part is chosen, so that none is compared with an unbounded number of others at once.
+    part is chosen, so that none is compared with an unbounded number of others at once. Every other choice
+    falls on the document with the fewest rarer members: among copies, the one that was changed least.
     """
     drawn = live.withColumn("cut", F.explode(F.array(*map(F.lit, range(STARS)))))
     draw = F.xxhash64("node", "cut", F.lit(turn))
     drawn = drawn.withColumn("part", F.pmod(draw, F.ceil(F.col("m") / STAR_ROWS)))
     group = ["member", "part", "cut"]
-    chosen = drawn.groupBy(*group).agg(F.min(F.struct(draw.alias("draw"), "node", "n", "at", "root")).alias("s"))
+    chosen = drawn.groupBy(*group).agg(F.min(F.struct(
+        F.when(F.col("cut") % 2 == 0, F.col("at")).otherwise(0).alias("rarer"), draw.alias("draw"), "node", "n", "at", "root",
+    )).alias("s"))
     x, y = drawn.alias("x"), chosen.select(*group, "s.*").alias("y")
     return (x.join(y, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in group])
             .where((F.col("x.root") != F.col("y.root")) & _may_link(least))
@@ -268,7 +278,10 @@ def similar_groups(docs: DataFrame, n: int = 5, least: int = 80, most_pairs: flo
     shared_dir(docs.sparkSession)
     source = docs.select("doc_id", row_key(docs)["text"].alias("text_hash"), "text")
     kind = dict(source.dtypes)["doc_id"]
-    nodes = (source.mapInArrow(_prefixes(n, least, _frequencies(source, n)), (
+    counted = (source.select("doc_id", "text").mapInArrow(
+        _tally(n), f"doc_id {kind}, h1 bigint, h2 bigint, n bigint, piece bigint, counts binary").checkpoint())
+    classes = _frequencies(counted.where("piece IS NOT NULL").select("piece", "counts"))
+    nodes = (source.mapInArrow(_prefixes(n, least, classes), (
         f"doc_id {kind}, text_hash bigint, h1 bigint, h2 bigint, n bigint, first array<bigint>, "
         "second array<smallint>, third array<smallint>")).where("n > 0").groupBy("h1", "h2")
              .agg(F.min("doc_id").alias("lowest"), F.first(F.struct(
@@ -284,7 +297,5 @@ def similar_groups(docs: DataFrame, n: int = 5, least: int = 80, most_pairs: flo
     lowest = found.groupBy("root").agg(F.min("lowest").alias("component_id"))
     # Written first, so that the join below can split a set that a third of all documents have.
     known = found.join(lowest, "root").select("h1", "h2", "component_id").checkpoint()
-    # Digests are computed again: that costs less than to keep a row of every document on disk.
-    return (source.select("doc_id", "text").mapInArrow(_digests(n), f"doc_id {kind}, h1 bigint, h2 bigint, n bigint")
-            .join(known, ["h1", "h2"], "left")
+    return (counted.where("piece IS NULL").join(known, ["h1", "h2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -61,3 +61,25 @@ def test_odd_rows_and_empty_tables(spark):
     got = sorted((tuple(r) for r in ngram_join.similar_groups(docs).collect()), key=str)
     assert got == sorted([(None, 1, 2), (None, 1, None), (2, 1, 2), (2, 1, 2), (3, 1, 3), (3, 0, 3)], key=str)
     assert ngram_join.similar_groups(docs.where("false")).count() == 0
+
+
+def test_large_groups_of_near_copies_do_not_lead_to_all_their_pairs(spark, monkeypatch):
+    # Made-up copies of one text; those with more than three changed words are similar to no other.
+    rng = np.random.default_rng(1)
+    words = np.array([f"w{i}" for i in range(150)])
+    texts = []
+    for i in range(600):
+        copy = words.copy()
+        edits = rng.choice(np.arange(2, 145, 6), i % 7, replace=False)
+        copy[edits] = [f"x{i}-{e}" for e in edits]
+        texts.append(" ".join(copy))
+    compared, verify = [], ngram_join._verify
+
+    def counted(docs, nodes, pairs, *options):
+        compared.append(pairs.distinct().count())
+        return verify(docs, nodes, pairs, *options)
+
+    monkeypatch.setattr(ngram_join, "_verify", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert sorted(tuple(r) for r in ngram_join.similar_groups(docs).collect()) == brute_force(texts)
+    assert max(compared) <= 4 * len(texts)
