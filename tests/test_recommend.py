@@ -39,3 +39,16 @@ def test_recommendations_follow_each_customers_own_taste(spark, monkeypatch):
     again = R.recommend(pairs, ratings, strength).collect()
     assert {(r.customerid, r.pos): round(r.predicted, 4) for r in again} == {
         (r.customerid, r.pos): round(r.predicted, 4) for r in found}
+
+
+def test_movies_that_cannot_be_among_the_best_are_not_scored(spark, monkeypatch):
+    # Made-up ratings: the first twenty movies are loved by all, the others disliked by all.
+    pairs = spark.createDataFrame([(u, m, 5.0 if m < 20 else 1.0, u, m) for u in range(40) for m in range(u % 2, 120, 2)],
+                                  "customerid bigint, movieid bigint, rating double, customer int, movie int")
+    ratings = pairs.where("movieid >= 20").selectExpr("customerid AS user_id", "movieid AS movie_id", "rating")
+    passes, best_of = [], R._best_of
+    monkeypatch.setattr(R, "_best_of", lambda *options: passes.append(1) or best_of(*options))
+    monkeypatch.setattr(R, "MOVIES_PER_PASS", 30)
+    found = R.recommend(pairs, ratings, 1.0).collect()
+    assert len(found) == 400 and all(r.movieid < 20 for r in found)
+    assert len(passes) == 1
