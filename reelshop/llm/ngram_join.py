@@ -1,12 +1,13 @@
-"""Documents whose sets of word n-grams are similar, found with prefix filters in several orders.
+"""Documents whose sets of word n-grams are similar, found with a prefix filter and parity bits.
 
 If two sets are similar, the first few members of each have one in common, whatever order the
-members are put in, as long as it is the same for all documents. So the prefixes in one order
-name candidates, and only those whose prefixes also meet in the other orders are compared. All
-orders put frequent n-grams last, which keeps passages that many documents share out of the
-prefixes; a sketch of fixed size counts the n-grams for that. Equal sets count as one, and
-documents already known to be linked are not compared again, so large groups of near copies do
-not lead to all their pairs.
+members are put in, as long as it is the same for all documents. So the prefixes name candidates.
+The order goes by frequency, rare n-grams first, which keeps passages that several documents share
+out of the prefixes; a sketch of fixed size counts the n-grams for that. Each set also has a row of
+bits that tell whether an odd number of members fell on them. Two sets differ in at least as many
+members as bits, so only candidates whose bits are close have their texts compared. Equal sets
+count as one, and documents already known to be linked are not compared again, so large groups of
+near copies do not lead to all their pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from reelshop.llm.rows import row_key, text_parts
 from reelshop.session import shared_dir
 
 #: Counters of the frequency sketch; n-grams whose hashes begin alike share one.
-SKETCH_BITS = 20
+SKETCH_BITS = 22
 #: The sketch travels in pieces of so many counters.
 PIECE = 1 << 14
 #: Columns of the rows' digests and of the sketch's pieces, which are computed together.
@@ -61,14 +62,27 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
     return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
 
 
-def _shuffled(hashes: np.ndarray, order: int) -> np.ndarray:
-    """The hashes' ranks in one of many random orders."""
-    x = hashes + np.uint64((order + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
+def _shuffled(hashes: np.ndarray) -> np.ndarray:
+    """The hashes' ranks in a random order."""
+    x = hashes + np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
+def _parities(hashes: np.ndarray) -> bytes:
+    """A bit for each of two to four times as many places as there are hashes: whether an odd number fell on it."""
+    places = max(64, 2 << len(hashes).bit_length())
+    found = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((found & 1).astype(np.uint8)).tobytes()
+
+
+def _differing(one: bytes, other: bytes) -> int:
+    """The number of differing parities, and so the least number of members that only one of two sets has."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
+
+
 def _tally(n: int):
     """Every row's digest and set size, and after them the task's counters of the sketch, packed in pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +103,11 @@ def _tally(n: int):
 
 
 def _frequencies(counters: DataFrame) -> np.ndarray:
-    """A class per counter of the sketch: 0 for usual n-grams, more for ones that stand out as frequent.
+    """A class per counter of the sketch, higher for higher counts.
 
-    Every document counts. The usual number of a counter grows with the table, and so does what
-    stands out from it: by its square root.
+    Every document counts. N-grams that share a counter blur each other's frequency, by the square
+    root of the usual count. Classes are much finer than that: a passage need not stand out from all
+    counters to stay out of the prefixes, only from the lowest ones of its document.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -107,8 +122,8 @@ def _frequencies(counters: DataFrame) -> np.ndarray:
     for piece, found in counters.repartition("piece").mapInArrow(add, "piece bigint, counts binary").collect():
         counts[piece] = np.frombuffer(found, np.int64)
     usual = np.median(counts)
-    over = (counts.ravel() - usual) / (4 * np.sqrt(max(usual, 1)))
-    return np.where(over > 1, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8)
+    over = (counts.ravel() - usual) / np.sqrt(max(usual, 1))
+    return np.clip(np.rint(32 + 16 * np.arcsinh(over)), 0, 255).astype(np.uint8)
 
 
 def _sized(texts: pa.Array, n: int) -> tuple[list[np.ndarray], list[pa.Array]]:
@@ -119,23 +134,21 @@ def _sized(texts: pa.Array, n: int) -> tuple[list[np.ndarray], list[pa.Array]]:
 
 
 def _prefixes(n: int, least: int, classes: np.ndarray):
-    """Each set with its prefixes in three orders, as ranks; of the last two, 16 bits a member are enough to filter."""
+    """Each set with its prefix, as ranks, and its parity bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
             members, columns = _sized(batch["text"], n)
-            prefixes = ([], [], [])
+            prefixes = []
             for held in members:
                 length = len(held) + (-len(held) * least // 100) + (len(held) > 0)
                 frequent = classes[held >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64) << np.uint64(56)
-                for order, found in enumerate(prefixes):
-                    found.append(np.sort(frequent | _shuffled(held, order) >> np.uint64(8))[:length])
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes[0]])]).astype(np.int32)
-            flat = [np.concatenate(p) for p in prefixes]
+                prefixes.append(np.sort(frequent | _shuffled(held) >> np.uint64(8))[:length])
+            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             yield pa.record_batch([
-                batch["doc_id"], batch["text_hash"], *columns, pa.ListArray.from_arrays(ends, flat[0].view(np.int64)),
-                *(pa.ListArray.from_arrays(ends, p.astype(np.uint16).view(np.int16))
-                  for p in flat[1:])],
-                names=["doc_id", "text_hash", "h1", "h2", "n", "first", "second", "third"])
+                batch["doc_id"], batch["text_hash"], *columns,
+                pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64)),
+                pa.array([_parities(held) for held in members], pa.binary())],
+                names=["doc_id", "text_hash", "h1", "h2", "n", "first", "parities"])
     return run
 
 
@@ -151,7 +164,13 @@ def _may_link(least: int) -> Column:
 
 
 def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, least: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` that are similar: their other prefixes meet, and so do enough n-grams."""
+    """Those of ``pairs(a, b)`` that are similar: their parities are close, and enough n-grams are the same."""
+    @F.arrow_udf("boolean")
+    def close(n_a: pa.Array, n_b: pa.Array, parities_a: pa.Array, parities_b: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (n_a, n_b, parities_a, parities_b)))
+        return pa.array([(100 + least) * _differing(one, other) <= (100 - least) * (x + y) for x, y, one, other in rows],
+                        pa.bool_())
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, members = None, {}
         for batch in batches:
@@ -178,8 +197,8 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, least:
             for column in columns for c in "ab"))
 
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    met = (both(nodes.join(_sent(ends(pairs).checkpoint()), "node"), "key", "second", "third")
-           .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
+    met = (both(nodes.join(_sent(ends(pairs).checkpoint()), "node"), "key", "n", "parities")
+           .where(close("n_a", "n_b", "parities_a", "parities_b"))
            .select("a", "b", "key_a", "key_b").checkpoint())
     blocks = _blocks(ends(met, "key")).checkpoint()
     wanted = _sent(blocks.select("block", "node", F.col("key.id").alias("id"), F.col("key.text").alias("hash"))
@@ -283,10 +302,10 @@ def similar_groups(docs: DataFrame, n: int = 5, least: int = 80, most_pairs: flo
     classes = _frequencies(counted.where("piece IS NOT NULL").select("piece", "counts"))
     nodes = (source.mapInArrow(_prefixes(n, least, classes), (
         f"doc_id {kind}, text_hash bigint, h1 bigint, h2 bigint, n bigint, first array<bigint>, "
-        "second array<smallint>, third array<smallint>")).where("n > 0").groupBy("h1", "h2")
+        "parities binary")).where("n > 0").groupBy("h1", "h2")
              .agg(F.min("doc_id").alias("lowest"), F.first(F.struct(
                  F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("text")).alias("key"),
-                 "n", "first", "second", "third")).alias("s"))
+                 "n", "first", "parities")).alias("s"))
              .select(F.monotonically_increasing_id().alias("node"), "h1", "h2", "lowest", "s.*").checkpoint())
     links = _links(source, nodes, n, least, most_pairs)
     found = nodes.select("node", "h1", "h2", "lowest")

@@ -83,3 +83,31 @@ def test_large_groups_of_near_copies_do_not_lead_to_all_their_pairs(spark, monke
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert sorted(tuple(r) for r in ngram_join.similar_groups(docs).collect()) == brute_force(texts)
     assert max(compared) <= 4 * len(texts)
+
+
+def test_passages_that_few_documents_share_do_not_make_them_candidates(spark, monkeypatch):
+    # Made-up texts; each half is a passage that stands in three others, too.
+    texts = [" ".join([f"p{i // 4}-{w}" for w in range(50)] + [f"t{i}-{w}" for w in range(50)]) for i in range(200)]
+    texts += [texts[0] + " more"]
+    compared, verify = [], ngram_join._verify
+
+    def counted(docs, nodes, pairs, *options):
+        compared.append(pairs.distinct().count())
+        return verify(docs, nodes, pairs, *options)
+
+    monkeypatch.setattr(ngram_join, "_verify", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert sorted(tuple(r) for r in ngram_join.similar_groups(docs).collect()) == brute_force(texts)
+    assert sum(compared) <= 10
+
+
+@pytest.mark.parametrize("size", [1, 30, 500, 3000])
+def test_parities_never_differ_more_than_the_sets(size):
+    rng = np.random.default_rng(size)
+    one = rng.integers(0, 2 ** 64, size, dtype=np.uint64)
+    for kept in (0, size // 2, size - 1, size):
+        for added in (0, 1, size, 3 * size):
+            other = np.concatenate([one[:kept], rng.integers(0, 2 ** 64, added, dtype=np.uint64)])
+            found = ngram_join._differing(ngram_join._parities(one), ngram_join._parities(other))
+            assert found <= size - kept + added
+            assert found or size - kept + added != 1
