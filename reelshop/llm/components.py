@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelshop.llm.rows import written
 from reelshop.session import shared_dir
 
 
@@ -25,25 +26,31 @@ def _hook(pairs: DataFrame, larger: bool) -> DataFrame:
     return found.where("a != b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``edges(a, b)``; root is the component's smallest node.
+def shortened(edges: DataFrame, steps: float = float("inf")) -> DataFrame:
+    """Edges ``(a, b)`` with ``a > b`` that connect the same nodes as ``edges(a, b)``, by shorter ways.
 
     Every step hooks neighbours to the smallest node in reach (alternating "large star"
-    and "small star" steps), so a chain of n nodes needs about log(n) steps. Each step is
+    and "small star" steps), so a chain of n nodes needs about log(n) steps until each node
+    has one edge, to its component's smallest node. Fewer ``steps`` may leave longer ways. Each step is
     checkpointed to the shared folder, which keeps the plan short and survives lost
-    executors. No component is gathered in one task. An empty edge table gives no rows.
+    executors. No component is gathered in one task. The given edges are read twice.
     """
     shared_dir(edges.sparkSession)
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"),
-                                         F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    edges = edges.where("a != b")
+    before, state = None, {}
+    while state != before and state.get("rows") != 0 and steps > 0:
+        before, steps = state, steps - 1
         stars = _hook(_both_ways(edges), larger=True)
-        edges = _hook(stars.select(F.col("a").alias("u"), F.col("b").alias("v")),
-                      larger=False).checkpoint()
+        edges, state = written(_hook(stars.select(F.col("a").alias("u"), F.col("b").alias("v")), larger=False),
+                               digest=F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
+    return edges
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``edges(a, b)``; root is the component's smallest node.
+
+    An empty edge table gives no rows.
+    """
+    edges = shortened(edges)
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .union(edges.select("b", "b").distinct()))

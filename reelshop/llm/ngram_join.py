@@ -22,8 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelshop.llm.components import components
-from reelshop.llm.rows import row_key, text_parts
+from reelshop.llm.components import components, shortened
+from reelshop.llm.rows import row_key, text_parts, written
 from reelshop.session import shared_dir
 
 #: Counters of the frequency sketch; n-grams whose hashes begin alike share one.
@@ -36,9 +36,11 @@ COUNTED = ["doc_id", "h1", "h2", "n", "piece", "counts"]
 STAR_ROWS = 1000
 #: Chosen documents that each is compared with at a time.
 STARS = 4
-#: All pairs are compared at once when they are no more than this many times the rows they come from,
-#: or when comparing with chosen documents has hardly lessened them.
+#: All pairs are compared at once when they are no more than this many times the rows they come from or, later,
+#: the rows that the first comparison with chosen documents took, or when such a comparison has hardly lessened them.
 MOST_PAIRS = 1
+#: Steps that shorten the links between comparisons; what they leave is done at the end.
+STEPS = 2
 #: Documents of one side of a block of comparisons.
 BLOCK_ROWS = 256
 #: Numbers that a table sent to every task may hold; larger tables are joined by shuffle.
@@ -152,9 +154,9 @@ def _prefixes(n: int, least: int, classes: np.ndarray):
     return run
 
 
-def _sent(table: DataFrame) -> DataFrame:
-    """A written table, marked to be sent to every task if it is small."""
-    return F.broadcast(table) if table.count() * len(table.columns) <= MOST_BROADCAST else table
+def _sent(table: DataFrame, rows: int) -> DataFrame:
+    """A table of at most so many ``rows``, marked to be sent to every task if it is small."""
+    return F.broadcast(table) if rows * len(table.columns) <= MOST_BROADCAST else table
 
 
 def _may_link(least: int) -> Column:
@@ -196,14 +198,14 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, least:
             F.first(F.when(F.col("node") == F.col(c), F.col(column)), ignorenulls=True).alias(f"{column}_{c}")
             for column in columns for c in "ab"))
 
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    met = (both(nodes.join(_sent(ends(pairs).checkpoint()), "node"), "key", "n", "parities")
+    pairs, total = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    met = (both(nodes.join(_sent(ends(pairs), 2 * total["rows"]), "node"), "key", "n", "parities")
            .where(close("n_a", "n_b", "parities_a", "parities_b"))
            .select("a", "b", "key_a", "key_b").checkpoint())
     blocks = _blocks(ends(met, "key")).checkpoint()
-    wanted = _sent(blocks.select("block", "node", F.col("key.id").alias("id"), F.col("key.text").alias("hash"))
-                   .distinct().checkpoint())
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("id")) & (docs["text_hash"] == F.col("hash")))
+    wanted, total = written(blocks.select("block", "node", F.col("key.id").alias("id"), F.col("key.text").alias("hash"))
+                            .distinct())
+    texts = docs.join(_sent(wanted, total["rows"]), docs["doc_id"].eqNullSafe(F.col("id")) & (docs["text_hash"] == F.col("hash")))
     rows = texts.select("block", F.col("node").alias("a"), F.lit(None).cast("bigint").alias("b"), "text").union(
         blocks.where("node = a").select("block", "a", "b", F.lit(None).cast("string")))
     return (rows.repartition("block").sortWithinPartitions("block", F.asc_nulls_first("b"))
@@ -218,35 +220,39 @@ def _blocks(ends: DataFrame) -> DataFrame:
     """
     near = ends.groupBy("node").agg(F.min("a").alias("label"))
     parts = near.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
-    place = (near.join(parts, "label")
-             .select("node", F.xxhash64("label", F.pmod(F.xxhash64("node"), "parts")).alias("place")).checkpoint())
+    place, total = written(near.join(parts, "label").select(
+        "node", F.xxhash64("label", F.pmod(F.xxhash64("node"), "parts")).alias("place")))
     joined = ends
     for end in "ab":
-        joined = joined.join(_sent(place.withColumnsRenamed({"node": end, "place": f"place_{end}"})), end)
+        joined = joined.join(_sent(place.withColumnsRenamed({"node": end, "place": f"place_{end}"}), total["rows"]), end)
     return joined.withColumn("block", F.xxhash64(F.least("place_a", "place_b"), F.greatest("place_a", "place_b")))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: float) -> DataFrame | None:
     """Links ``(a, b)`` that connect all similar sets of ``nodes``; None if there are none."""
-    held = nodes.select("node", "n", F.posexplode("first").alias("at", "member"))
-    shared = held.groupBy("member").agg(F.count(F.lit(1)).alias("m")).where("m > 1").drop("m").checkpoint()
-    live = held.join(_sent(shared), "member").withColumn("root", F.col("node")).checkpoint()
-    links, before = None, float("inf")
+    live = nodes.select("node", "n", F.posexplode("first").alias("at", "member"), F.col("node").alias("root"))
+    links, before, bearable = None, float("inf"), 0
     for turn in count():
         # Only members held by documents that are not linked yet can lead to new links.
-        groups = (live.groupBy("member", "root").agg(F.count(F.lit(1)).alias("c"), F.min("n").alias("least_n"))
-                  .groupBy("member").agg(F.sum("c").alias("m"), F.min("least_n").alias("least_n"),
-                                         ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"))
-                  .where("pairs > 0").checkpoint())
-        rows, pairs = groups.agg(F.sum("m"), F.sum("pairs")).first()
+        if links is None:
+            held = live.select("member", F.lit(1).alias("c"), F.col("n").alias("least_n"))
+        else:
+            held = live.groupBy("member", "root").agg(F.count(F.lit(1)).alias("c"), F.min("n").alias("least_n"))
+        groups, total = written(
+            held.groupBy("member").agg(F.sum("c").alias("m"), F.min("least_n").alias("least_n"),
+                                   ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"))
+            .where("pairs > 0"), m=F.sum("m"), pairs=F.sum("pairs"))
+        pairs = total["pairs"]
         if not pairs:
             return links
         # A document whose member comes too late for the group's smallest set cannot meet a new link there.
-        live = (live.join(_sent(groups.select("member", "m", "least_n").checkpoint()), "member")
+        # Members alone can be sent to every task more often; they leave few rows for the other columns.
+        live = (live.join(_sent(groups.select("member"), total["rows"]), "member")
+                .join(_sent(groups.select("member", "m", "least_n"), total["rows"]), "member")
                 .where((100 + least) * (F.col("n") - F.col("at")) >= least * (F.col("n") + F.col("least_n")))
                 .drop("least_n").checkpoint())
-        everything = pairs <= most_pairs * rows or pairs > 0.8 * before
-        before = pairs
+        everything = pairs <= most_pairs * max(total["m"], bearable) or pairs > 0.8 * before
+        before, bearable = pairs, bearable or STARS * total["m"]
         if everything:
             x, y = live.alias("x"), live.alias("y")
             candidates = (x.join(y, F.col("x.member") == F.col("y.member"))
@@ -259,8 +265,10 @@ def _links(docs: DataFrame, nodes: DataFrame, n: int, least: int, most_pairs: fl
         links = found if links is None else links.union(found)
         if everything:
             return links
-        roots = components(links).select("node", F.col("root").alias("new"))
-        live = (live.drop("m").join(_sent(roots.checkpoint()), "node", "left")
+        links = shortened(links, STEPS)
+        # Documents with the same root are linked; linked ones may still have different roots.
+        roots, total = written(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("new")))
+        live = (live.drop("m").join(_sent(roots, total["rows"]), "node", "left")
                 .withColumn("root", F.coalesce("new", "root")).drop("new").checkpoint())
 
 

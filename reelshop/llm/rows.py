@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,13 @@ def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
                      & (key["text"] == F.col("_gone_text")), "left_anti")
 
 
+def written(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """A checkpoint of ``table``, and its number of ``rows`` and other ``totals``, which are found while it is written."""
+    seen = Observation()
+    table = table.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in totals.items())).checkpoint()
+    return table, seen.get
+
+
 def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text",
                most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``most`` bytes of text, at least a row each."""

@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     """
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
-    roots = components(fingerprint_links(prints, max_bits)).select(
+    roots = components(fingerprint_links(prints, max_bits).distinct().checkpoint()).select(
         F.col("node").alias("fingerprint"), "root")
     classes = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
                .join(roots, "fingerprint", "left")

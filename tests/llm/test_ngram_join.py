@@ -85,6 +85,24 @@ def test_large_groups_of_near_copies_do_not_lead_to_all_their_pairs(spark, monke
     assert max(compared) <= 4 * len(texts)
 
 
+def test_a_group_of_near_copies_takes_few_passes(spark, monkeypatch):
+    # Made-up copies of one text; every fifth has changes all over, shares members with the others and is similar to none.
+    words = np.array([f"w{i}" for i in range(150)])
+    texts = []
+    for i in range(200):
+        copy = words.copy()
+        edits = np.arange(2 + i % 3, 145, 20 if i % 5 == 0 else 145)
+        copy[edits] = [f"x{i}-{e}" for e in edits]
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    passes = []
+    for name in ("checkpoint", "count", "first"):
+        action = getattr(type(docs), name)
+        monkeypatch.setattr(type(docs), name, lambda *given, action=action: passes.append(1) or action(*given))
+    assert sorted(tuple(r) for r in ngram_join.similar_groups(docs).collect()) == brute_force(texts)
+    assert len(passes) <= 35, len(passes)
+
+
 def test_passages_that_few_documents_share_do_not_make_them_candidates(spark, monkeypatch):
     # Made-up texts; each half is a passage that stands in three others, too.
     texts = [" ".join([f"p{i // 4}-{w}" for w in range(50)] + [f"t{i}-{w}" for w in range(50)]) for i in range(200)]
